@@ -124,7 +124,7 @@ def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> D
     most 63 rows.
     """
     path = scratch_path(spark, "tree")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return spark.read.parquet(f"{path}/data")
 
 
