@@ -47,30 +47,43 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
     return scored.agg(F.array(*counts).alias("m")).select(F.inline("m"))
 
 
-def score_groups(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row per distinct score: score (double), p (positives), n (negatives)."""
+def score_groups(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct score: score (double), p (positives), n (negatives)."""
     return (
         scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("score"))
+        .groupBy(*by, F.col(score).cast("double").alias("score"))
         .agg(F.count_if(_is_pos(label)).alias("p"), F.count_if(_is_neg(label)).alias("n"))
     )
 
 
-def _ranked_groups(scored: DataFrame, score: str, label: str, n_slices: int | None) -> DataFrame:
-    groups = score_groups(scored, score, label)
+def _ranked_groups(scored: DataFrame, score: str, label: str, n_slices: int | None, by: Sequence[str] = ()) -> DataFrame:
+    groups = score_groups(scored, score, label, by)
     # Quantile cut points read the groups once more; a reliable checkpoint keeps
     # the (possibly expensive) scoring from running twice and cuts lineage.
     groups = groups.checkpoint(eager=True)
-    return prefix_totals(groups, "score", ["p", "n"], n_slices)
+    return prefix_totals(groups, "score", ["p", "n"], n_slices, by)
 
 
-def exact_auc(scored: DataFrame, score: str, label: str, n_slices: int | None = None) -> DataFrame:
-    """One row: n_pos, n_neg, auc.
+def exact_auc(
+    scored: DataFrame, score: str, label: str, n_slices: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``by`` group (one row without groups): n_pos, n_neg, auc.
 
     auc is the probability that a random positive scores above a random
     negative, ties counted one half; null when either class is absent.
     """
-    ranked = _ranked_groups(scored, score, label, n_slices)
+    ranked = _ranked_groups(scored, score, label, n_slices, by)
+    if by:
+        return ranked.groupBy(*by).agg(
+            F.sum("p").cast("bigint").alias("n_pos"),
+            F.sum("n").cast("bigint").alias("n_neg"),
+            F.sum(F.col("p") * (F.col("n_before") + F.col("n") / 2.0)).alias("_u"),
+        ).select(
+            *by,
+            "n_pos",
+            "n_neg",
+            F.try_divide(F.col("_u"), F.col("n_pos").cast("double") * F.col("n_neg")).cast("double").alias("auc"),
+        )
     return ranked.agg(
         F.sum("p").cast("bigint").alias("n_pos"),
         F.sum("n").cast("bigint").alias("n_neg"),

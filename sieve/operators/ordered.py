@@ -62,24 +62,30 @@ def prefix_totals(
     order_col: str,
     value_cols: Sequence[str],
     n_slices: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Append ``<v>_before``: the sum of ``v`` over rows with a smaller ``order_col``.
+    """Append ``<v>_before``: the sum of ``v`` over rows of the same ``by`` group
+    with a smaller ``order_col``.
 
-    ``order_col`` must be distinct per row and non-null (pre-aggregate first).
+    ``order_col`` must be distinct per row within a group and non-null
+    (pre-aggregate first).
     """
+    by = list(by)
     n_slices = n_slices if n_slices is not None else slice_count(df)
     sliced = with_slices(df, order_col, n_slices)
-    in_slice = Window.partitionBy("_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*by, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.select(
         "*", *[F.coalesce(F.sum(v).over(in_slice), F.lit(0)).alias(f"_{v}_local") for v in value_cols]
     )
-    totals = sliced.groupBy("_slice").agg(*[F.sum(v).alias(f"_{v}_slice") for v in value_cols])
-    # At most n_slices rows: a single-partition window over it is tiny.
-    over_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*by, "_slice").agg(*[F.sum(v).alias(f"_{v}_slice") for v in value_cols])
+    # At most n_slices rows per group: windows over it are tiny.
+    over_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_slice", *[F.coalesce(F.sum(f"_{v}_slice").over(over_slices), F.lit(0)).alias(f"_{v}_offset") for v in value_cols]
+        *by,
+        "_slice",
+        *[F.coalesce(F.sum(f"_{v}_slice").over(over_slices), F.lit(0)).alias(f"_{v}_offset") for v in value_cols],
     )
-    joined = local.join(F.broadcast(offsets), "_slice")
+    joined = local.join(F.broadcast(offsets), [*by, "_slice"])
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"_{v}_local") + F.col(f"_{v}_offset")).alias(f"{v}_before") for v in value_cols],
