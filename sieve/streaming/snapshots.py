@@ -1,0 +1,67 @@
+"""A keyed table kept current by micro-batches, safe to replay and restart.
+
+Each committed micro-batch writes a complete new snapshot of the table into a
+fresh folder and then records ``(batch_id, folder)`` as a commit file.  Readers
+use the snapshot of the highest committed batch, so a crash between the two
+writes leaves the previous snapshot current, and a replayed batch whose id is
+already committed changes nothing.  Nothing is deleted: old snapshots are kept
+for retention tooling or time travel.
+
+Rewriting the whole snapshot per batch is linear in the table size; on a table
+format with MERGE (Delta Lake, Iceberg) the same merge functions can be applied
+as an upsert of the touched keys only.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("batch_id long, folder string").json(f"{self._commit_dir}/*")
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> tuple[int, str] | None:
+        """(batch_id, folder) of the newest commit, or of the newest one before a batch."""
+        commits = self.commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        row = commits.orderBy(F.col("batch_id").desc()).limit(1).first()
+        return (int(row["batch_id"]), row["folder"]) if row else None
+
+    def is_committed(self, batch_id: int) -> bool:
+        commits = self.commits()
+        if commits is None:
+            return False
+        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        latest = self.latest(before)
+        return self.spark.read.parquet(latest[1]) if latest else None
+
+    def commit(self, batch_id: int, snapshot: DataFrame) -> bool:
+        """Write ``snapshot`` for ``batch_id`` unless that batch is already committed."""
+        if self.is_committed(batch_id):
+            return False
+        folder = f"{self.root}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        snapshot.write.mode("errorifexists").parquet(folder)
+        record = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self._commit_dir}/{batch_id:012d}")
+        return True
