@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sieve.functions.splits import keyed_split
 from sieve.operators import evaluation, models
+from sieve.operators.similarity import near_duplicate_pairs
 from sieve.operators.cleaning import fill_null_text
 from sieve.operators.text_models import (
     NUM_BUCKETS,
@@ -367,3 +368,16 @@ def train_test_text_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("norm").isNotNull() & (F.col("norm") != "")
     )
     return test.join(train, "norm", "inner").select("comment_id", "n_train")
+
+
+def near_duplicate_comments(
+    spark: SparkSession, tables_dir: str, threshold: float = 0.8, min_terms: int = 5
+) -> DataFrame:
+    """Pairs of comments (labelled or not) whose distinct-token sets are nearly identical."""
+    train = distinct_comments(spark, tables_dir).select("comment_id", "comment_text")
+    test = comments_test(spark, tables_dir).select("comment_id", "comment_text")
+    docs = tokens_of(train.unionByName(test)).select(
+        "comment_id", F.array_distinct(F.array_remove("tokens", "")).alias("terms")
+    )
+    docs = docs.where(F.size("terms") >= min_terms)
+    return near_duplicate_pairs(docs, "comment_id", "terms", threshold)
