@@ -216,3 +216,84 @@ def risk_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         out, "feature string, coefficient double, std_coefficient double, odds_ratio double, rank int"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the exactly-defined heart queries return, over a
+# view named heart_records.  Tests compare the Spark jobs with them.
+
+
+def _parsed_cell_sql(name: str, type_name: str) -> str:
+    if type_name == "int":
+        return f"CASE WHEN regexp_full_match({name}, '[+-]?[0-9]+') THEN TRY_CAST({name} AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match({name}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({name} AS DOUBLE) END"
+
+
+HEART_TYPED_SQL = (
+    "SELECT record_id, "
+    + ", ".join(f"{_parsed_cell_sql(name, t)} AS {name}" for name, t in HEART_FIELDS)
+    + " FROM heart_records"
+)
+
+HEART_NULL_COUNTS_SQL = (
+    f"WITH p AS ({HEART_TYPED_SQL}) SELECT "
+    + ", ".join(
+        f"count(*) FILTER (WHERE {name} IS NULL) AS {'Sex_male' if name == 'male' else name}"
+        for name, _ in HEART_FIELDS
+        if name != "education"
+    )
+    + " FROM p"
+)
+
+HEART_NULL_PATTERN_SQL = (
+    f"WITH p AS ({HEART_TYPED_SQL}), q AS (SELECT concat_ws(',', "
+    + ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name, _ in HEART_FIELDS)
+    + ") AS pattern, ("
+    + " + ".join(f"({name} IS NULL)::INTEGER" for name, _ in HEART_FIELDS)
+    + ")::INTEGER AS n_fields FROM p) SELECT pattern, n_fields, count(*) AS n FROM q GROUP BY pattern, n_fields"
+)
+
+HEART_FEATURE_SUMMARY_SQL = f"WITH p AS ({HEART_TYPED_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{name}' AS field, count({name}) AS n_nonnull, avg({name}::DOUBLE) AS mean, "
+    f"stddev_samp({name}::DOUBLE) AS stddev, min({name})::DOUBLE AS min, max({name})::DOUBLE AS max FROM p"
+    for name, _ in HEART_FIELDS
+)
+
+HEART_PARSE_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT record_id, '{name}' AS field, {name} AS raw_value FROM heart_records "
+    f"WHERE {name} IS NOT NULL AND {name} NOT IN ('NA', '') AND ({_parsed_cell_sql(name, t)}) IS NULL"
+    for name, t in HEART_FIELDS
+)
+
+_RISK_COLUMNS = ["record_id", "male AS Sex_male"] + [name for name, _ in HEART_FIELDS if name not in ("male", "education")]
+
+RISK_CLEAN_SQL = (
+    f"WITH p AS ({HEART_TYPED_SQL}) SELECT {', '.join(_RISK_COLUMNS)} FROM p WHERE "
+    + " AND ".join(f"{name} IS NOT NULL" for name, _ in HEART_FIELDS if name != "education")
+)
+
+ASSEMBLE_FEATURES_SQL = (
+    f"WITH c AS ({RISK_CLEAN_SQL}) SELECT record_id, "
+    "[age::DOUBLE, Sex_male::DOUBLE, cigsPerDay::DOUBLE, totChol::DOUBLE, sysBP, glucose::DOUBLE] AS features, "
+    "TenYearCHD::DOUBLE AS label FROM c"
+)
+
+_RISK_SCHEMA = ", ".join(
+    ["record_id:bigint", "Sex_male:int"]
+    + [f"{name}:{t}" for name, t in HEART_FIELDS if name not in ("male", "education")]
+)
+
+TABLE_PROFILE_SQL = (
+    f"SELECT 'before' AS stage, count(*) AS n_rows, 16 AS n_columns, '{_RISK_SCHEMA}' AS schema FROM heart_records "
+    f"UNION ALL SELECT 'after', count(*), 16, '{_RISK_SCHEMA}' FROM ({RISK_CLEAN_SQL})"
+)
+
+REFERENCE_SQL = {
+    "heart_typed_load": HEART_TYPED_SQL,
+    "null_counts": HEART_NULL_COUNTS_SQL,
+    "heart_null_pattern": HEART_NULL_PATTERN_SQL,
+    "heart_feature_summary": HEART_FEATURE_SUMMARY_SQL,
+    "heart_parse_rejects": HEART_PARSE_REJECTS_SQL,
+    "assemble_features": ASSEMBLE_FEATURES_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+}
