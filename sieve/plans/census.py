@@ -357,6 +357,14 @@ def census_train_only_indexing(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- cleaning and profiles
 
 
+def keyed_train_test_split(spark: SparkSession, tables_dir: str, seed: int = CENSUS_SEED) -> DataFrame:
+    """Train/test side of every census row from its row_id and a seed (no shuffle)."""
+    bucket = split_bucket(F.col("row_id"), seed)
+    return raw_records(spark, tables_dir).select(
+        "row_id", bucket.alias("bucket"), F.when(bucket < 80, "train").otherwise("test").alias("side")
+    )
+
+
 def filter_valid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_labels(raw_records(spark, tables_dir), "income", INCOME_VALUES)
 
@@ -426,3 +434,101 @@ def stage_dataset(spark: SparkSession, tables_dir: str, landing_root: str | None
 def census_inferred_load(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
     """A staged census folder read with header and inferred types."""
     return read_staged_inferred(spark, stage_census(spark, tables_dir, landing_root))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the exactly-defined census queries return, over a
+# view named census_records.  Tests compare the Spark jobs with them.
+
+_ALL_COLUMNS = [f.name for f in CENSUS_RECORDS_SCHEMA.fields]
+_STRING_COLUMNS = CENSUS_CATEGORIES + ["income"]
+
+
+def _nulled_sql(sentinels: list[str]) -> str:
+    listed = ", ".join("'" + v + "'" for v in sentinels)
+    cols = [f"CASE WHEN {c} IN ({listed}) THEN NULL ELSE {c} END AS {c}" if c in _STRING_COLUMNS else c for c in _ALL_COLUMNS]
+    return f"SELECT {', '.join(cols)} FROM census_records"
+
+
+VALID_LABEL_ROWS_SQL = "SELECT * FROM census_records WHERE income IN (' <=50K', ' >50K')"
+SENTINEL_NULLED_SQL = _nulled_sql(MISSING_SENTINELS)
+COMPLETE_ROWS_SQL = "SELECT * FROM census_records WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in _ALL_COLUMNS)
+
+
+def _clean_sql(sentinels: list[str]) -> str:
+    return (
+        f"SELECT * FROM ({_nulled_sql(sentinels)}) WHERE income IN (' <=50K', ' >50K') AND "
+        + " AND ".join(f"{c} IS NOT NULL" for c in _ALL_COLUMNS)
+    )
+
+
+CLEAN_ROWS_SQL = _clean_sql(MISSING_SENTINELS)
+STRICT_CLEAN_ROWS_SQL = _clean_sql(STRICT_SENTINELS)
+
+CATEGORY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c} AS value, count(*) AS n, count(*) / (SELECT count(*) FROM census_records)::DOUBLE AS share "
+    f"FROM census_records GROUP BY {c}"
+    for c in _STRING_COLUMNS
+)
+
+INCOME_BY_EDUCATION_SQL = (
+    "SELECT education, count(*) AS n, count(*) FILTER (WHERE income = ' >50K') AS n_high, "
+    "(count(*) FILTER (WHERE income = ' >50K')) / count(*)::DOUBLE AS high_rate "
+    "FROM census_records WHERE income IN (' <=50K', ' >50K') GROUP BY education"
+)
+
+CONTENT_DUPLICATES_SQL = (
+    "SELECT min(row_id) AS first_row_id, count(*) AS n_rows, list_sort(list(row_id)) AS row_ids FROM census_records "
+    "GROUP BY " + ", ".join(c for c in _ALL_COLUMNS if c != "row_id") + " HAVING count(*) >= 2"
+)
+
+PREVIEW_ROWS_SQL = "SELECT * FROM census_records ORDER BY row_id LIMIT 20"
+
+SPLIT_BUCKET_SQL = "(CAST('0x' || substr(md5('{seed}:' || CAST(row_id AS VARCHAR)), 1, 8) AS BIGINT) % 100)::INTEGER"
+
+KEYED_SPLIT_SQL = (
+    f"SELECT row_id, {SPLIT_BUCKET_SQL.format(seed=CENSUS_SEED)} AS bucket, "
+    f"CASE WHEN {SPLIT_BUCKET_SQL.format(seed=CENSUS_SEED)} < 80 THEN 'train' ELSE 'test' END AS side FROM census_records"
+)
+
+INDEX_CATEGORIES_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}), v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS value FROM c" for c in CENSUS_CATEGORIES)
+    + "), n AS (SELECT \"column\", value, count(*) AS n FROM v GROUP BY \"column\", value) "
+    "SELECT \"column\", value, n, (row_number() OVER (PARTITION BY \"column\" ORDER BY n DESC, value) - 1)::INTEGER AS idx FROM n"
+)
+
+INDEX_LABEL_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}), n AS (SELECT income AS value, count(*) AS n FROM c GROUP BY income) "
+    "SELECT value, n, (row_number() OVER (ORDER BY n DESC, value) - 1)::DOUBLE AS idx FROM n"
+)
+
+TRAIN_ONLY_INDEXING_SQL = (
+    f"WITH c AS (SELECT *, {SPLIT_BUCKET_SQL.format(seed=CENSUS_SEED)} < 80 AS is_train FROM ({CLEAN_ROWS_SQL})), v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS value, is_train FROM c" for c in CENSUS_CATEGORIES)
+    + "), n AS (SELECT \"column\", value, count(*) FILTER (WHERE is_train) AS n_train, "
+    "count(*) FILTER (WHERE NOT is_train) AS n_test FROM v GROUP BY \"column\", value), "
+    "seen AS (SELECT \"column\", value, n_train, n_test, "
+    "(row_number() OVER (PARTITION BY \"column\" ORDER BY n_train DESC, value) - 1)::INTEGER AS idx FROM n WHERE n_train > 0), "
+    "k AS (SELECT \"column\", count(*)::INTEGER AS n_seen FROM seen GROUP BY \"column\") "
+    "SELECT \"column\", value, idx, n_train, n_test FROM seen UNION ALL "
+    "SELECT n.\"column\", n.value, coalesce(k.n_seen, 0) AS idx, n.n_train, n.n_test FROM n LEFT JOIN k USING (\"column\") "
+    "WHERE n.n_train = 0"
+)
+
+REFERENCE_SQL = {
+    "filter_valid_labels": VALID_LABEL_ROWS_SQL,
+    "sentinel_to_null": SENTINEL_NULLED_SQL,
+    "drop_null_rows": COMPLETE_ROWS_SQL,
+    "census_strict_clean": STRICT_CLEAN_ROWS_SQL,
+    "census_category_profile": CATEGORY_PROFILE_SQL,
+    "census_income_by_education": INCOME_BY_EDUCATION_SQL,
+    "census_content_duplicates": CONTENT_DUPLICATES_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "keyed_train_test_split": KEYED_SPLIT_SQL,
+    "index_categories": INDEX_CATEGORIES_SQL,
+    "index_label": INDEX_LABEL_SQL,
+    "census_train_only_indexing": TRAIN_ONLY_INDEXING_SQL,
+    "stage_dataset": "SELECT * FROM census_records",
+    "census_inferred_load": "SELECT * FROM census_records",
+}

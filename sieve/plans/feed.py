@@ -203,3 +203,86 @@ def review_version_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_of(distinct, versions, "comment_id", "reviewed_at", "event_time", "event_id").select(
         "review_id", "comment_id", "event_id", "event_time"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the exactly-defined feed queries return, over views
+# named comment_feed and review_labels.  Tests compare the Spark jobs with them.
+
+FEED_EVENTS_SQL = (
+    "SELECT event_id, arg_min(comment_id, ingest_time) AS comment_id, arg_min(thread_id, ingest_time) AS thread_id, "
+    "arg_min(author_id, ingest_time) AS author_id, arg_min(event_time, ingest_time) AS event_time, "
+    "min(ingest_time) AS ingest_time, arg_min(comment_text, ingest_time) AS comment_text FROM comment_feed GROUP BY event_id"
+)
+
+LATEST_VERSION_SQL = (
+    f"WITH e AS ({FEED_EVENTS_SQL}), r AS (SELECT *, row_number() OVER (PARTITION BY comment_id "
+    "ORDER BY event_time DESC NULLS LAST, event_id DESC) AS rn, count(*) OVER (PARTITION BY comment_id) AS n_versions FROM e) "
+    "SELECT comment_id, event_id, event_time, thread_id, author_id, comment_text, n_versions FROM r WHERE rn = 1"
+)
+
+_LABELS = ", ".join(COMMENT_LABELS)
+
+REVIEW_LATEST_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM review_labels), r AS (SELECT *, row_number() OVER (PARTITION BY comment_id "
+    "ORDER BY reviewed_at DESC, review_id DESC) AS rn, count(DISTINCT review_id) OVER (PARTITION BY comment_id) AS n_reviews FROM d) "
+    f"SELECT comment_id, review_id, reviewer_id, reviewed_at, {_LABELS}, n_reviews FROM r WHERE rn = 1"
+)
+
+REVIEWER_AGREEMENT_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM review_labels), p AS (SELECT "
+    + ", ".join(f"a.{l} AS a_{l}, b.{l} AS b_{l}" for l in COMMENT_LABELS)
+    + " FROM d a JOIN d b ON a.comment_id = b.comment_id AND a.review_id < b.review_id) "
+    + " UNION ALL ".join(
+        f"SELECT '{l}' AS label, count(*) FILTER (WHERE a_{l} IS NOT NULL AND b_{l} IS NOT NULL) AS n_pairs, "
+        f"count(*) FILTER (WHERE a_{l} = b_{l}) AS n_agree, "
+        f"(count(*) FILTER (WHERE a_{l} = b_{l})) / nullif(count(*) FILTER (WHERE a_{l} IS NOT NULL AND b_{l} IS NOT NULL), 0)::DOUBLE AS agreement FROM p"
+        for l in COMMENT_LABELS
+    )
+)
+
+AUTHOR_REVIEW_ROLLUP_SQL = (
+    f"WITH e AS ({FEED_EVENTS_SQL}), v AS ({REVIEW_LATEST_SQL}), "
+    "a AS (SELECT DISTINCT author_id, comment_id FROM e WHERE author_id IS NOT NULL) "
+    "SELECT a.author_id, count(*) AS n_comments, count(v.comment_id) AS n_reviewed, "
+    "count(*) FILTER (WHERE v.toxic = 1) AS n_toxic FROM a LEFT JOIN v USING (comment_id) GROUP BY a.author_id"
+)
+
+HOT_THREAD_SHARE_SQL = (
+    f"WITH e AS ({FEED_EVENTS_SQL}), c AS (SELECT thread_id, count(*) AS n_events FROM e GROUP BY thread_id), "
+    "r AS (SELECT *, row_number() OVER (ORDER BY n_events DESC, thread_id) AS rank FROM c) "
+    "SELECT rank::INTEGER AS rank, thread_id, n_events, n_events / (SELECT count(*) FROM e)::DOUBLE AS share FROM r WHERE rank <= 10"
+)
+
+LATE_ARRIVAL_SQL = (
+    f"WITH e AS (SELECT *, (epoch_us(ingest_time) - epoch_us(event_time)) / 1e6 AS d FROM ({FEED_EVENTS_SQL}) "
+    "WHERE event_time IS NOT NULL) SELECT CAST(event_time AS DATE) AS day, count(*) AS n_events, "
+    "count(*) FILTER (WHERE d > 600) AS n_late_10m, count(*) FILTER (WHERE d > 3600) AS n_late_1h, "
+    "count(*) FILTER (WHERE d > 86400) AS n_late_1d, count(*) FILTER (WHERE d < 0) AS n_early FROM e GROUP BY day"
+)
+
+THREAD_HOURLY_VOLUME_SQL = (
+    f"SELECT thread_id, date_trunc('hour', event_time) AS window_start, count(*) AS n_events, "
+    f"count(DISTINCT comment_id) AS n_comments, count(DISTINCT author_id) AS n_authors "
+    f"FROM ({FEED_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY thread_id, window_start"
+)
+
+REVIEW_VERSION_ASOF_SQL = (
+    f"WITH r AS (SELECT DISTINCT review_id, comment_id, reviewed_at FROM review_labels), "
+    f"e AS (SELECT * FROM ({FEED_EVENTS_SQL}) WHERE event_time IS NOT NULL), "
+    "m AS (SELECT r.review_id, e.event_id, e.event_time, row_number() OVER (PARTITION BY r.review_id "
+    "ORDER BY e.event_time DESC, e.event_id DESC) AS rn FROM r JOIN e ON e.comment_id = r.comment_id AND e.event_time <= r.reviewed_at) "
+    "SELECT r.review_id, r.comment_id, m.event_id, m.event_time FROM r LEFT JOIN m ON m.review_id = r.review_id AND m.rn = 1"
+)
+
+REFERENCE_SQL = {
+    "feed_dedupe_redeliveries": FEED_EVENTS_SQL,
+    "latest_comment_version": LATEST_VERSION_SQL,
+    "review_labels_latest": REVIEW_LATEST_SQL,
+    "reviewer_agreement": REVIEWER_AGREEMENT_SQL,
+    "author_review_rollup": AUTHOR_REVIEW_ROLLUP_SQL,
+    "hot_thread_share": HOT_THREAD_SHARE_SQL,
+    "late_arrival_report": LATE_ARRIVAL_SQL,
+    "thread_hourly_volume": THREAD_HOURLY_VOLUME_SQL,
+    "review_version_asof": REVIEW_VERSION_ASOF_SQL,
+}

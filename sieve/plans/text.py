@@ -381,3 +381,109 @@ def near_duplicate_comments(
     )
     docs = docs.where(F.size("terms") >= min_terms)
     return near_duplicate_pairs(docs, "comment_id", "terms", threshold)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the exactly-defined comment queries return, over
+# views named comments_train and comments_test.  Tests compare the Spark jobs
+# with them.
+
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+
+
+def _lower_sql(text: str) -> str:
+    """Unicode default lower case: DuckDB's lower() maps U+0130 to a bare 'i', the
+    default mapping is 'i' followed by U+0307."""
+    return f"lower(replace({text}, chr(304), 'i' || chr(775)))"
+
+
+def _tokens_sql(text: str) -> str:
+    """The tokenizer's rule in DuckDB: lower-case, split at single white-space
+    characters, drop trailing empty tokens; white space only gives no token."""
+    t = f"coalesce({text}, '')"
+    return (
+        f"CASE WHEN {t} <> '' AND regexp_full_match({t}, '{_WS}+') THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array({_lower_sql(f"regexp_replace({t}, '{_WS}+$', '')")}, '{_WS}') END"
+    )
+
+
+DISTINCT_COMMENTS_SQL = "SELECT DISTINCT * FROM comments_train"
+FILL_NULL_TEXT_SQL = "SELECT comment_id, coalesce(comment_text, '') AS comment_text FROM comments_test"
+LIMIT_TRAINING_ROWS_SQL = "SELECT * FROM comments_train ORDER BY comment_id LIMIT 5000"
+TOKENS_SQL = f"SELECT comment_id, {_tokens_sql('comment_text')} AS tokens FROM comments_test"
+
+LABEL_PREVALENCE_SQL = " UNION ALL ".join(
+    f"SELECT '{l}' AS label, count(*) AS n_rows, count(*) FILTER (WHERE {l} = 1) AS n_pos, "
+    f"(count(*) FILTER (WHERE {l} = 1)) / count(*)::DOUBLE AS rate FROM ({DISTINCT_COMMENTS_SQL})"
+    for l in COMMENT_LABELS
+)
+
+LABEL_COOCCURRENCE_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS label_a, '{b}' AS label_b, count(*) FILTER (WHERE {a} = 1 AND {b} = 1) AS n_both "
+    f"FROM ({DISTINCT_COMMENTS_SQL})"
+    for a in COMMENT_LABELS
+    for b in COMMENT_LABELS
+)
+
+COMMENT_LENGTH_BY_LABEL_SQL = (
+    f"WITH d AS (SELECT *, coalesce(length(comment_text), 0) AS chars, len({_tokens_sql('comment_text')}) AS n_tokens "
+    f"FROM ({DISTINCT_COMMENTS_SQL})) "
+    + " UNION ALL ".join(
+        f"SELECT '{l}' AS label, {l}::INTEGER AS value, count(*) AS n, avg(chars) AS mean_chars, "
+        f"max(chars)::BIGINT AS max_chars, avg(n_tokens) AS mean_tokens FROM d GROUP BY {l}"
+        for l in COMMENT_LABELS
+    )
+)
+
+TERM_DOCUMENT_FREQUENCY_SQL = (
+    f"WITH t AS (SELECT comment_id, unnest({_tokens_sql('comment_text')}) AS token FROM ({DISTINCT_COMMENTS_SQL})) "
+    "SELECT token, count(DISTINCT comment_id) AS doc_freq, count(*) AS term_freq FROM t GROUP BY token"
+)
+
+TOP_TERMS_PER_LABEL_SQL = (
+    f"WITH t AS (SELECT DISTINCT comment_id, unnest({_tokens_sql('comment_text')}) AS token, "
+    + ", ".join(COMMENT_LABELS)
+    + f" FROM ({DISTINCT_COMMENTS_SQL})), c AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{l}' AS label, token, count(DISTINCT comment_id) AS doc_count FROM t WHERE {l} = 1 AND token <> '' GROUP BY token"
+        for l in COMMENT_LABELS
+    )
+    + "), r AS (SELECT label, token, doc_count, row_number() OVER (PARTITION BY label ORDER BY doc_count DESC, token) AS rank FROM c) "
+    "SELECT label, rank::INTEGER AS rank, token, doc_count FROM r WHERE rank <= 20"
+)
+
+TEXT_ANOMALIES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{cat}' AS category, count(*) FILTER (WHERE {cond}) AS n FROM {t}"
+    for t in ("comments_train", "comments_test")
+    for cat, cond in (
+        ("null", "comment_text IS NULL"),
+        ("empty", "comment_text = ''"),
+        ("blank", f"regexp_full_match(comment_text, '{_WS}+')"),
+        ("marker", "comment_text IN ('NA', 'N/A', 'null', 'nan', '?')"),
+        ("long", "length(comment_text) > 5000"),
+    )
+)
+
+_NORMALIZED = _lower_sql(f"regexp_replace(comment_text, '^{_WS}+|{_WS}+$', '', 'g')")
+
+TRAIN_TEST_TEXT_OVERLAP_SQL = (
+    f"WITH tr AS (SELECT {_NORMALIZED} AS norm, count(DISTINCT comment_id) AS n_train FROM comments_train "
+    f"WHERE comment_text IS NOT NULL GROUP BY norm HAVING norm <> ''), "
+    f"te AS (SELECT comment_id, {_NORMALIZED} AS norm FROM comments_test WHERE comment_text IS NOT NULL) "
+    "SELECT te.comment_id, tr.n_train FROM te JOIN tr USING (norm) WHERE te.norm <> ''"
+)
+
+REFERENCE_SQL = {
+    "comments_train_dedupe": DISTINCT_COMMENTS_SQL,
+    "fill_null_text": FILL_NULL_TEXT_SQL,
+    "limit_training_rows": LIMIT_TRAINING_ROWS_SQL,
+    "tokenize": TOKENS_SQL,
+    "label_prevalence": LABEL_PREVALENCE_SQL,
+    "label_cooccurrence": LABEL_COOCCURRENCE_SQL,
+    "comment_length_by_label": COMMENT_LENGTH_BY_LABEL_SQL,
+    "term_document_frequency": TERM_DOCUMENT_FREQUENCY_SQL,
+    "top_terms_per_label": TOP_TERMS_PER_LABEL_SQL,
+    "comment_text_anomalies": TEXT_ANOMALIES_SQL,
+    "train_test_text_overlap": TRAIN_TEST_TEXT_OVERLAP_SQL,
+    "comments_csv_load": "SELECT * FROM comments_train",
+}
