@@ -210,9 +210,9 @@ def review_version_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 # named comment_feed and review_labels.  Tests compare the Spark jobs with them.
 
 FEED_EVENTS_SQL = (
-    "SELECT event_id, arg_min(comment_id, ingest_time) AS comment_id, arg_min(thread_id, ingest_time) AS thread_id, "
-    "arg_min(author_id, ingest_time) AS author_id, arg_min(event_time, ingest_time) AS event_time, "
-    "min(ingest_time) AS ingest_time, arg_min(comment_text, ingest_time) AS comment_text FROM comment_feed GROUP BY event_id"
+    "SELECT event_id, comment_id, thread_id, author_id, event_time, ingest_time, comment_text FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time, comment_id, thread_id, author_id, "
+    "event_time, comment_text) AS rn FROM comment_feed) WHERE rn = 1"
 )
 
 LATEST_VERSION_SQL = (
