@@ -37,8 +37,17 @@ def dedupe_feed(df: DataFrame) -> DataFrame:
     return first_delivery(df, "event_id", "ingest_time")
 
 
-def feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe_feed(feed(spark, tables_dir))
+def feed_events(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Deduplicated feed events; ``columns`` limits what is read and carried.
+
+    The dedupe aggregates a struct of every carried column, which the optimizer
+    cannot prune afterwards, so callers name the columns they use and the scan
+    reads only those (redeliveries agree on all of them).
+    """
+    rows = feed(spark, tables_dir)
+    if columns is not None:
+        rows = rows.select("event_id", "ingest_time", *[c for c in columns if c not in ("event_id", "ingest_time")])
+    return dedupe_feed(rows)
 
 
 def current_versions(events: DataFrame) -> DataFrame:
@@ -115,7 +124,7 @@ def reviewer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_review_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: distinct comments posted, those with a verdict, those currently toxic."""
     posted = (
-        feed_events(spark, tables_dir)
+        feed_events(spark, tables_dir, ["author_id", "comment_id"])
         .where(F.col("author_id").isNotNull())
         .select("author_id", "comment_id")
         .distinct()
@@ -130,7 +139,7 @@ def author_review_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_thread_share(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k busiest threads (ties by thread_id) with their share of all events."""
-    events = feed_events(spark, tables_dir)
+    events = feed_events(spark, tables_dir, ["thread_id"])
     total = events.select(F.count(F.lit(1))).scalar()
     counts = events.groupBy("thread_id").agg(F.count(F.lit(1)).alias("n_events"))
     top = counts.orderBy(F.col("n_events").desc(), F.col("thread_id").asc()).limit(k)
@@ -149,7 +158,7 @@ def _delay_seconds() -> F.Column:
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = feed_events(spark, tables_dir).where(F.col("event_time").isNotNull())
+    events = feed_events(spark, tables_dir, ["event_time"]).where(F.col("event_time").isNotNull())
     d = _delay_seconds()
     return events.groupBy(F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -166,7 +175,9 @@ def thread_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     The hot thread is spread over its hours; distinct counts are planned as a
     partial aggregation on (thread, hour, value) before the final count.
     """
-    events = feed_events(spark, tables_dir).where(F.col("event_time").isNotNull())
+    events = feed_events(spark, tables_dir, ["thread_id", "event_time", "comment_id", "author_id"]).where(
+        F.col("event_time").isNotNull()
+    )
     return events.groupBy("thread_id", F.date_trunc("hour", "event_time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("comment_id").alias("n_comments"),
@@ -178,7 +189,7 @@ def approx_comment_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     """Approximate median, 90th and 99th percentile of feed comment length (code points)."""
     probs = [0.5, 0.9, 0.99]
     length = F.coalesce(F.char_length("comment_text"), F.lit(0))
-    q = feed_events(spark, tables_dir).agg(
+    q = feed_events(spark, tables_dir, ["comment_text"]).agg(
         F.percentile_approx(length, probs, QUANTILE_ACCURACY).alias("q")
     )
     return q.select(F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("chars"))).alias("r")).select(
@@ -199,7 +210,7 @@ def approx_distinct_authors_per_thread(spark: SparkSession, tables_dir: str) ->
 def review_version_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each review, the comment version current when it was reviewed."""
     distinct = reviews(spark, tables_dir).dropDuplicates(["review_id"]).select("review_id", "comment_id", "reviewed_at")
-    versions = feed_events(spark, tables_dir).select("comment_id", "event_id", "event_time")
+    versions = feed_events(spark, tables_dir, ["comment_id", "event_time"]).select("comment_id", "event_id", "event_time")
     return as_of(distinct, versions, "comment_id", "reviewed_at", "event_time", "event_id").select(
         "review_id", "comment_id", "event_id", "event_time"
     )

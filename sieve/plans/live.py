@@ -87,7 +87,7 @@ def stream_watermark_drops(spark: SparkSession, tables_dir: str, work_root: str
 def _feed_and_test_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, PipelineModel]:
     fitted = text_plan.fit_all_labels(spark, tables_dir)
     test = score_text(fitted, text_plan.comments_test(spark, tables_dir), COMMENT_LABELS, ["comment_id"])
-    events = feed_plan.feed_events(spark, tables_dir)
+    events = feed_plan.feed_events(spark, tables_dir, ["comment_text"])
     feed_scores = score_text(fitted, events, COMMENT_LABELS, ["event_id"])
     return test, feed_scores, fitted
 
@@ -166,7 +166,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {
         "comments_train": text_plan.comments_train(spark, tables_dir).select("comment_text"),
         "comments_test": text_plan.comments_test(spark, tables_dir).select("comment_text"),
-        "comment_feed": feed_plan.feed_events(spark, tables_dir).select("comment_text"),
+        "comment_feed": feed_plan.feed_events(spark, tables_dir, ["comment_text"]).select("comment_text"),
     }
     out = None
     for name, df in tables.items():
