@@ -122,13 +122,17 @@ def score_text(
     labels: Sequence[str],
     keep: Sequence[str],
     text_col: str = "comment_text",
+    as_float: bool = True,
 ) -> DataFrame:
-    """``keep`` columns plus one 32-bit class-1 probability per label, in one pass."""
+    """``keep`` columns plus one class-1 probability per label, in one pass.
+
+    Probabilities are 32-bit floats, as published in score tables; evaluation
+    passes ``as_float=False`` to rank by the full double value.
+    """
     # Score null text as empty but hand back the text as given.
     prepared = df.withColumn("_original_text", F.col(text_col)).withColumn(
         text_col, F.coalesce(F.col(text_col), F.lit(""))
     )
     scored = fitted.transform(prepared).withColumn(text_col, F.col("_original_text"))
-    return scored.select(
-        *keep, *[models.positive_probability(output_col(label)).alias(label) for label in labels]
-    )
+    slot = models.positive_probability if as_float else (lambda c: models.vector_slot(c, 1))
+    return scored.select(*keep, *[slot(output_col(label)).alias(label) for label in labels])

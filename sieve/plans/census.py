@@ -127,12 +127,20 @@ def _count(df: DataFrame):
 
 
 def model_report(prepared: Prepared, model: str, seed: int = CENSUS_SEED) -> DataFrame:
-    """One row: model, n_clean, n_train, n_test, accuracy, auc_raw, auc."""
+    """One row: model, n_clean, n_train, n_test, accuracy, auc_raw, auc.
+
+    auc ranks test rows by the model's own score: the margin for logistic
+    regression, the summed leaf shares for the forest (both rawPrediction[1],
+    which never saturates), and the leaf's positive share for the tree; the
+    tree's auc_raw ranks by the leaf's positive count (its rawPrediction[1]).
+    """
     fitted = chain(prepared, classifier_for(model, seed))
     scored = scored_test(prepared, fitted).checkpoint(eager=True)
     acc = evaluation.accuracy(scored)
     auc_raw = evaluation.exact_auc(scored, "raw1", "label").select("auc").scalar()
-    auc = evaluation.exact_auc(scored, "prob1", "label").select("auc").scalar()
+    auc = auc_raw
+    if model == "tree":
+        auc = evaluation.exact_auc(scored, "prob1", "label").select("auc").scalar()
     return acc.select(
         F.lit(model).alias("model"),
         _count(prepared.clean).alias("n_clean"),

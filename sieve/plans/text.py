@@ -134,8 +134,12 @@ def text_multilabel_scores(spark: SparkSession, tables_dir: str, output_path: st
     """Train six label models on all labelled comments, score every test comment,
     write the score table keyed by comment_id and return it."""
     path = output_path or scratch_path(spark, "comment-scores")
-    text_scores(spark, tables_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    fitted = fit_all_labels(spark, tables_dir)
+    # Keep the fitted featurizer and six label models beside the scores.
+    fitted.write().save(f"{path}/_models")
+    scores = score_text(fitted, comments_test(spark, tables_dir), COMMENT_LABELS, ["comment_id"])
+    scores.write.mode("errorifexists").parquet(f"{path}/scores")
+    return spark.read.parquet(f"{path}/scores")
 
 
 def text_subset_trial(spark: SparkSession, tables_dir: str, n: int = TRIAL_ROWS) -> DataFrame:
@@ -171,7 +175,7 @@ def multilabel_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = comments_train(spark, tables_dir)
     fitted = fit_text_models(train, COMMENT_LABELS)
     intercepts = {label: float(stage.intercept) for label, stage in zip(COMMENT_LABELS, fitted.stages[3:])}
-    scored = score_text(fitted, train, COMMENT_LABELS, [F.col(l).alias(f"y_{l}") for l in COMMENT_LABELS])
+    scored = score_text(fitted, train, COMMENT_LABELS, [F.col(l).alias(f"y_{l}") for l in COMMENT_LABELS], as_float=False)
     long = _label_rows(scored, {"y": "y_{}", "p": "{}"})
     auc = evaluation.exact_auc(long, "p", "y", by=["label"])
     intercept_col = F.create_map(*[x for label in COMMENT_LABELS for x in (F.lit(label), F.lit(intercepts[label]))])
@@ -209,7 +213,7 @@ def flag_toxic_comments(spark: SparkSession, tables_dir: str, threshold: float =
 def _holdout_scores(spark: SparkSession, tables_dir: str, labels: list[str], reg_param: float) -> tuple[DataFrame, DataFrame]:
     train, test = keyed_split(comments_train(spark, tables_dir), "comment_id", TEXT_SEED)
     fitted = fit_text_models(train, labels, reg_param=reg_param)
-    scored = score_text(fitted, test, labels, [F.col(l).alias(f"y_{l}") for l in labels])
+    scored = score_text(fitted, test, labels, [F.col(l).alias(f"y_{l}") for l in labels], as_float=False)
     return train, scored
 
 
