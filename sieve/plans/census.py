@@ -40,6 +40,7 @@ ASSEMBLED_INPUTS = INDEX_COLUMNS + CENSUS_NUMBERS
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """census_records with its declared schema."""
     return read_table(spark, tables_dir, "census_records")
 
 
@@ -214,6 +215,28 @@ def model_save_reload(spark: SparkSession, tables_dir: str, model_root: str | No
     return after.select("row_id", "probability_before", models.vector_slot("probability", 1).alias("probability_after"))
 
 
+DEFAULT_THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7)
+
+
+def census_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
+    """Holdout precision, recall and F1 of the logistic chain at several probability cut-offs.
+
+    Predicting high income is a trade-off between missed and false positives;
+    the sweep shows how far the default 0.5 cut-off is from other choices.
+    """
+    prepared = prepare(spark, tables_dir)
+    scored = scored_test(prepared, chain(prepared, classifier_for("logistic"))).checkpoint(eager=True)
+    return evaluation.threshold_metrics(scored, "prob1", "label", thresholds)
+
+
+def census_calibration(spark: SparkSession, tables_dir: str, n_bins: int = 10) -> DataFrame:
+    """Holdout calibration of the logistic chain: mean predicted probability
+    against the observed high-income rate in equal-width probability bins."""
+    prepared = prepare(spark, tables_dir)
+    scored = scored_test(prepared, chain(prepared, classifier_for("logistic")))
+    return evaluation.calibration_bins(scored, "prob1", "label", n_bins)
+
+
 # ---------------------------------------------------------------- trees
 
 
@@ -374,14 +397,17 @@ def keyed_train_test_split(spark: SparkSession, tables_dir: str, seed: int = CEN
 
 
 def filter_valid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census rows whose income is exactly ' <=50K' or ' >50K'."""
     return filter_labels(raw_records(spark, tables_dir), "income", INCOME_VALUES)
 
 
 def sentinel_to_null_query(spark: SparkSession, tables_dir: str, sentinels: list[str] = MISSING_SENTINELS) -> DataFrame:
+    """Census rows with string cells equal to a marker (default '?') nulled."""
     return sentinel_to_null(raw_records(spark, tables_dir), sentinels)
 
 
 def drop_null_rows_query(spark: SparkSession, tables_dir: str, subset: list[str] | None = None) -> DataFrame:
+    """Census rows with no null in any (or any listed) column; markers are values here."""
     return drop_null_rows(raw_records(spark, tables_dir), subset)
 
 
@@ -396,6 +422,7 @@ def census_category_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def census_income_by_education(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-income rate per education value among rows with a valid label; nulls and markers are groups."""
     rows = filter_labels(raw_records(spark, tables_dir), "income", INCOME_VALUES)
     return rows.groupBy("education").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("income") == HIGH_INCOME).alias("n_high")

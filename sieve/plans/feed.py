@@ -25,10 +25,12 @@ QUANTILE_ACCURACY = 10_000
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw comment feed, redeliveries included, with its declared schema."""
     return read_table(spark, tables_dir, "comment_feed")
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moderation reviews with their declared schema, copies included."""
     return read_table(spark, tables_dir, "review_labels")
 
 
@@ -76,16 +78,19 @@ def current_verdicts(review_rows: DataFrame) -> DataFrame:
 
 
 def feed_dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event_id, keeping the first delivery and its arrival time."""
     return feed_events(spark, tables_dir)
 
 
 def latest_comment_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every feed comment and its number of versions."""
     return current_versions(feed_events(spark, tables_dir)).select(
         "comment_id", "event_id", "event_time", "thread_id", "author_id", "comment_text", "n_versions"
     )
 
 
 def review_labels_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current verdict of every reviewed comment and its number of reviews."""
     return current_verdicts(reviews(spark, tables_dir)).select(
         "comment_id", "review_id", "reviewer_id", "reviewed_at", *COMMENT_LABELS, "n_reviews"
     )
@@ -158,6 +163,7 @@ def _delay_seconds() -> F.Column:
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event-time day: events, and those arriving over 10 minutes, 1 hour, 1 day late or early."""
     events = feed_events(spark, tables_dir, ["event_time"]).where(F.col("event_time").isNotNull())
     d = _delay_seconds()
     return events.groupBy(F.to_date("event_time").alias("day")).agg(
@@ -207,6 +213,25 @@ def approx_distinct_authors_per_thread(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def review_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label and UTC review day: distinct reviews with a verdict and the share positive.
+
+    A moving positive share flags drift in what moderators mark (or in what the
+    feed sends them), independent of any model.
+    """
+    distinct = reviews(spark, tables_dir).dropDuplicates(["review_id"])
+    rows = [
+        F.struct(F.lit(l).alias("label"), F.col(l).alias("verdict")) for l in COMMENT_LABELS
+    ]
+    long = distinct.select(F.to_date("reviewed_at").alias("day"), F.explode(F.array(*rows)).alias("r")).select(
+        "day", "r.label", "r.verdict"
+    )
+    return long.where(F.col("verdict").isNotNull()).groupBy("label", "day").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(F.col("verdict") == 1).alias("n_pos"),
+    ).select("label", "day", "n_reviews", "n_pos", F.try_divide(F.col("n_pos"), F.col("n_reviews")).cast("double").alias("pos_rate"))
+
+
 def review_version_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each review, the comment version current when it was reviewed."""
     distinct = reviews(spark, tables_dir).dropDuplicates(["review_id"]).select("review_id", "comment_id", "reviewed_at")
@@ -286,7 +311,18 @@ REVIEW_VERSION_ASOF_SQL = (
     "SELECT r.review_id, r.comment_id, m.event_id, m.event_time FROM r LEFT JOIN m ON m.review_id = r.review_id AND m.rn = 1"
 )
 
+REVIEW_LABEL_DRIFT_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM review_labels) "
+    + " UNION ALL ".join(
+        f"SELECT '{l}' AS label, CAST(reviewed_at AS DATE) AS day, count(*) AS n_reviews, "
+        f"count(*) FILTER (WHERE {l} = 1) AS n_pos, (count(*) FILTER (WHERE {l} = 1)) / count(*)::DOUBLE AS pos_rate "
+        f"FROM d WHERE {l} IS NOT NULL GROUP BY day"
+        for l in COMMENT_LABELS
+    )
+)
+
 REFERENCE_SQL = {
+    "review_label_drift": REVIEW_LABEL_DRIFT_SQL,
     "feed_dedupe_redeliveries": FEED_EVENTS_SQL,
     "latest_comment_version": LATEST_VERSION_SQL,
     "review_labels_latest": REVIEW_LATEST_SQL,

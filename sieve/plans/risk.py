@@ -44,6 +44,7 @@ def risk_frame(parsed: DataFrame) -> DataFrame:
 
 
 def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed heart records, renamed and without education, with every incomplete row dropped."""
     return drop_null_rows(risk_frame(parsed_records(spark, tables_dir)))
 
 
@@ -56,6 +57,7 @@ def assembled(clean: DataFrame) -> DataFrame:
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Assembled clean heart records split by record_id (seed 123) into (train, test)."""
     return keyed_split(assembled(clean_records(spark, tables_dir)), "record_id", RISK_SEED)
 
 

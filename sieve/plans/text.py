@@ -40,10 +40,12 @@ WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 
 def comments_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled comments, read with their declared schema (repeats included)."""
     return read_table(spark, tables_dir, "comments_train")
 
 
 def comments_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comments to score, read with their declared schema."""
     return read_table(spark, tables_dir, "comments_test")
 
 
@@ -93,6 +95,7 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_null_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments to score with null text replaced by the empty string."""
     return fill_null_text(comments_test(spark, tables_dir), ["comment_text"]).select("comment_id", "comment_text")
 
 
@@ -102,6 +105,7 @@ def limit_training_rows(spark: SparkSession, tables_dir: str, n: int = TRIAL_ROW
 
 
 def comments_train_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per labelled comment_id; repeated deliveries are exact copies."""
     return distinct_comments(spark, tables_dir)
 
 
@@ -121,6 +125,7 @@ def comments_csv_load(spark: SparkSession, tables_dir: str, landing_root: str |
 
 
 def fit_all_labels(spark: SparkSession, tables_dir: str, reg_param: float = TEXT_REG_PARAM):
+    """The featurizer and six label models fitted on all labelled comments."""
     return fit_text_models(comments_train(spark, tables_dir), COMMENT_LABELS, reg_param=reg_param)
 
 
@@ -250,6 +255,7 @@ def text_regparam_sweep(spark: SparkSession, tables_dir: str, reg_params: tuple[
 
 
 def label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label: distinct comments, positives and the positive rate."""
     rows = [
         F.struct(F.lit(label).alias("label"), F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(label) == 1).alias("n_pos"))
         for label in COMMENT_LABELS
@@ -260,6 +266,7 @@ def label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments carrying both labels of each ordered label pair, diagonal included."""
     rows = [
         F.struct(
             F.lit(a).alias("label_a"), F.lit(b).alias("label_b"), F.count_if((F.col(a) == 1) & (F.col(b) == 1)).alias("n_both")
@@ -271,6 +278,7 @@ def label_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def comment_length_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label and value: comments, mean and max length in code points, mean token count."""
     docs = tokens_of(distinct_comments(spark, tables_dir)).select(
         *COMMENT_LABELS,
         F.coalesce(F.char_length("comment_text"), F.lit(0)).alias("chars"),

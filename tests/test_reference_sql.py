@@ -50,6 +50,7 @@ QUERIES = {
     "late_arrival_report": feed.late_arrival_report,
     "thread_hourly_volume": feed.thread_hourly_volume,
     "review_version_asof": feed.review_version_asof,
+    "review_label_drift": feed.review_label_drift,
 }
 
 SQL = {**risk.REFERENCE_SQL, **census.REFERENCE_SQL, **text.REFERENCE_SQL, **feed.REFERENCE_SQL}
