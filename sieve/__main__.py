@@ -1,6 +1,6 @@
 """Command line: run one job over a tables folder.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m sieve list
+    python -m sieve list
     python -m sieve run risk_model_report /data/tables --show 20
     python -m sieve run text_multilabel_scores /data/tables --out /data/out/scores
 
