@@ -396,6 +396,21 @@ def keyed_train_test_split(spark: SparkSession, tables_dir: str, seed: int = CEN
     )
 
 
+def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The census columns the models consume: row_id, the fourteen inputs and the label.
+
+    Only these columns are read from the scan.
+    """
+    return raw_records(spark, tables_dir).select("row_id", *FEATURE_NAMES, "income")
+
+
+def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census rows with a derived ``high_income`` flag (1 for ' >50K', 0 for ' <=50K', else null)."""
+    income = F.col("income")
+    flag = F.when(income == HIGH_INCOME, 1).when(income == INCOME_VALUES[0], 0)
+    return raw_records(spark, tables_dir).withColumns({"high_income": flag.cast("int")})
+
+
 def filter_valid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census rows whose income is exactly ' <=50K' or ' >50K'."""
     return filter_labels(raw_records(spark, tables_dir), "income", INCOME_VALUES)
@@ -551,7 +566,15 @@ TRAIN_ONLY_INDEXING_SQL = (
     "WHERE n.n_train = 0"
 )
 
+SELECTED_COLUMNS_SQL = f"SELECT row_id, {', '.join(FEATURE_NAMES)}, income FROM census_records"
+HIGH_INCOME_FLAG_SQL = (
+    "SELECT *, CASE WHEN income = ' >50K' THEN 1 WHEN income = ' <=50K' THEN 0 END::INTEGER AS high_income "
+    "FROM census_records"
+)
+
 REFERENCE_SQL = {
+    "select_columns": SELECTED_COLUMNS_SQL,
+    "derive_column": HIGH_INCOME_FLAG_SQL,
     "filter_valid_labels": VALID_LABEL_ROWS_SQL,
     "sentinel_to_null": SENTINEL_NULLED_SQL,
     "drop_null_rows": COMPLETE_ROWS_SQL,

@@ -15,12 +15,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sieve.functions.splits import keyed_split
 from sieve.operators import evaluation, models, profile
 from sieve.operators.cleaning import drop_null_rows
 from sieve.session import scratch_path
 from sieve.sources.heart import heart_rejects, heart_typed
+from sieve.sources.csv_io import read_csv_typed, stage_csv
 from sieve.sources.tables import HEART_FIELDS, read_table
 
 log = logging.getLogger(__name__)
@@ -114,6 +116,39 @@ def heart_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_records(spark, tables_dir)
 
 
+def heart_csv_typed_load(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Heart records staged as CSV and read back with the declared schema, bound by position.
+
+    This is the study job's own load: Spark's CSV reader applies the declared
+    types in permissive mode, so a cell that does not parse (``NA``, ``?``,
+    ``20.0`` in an integer field) becomes null and the row stays.  Header names
+    are ignored; fields bind by position.
+    """
+    raw = read_table(spark, tables_dir, "heart_records")
+    folder = stage_csv(raw, landing_root or scratch_path(spark, "heart-landing"))
+    declared = T.StructType(
+        [T.StructField("record_id", T.LongType())]
+        + [T.StructField(name, T.IntegerType() if t == "int" else T.DoubleType()) for name, t in HEART_FIELDS]
+    )
+    return read_csv_typed(spark, folder, declared)
+
+
+def rename_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed heart records with ``male`` renamed to ``Sex_male`` in place."""
+    return parsed_records(spark, tables_dir).withColumnsRenamed({"male": "Sex_male"})
+
+
+def drop_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed heart records without ``education``, which the model never uses."""
+    return risk_frame(parsed_records(spark, tables_dir))
+
+
+def filter_columns_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test records the study model classifies correctly (label equals prediction)."""
+    scored = _report_model_scores(spark, tables_dir)
+    return scored.where(F.col("label") == F.col("prediction")).select("record_id", "label", "prediction")
+
+
 def heart_parse_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Cells present but unparsable under the declared type, written to a quarantine table.
 
@@ -290,7 +325,12 @@ TABLE_PROFILE_SQL = (
     f"UNION ALL SELECT 'after', count(*), 16, '{_RISK_SCHEMA}' FROM ({RISK_CLEAN_SQL})"
 )
 
+RENAMED_SQL = f"SELECT * RENAME (male AS Sex_male) FROM ({HEART_TYPED_SQL})"
+DROPPED_SQL = f"SELECT * EXCLUDE (education) FROM ({RENAMED_SQL})"
+
 REFERENCE_SQL = {
+    "rename_column": RENAMED_SQL,
+    "drop_column": DROPPED_SQL,
     "heart_typed_load": HEART_TYPED_SQL,
     "null_counts": HEART_NULL_COUNTS_SQL,
     "heart_null_pattern": HEART_NULL_PATTERN_SQL,

@@ -69,3 +69,14 @@ def test_scoring_stream_scores_each_event_once(spark, sf0001, scratch):
     flags = live.stream_thread_flag_windows(spark, sf0001, f"{scratch}/flags")
     volume = feed.thread_hourly_volume(spark, sf0001).select("thread_id", "window_start", "n_events")
     assert sorted(spark_rows(flags.select("thread_id", "window_start", "n_events"))) == sorted(spark_rows(volume))
+
+
+def test_typed_csv_scan_agrees_with_strict_cell_parser(spark, data_root):
+    from sieve.plans import risk
+
+    for sf in ("sf0.01", "odd"):
+        folder = f"{data_root}/{sf}"
+        via_csv = risk.heart_csv_typed_load(spark, folder)
+        via_parser = risk.heart_typed_load(spark, folder)
+        assert via_csv.exceptAll(via_parser).count() == 0
+        assert via_parser.exceptAll(via_csv).count() == 0

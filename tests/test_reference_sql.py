@@ -51,6 +51,10 @@ QUERIES = {
     "thread_hourly_volume": feed.thread_hourly_volume,
     "review_version_asof": feed.review_version_asof,
     "review_label_drift": feed.review_label_drift,
+    "select_columns": census.select_columns,
+    "derive_column": census.derive_column,
+    "rename_column": risk.rename_column,
+    "drop_column": risk.drop_column,
 }
 
 SQL = {**risk.REFERENCE_SQL, **census.REFERENCE_SQL, **text.REFERENCE_SQL, **feed.REFERENCE_SQL}
