@@ -32,19 +32,51 @@ def _hash_params(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return a, b
 
 
-def minhash_udf(n_hashes: int, seed: int):
-    """Pandas UDF: array<bigint> token hashes -> array<bigint> MinHash signature."""
+def minhash_udf(n_hashes: int, seed: int, chunk_tokens: int = 65536):
+    """Pandas UDF: array<bigint> token hashes -> array<bigint> MinHash signature.
+
+    Signatures are computed for many sets at once: the token hashes of a chunk
+    of rows are flattened, every hash function is applied to all of them in one
+    array operation, and per-row minima are taken with ``minimum.reduceat``.
+    Chunks hold about ``chunk_tokens`` tokens, bounding memory per task.
+    """
     a, b = _hash_params(n_hashes, seed)
     prime = np.uint64((1 << 31) - 1)
+    empty = np.full(n_hashes, np.iinfo(np.int64).max, dtype=np.int64)
+
+    def chunk_signatures(rows: list[np.ndarray]) -> list[np.ndarray]:
+        lengths = np.array([len(r) for r in rows])
+        filled = [r for r in rows if len(r)]
+        if not filled:
+            return [empty] * len(rows)
+        x = np.concatenate(filled).view(np.uint64) & np.uint64(0x7FFFFFFF)
+        # (a * x + b) mod p for every hash function and token; a, x < 2^31.
+        values = (a[:, None] * x[None, :] + b[:, None]) % prime
+        starts = np.concatenate(([0], np.cumsum(lengths[lengths > 0])[:-1]))
+        mins = np.minimum.reduceat(values, starts, axis=1).T.astype(np.int64)
+        out, k = [], 0
+        for n in lengths:
+            if n:
+                out.append(mins[k])
+                k += 1
+            else:
+                out.append(empty)
+        return out
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def signature(hashes: pd.Series) -> pd.Series:
-        out = []
-        for h in hashes:
-            x = (np.asarray(h, dtype=np.int64).view(np.uint64) & np.uint64(0x7FFFFFFF))
-            # (a * x + b) mod p for every hash function and token; a, x < 2^31.
-            values = (a[:, None] * x[None, :] + b[:, None]) % prime
-            out.append(values.min(axis=1).astype(np.int64))
+        rows = [np.asarray(h, dtype=np.int64) for h in hashes]
+        out: list[np.ndarray] = []
+        chunk: list[np.ndarray] = []
+        size = 0
+        for r in rows:
+            chunk.append(r)
+            size += len(r)
+            if size >= chunk_tokens:
+                out.extend(chunk_signatures(chunk))
+                chunk, size = [], 0
+        if chunk:
+            out.extend(chunk_signatures(chunk))
         return pd.Series(out)
 
     return signature

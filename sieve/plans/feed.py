@@ -145,8 +145,9 @@ def author_review_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_thread_share(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k busiest threads (ties by thread_id) with their share of all events."""
     events = feed_events(spark, tables_dir, ["thread_id"])
-    total = events.select(F.count(F.lit(1))).scalar()
     counts = events.groupBy("thread_id").agg(F.count(F.lit(1)).alias("n_events"))
+    # The total is summed from the per-thread counts, not recounted from events.
+    total = counts.select(F.sum("n_events")).scalar()
     top = counts.orderBy(F.col("n_events").desc(), F.col("thread_id").asc()).limit(k)
     # k rows: the ranking window over them is tiny.
     w = Window.orderBy(F.col("n_events").desc(), F.col("thread_id").asc())

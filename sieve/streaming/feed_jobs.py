@@ -156,7 +156,11 @@ def thread_flag_stream(
         .start()
     )
     _run_available(query)
-    return table.read()
+    merged = table.read()
+    if merged is None:
+        # The stream delivered no batch: an empty window table.
+        return spark.createDataFrame([], "thread_id bigint, window_start timestamp, n_events bigint, n_flagged bigint")
+    return merged
 
 
 # ---------------------------------------------------------------- comment state
@@ -239,7 +243,14 @@ def comment_state_stream(spark: SparkSession, source: DataFrame, table_root: str
         .start()
     )
     _run_available(query)
-    return state_table.read().select(*COMMENT_STATE_COLUMNS)
+    state = state_table.read()
+    if state is None:
+        return spark.createDataFrame(
+            [],
+            "comment_id string, event_id bigint, event_time timestamp, comment_text string, "
+            "n_versions bigint, first_ingest timestamp",
+        )
+    return state.select(*COMMENT_STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------- watermark
