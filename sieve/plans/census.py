@@ -2,7 +2,7 @@
 split by key, train logistic regression, a decision tree or a random forest as
 one scoring chain, and evaluate on the holdout.
 
-Cleaning and indexing follow the original job: labels must equal one of the two
+Cleaning and indexing rules: labels must equal one of the two
 valid values exactly, cells equal to ``'?'`` become null, rows with any null
 go, and category dictionaries are fitted on all cleaned rows before the split.
 """
