@@ -81,14 +81,20 @@ def fit_text_models(
     text_col: str = "comment_text",
     reg_param: float = TEXT_REG_PARAM,
     max_iter: int = models.DEFAULT_MAX_ITER,
-    parallel: bool = True,
+    max_parallel_fits: int = 3,
 ) -> PipelineModel:
     """Fit IDF once on the training text, then one logistic model per label.
 
-    Null text is treated as empty.  Labels never share a model.
+    Null text is treated as empty.  Labels never share a model.  Up to
+    ``max_parallel_fits`` label models train at once; each holds several
+    bucket-wide (2^18) vectors and its optimiser history on the driver, so the
+    cap bounds driver memory.
     """
     train = fill_null_text(train, [text_col])
     feat_model = featurizer(text_col).fit(train)
+    # The feature table keeps the input's partitioning: every optimiser
+    # iteration aggregates one 2^18-wide gradient per partition, so splitting a
+    # small table further costs more than it saves.
     features = (
         feat_model.transform(train)
         .select("features", *[F.col(label).cast("double").alias(label) for label in labels])
@@ -106,8 +112,8 @@ def fit_text_models(
         )
 
     try:
-        if parallel and len(labels) > 1:
-            with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+        if max_parallel_fits > 1 and len(labels) > 1:
+            with ThreadPoolExecutor(max_workers=min(max_parallel_fits, len(labels))) as pool:
                 label_models = list(pool.map(fit_one, labels))
         else:
             label_models = [fit_one(label) for label in labels]
