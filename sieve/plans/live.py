@@ -20,8 +20,9 @@ from sieve.session import scratch_path
 from sieve.sources.tables import COMMENT_LABELS
 from sieve.streaming import feed_jobs
 
-# Arrival files used when a recorded feed is replayed to exercise the watermark.
-REPLAY_FILES = 8
+# Arrival files (micro-batches) used when a recorded feed is replayed to
+# exercise the watermark: about one day of arrivals each for a month of feed.
+REPLAY_FILES = 32
 WATERMARK_DELAY = "1 hour"
 
 
@@ -72,8 +73,11 @@ def comment_state_upsert(spark: SparkSession, tables_dir: str, work_root: str |
 def stream_watermark_drops(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """Per thread and hour: events a one-hour-watermark stream counted and dropped.
 
-    The recorded feed is replayed in ingest order as several arrival files so
-    the watermark advances between micro-batches as it would live.
+    The recorded feed is replayed in ingest order as arrival files read one per
+    micro-batch, so the watermark advances between batches as it would live.
+    Spark drops a row when its window ended before the watermark of the
+    previous batch, so the effective allowance is one batch span plus the
+    hour; finer arrival files make the report closer to a live stream.
     """
     root = work_root or scratch_path(spark, "watermark")
     landing = feed_jobs.replay_in_arrival_order(feed_plan.feed(spark, tables_dir), f"{root}/landing", REPLAY_FILES)
