@@ -80,3 +80,11 @@ def test_typed_csv_scan_agrees_with_strict_cell_parser(spark, data_root):
         via_parser = risk.heart_typed_load(spark, folder)
         assert via_csv.exceptAll(via_parser).count() == 0
         assert via_parser.exceptAll(via_csv).count() == 0
+
+
+def test_watermark_report_accounts_for_every_event(spark, sf0001, scratch):
+    report = live.stream_watermark_drops(spark, sf0001, f"{scratch}/wm").checkpoint(eager=True)
+    totals = report.agg(F.sum("n_counted").alias("c"), F.sum("n_dropped").alias("d"), F.min("n_dropped").alias("m")).first()
+    n_events = feed.thread_hourly_volume(spark, sf0001).agg(F.sum("n_events")).first()[0]
+    assert totals.c + totals.d == n_events
+    assert totals.m >= 0
