@@ -109,3 +109,14 @@ def test_subset_trial_laws(spark, sf0001):
     rows = text.text_subset_trial(spark, sf0001, n=30).collect()
     assert len(rows) == text.comments_train(spark, sf0001).count()
     assert all(0.0 <= r.proba <= 1.0 and r.prediction == (1.0 if r.proba > 0.5 else 0.0) for r in rows)
+
+
+def test_census_models_beat_the_majority_class(spark, sf001):
+    table = census.census_model_comparison(spark, sf001).collect()
+    prepared = census.prepare(spark, sf001, from_csv=False)
+    test = prepared.label.transform(prepared.test)
+    n = test.count()
+    majority = max(test.where(F.col("label") == 1).count(), test.where(F.col("label") == 0).count()) / n
+    assert {r.model for r in table} == {"logistic", "tree", "forest"}
+    assert all(r.n_test == n for r in table)
+    assert all(r.accuracy > majority for r in table)
