@@ -27,10 +27,18 @@ WATERMARK_DELAY = "1 hour"
 
 
 def trained_model_path(spark: SparkSession, tables_dir: str, model_root: str | None = None) -> str:
-    """Fit the six text models on all labelled comments and save them; returns the folder."""
-    fitted = text_plan.fit_all_labels(spark, tables_dir)
+    """The folder of the six text models fitted on all labelled comments.
+
+    A restarted job finds the models it saved before and reuses them, so the
+    stream it resumes keeps scoring with the same models.
+    """
     path = f"{(model_root or scratch_path(spark, 'text-models')).rstrip('/')}/model"
-    fitted.write().save(path)
+    try:
+        PipelineModel.load(path)
+        return path
+    except Exception:
+        pass
+    text_plan.fit_all_labels(spark, tables_dir).write().save(path)
     return path
 
 

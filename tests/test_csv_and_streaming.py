@@ -66,6 +66,10 @@ def test_scoring_stream_scores_each_event_once(spark, sf0001, scratch):
     scores = live.stream_score_feed(spark, sf0001, f"{scratch}/work")
     n_events = feed.feed_events(spark, sf0001).count()
     assert scores.count() == n_events == scores.select("event_id").distinct().count()
+    # A restart on the same folders reuses the saved models and the checkpoint:
+    # nothing is scored twice.
+    again = live.stream_score_feed(spark, sf0001, f"{scratch}/work")
+    assert again.count() == n_events
     flags = live.stream_thread_flag_windows(spark, sf0001, f"{scratch}/flags")
     volume = feed.thread_hourly_volume(spark, sf0001).select("thread_id", "window_start", "n_events")
     assert sorted(spark_rows(flags.select("thread_id", "window_start", "n_events"))) == sorted(spark_rows(volume))
