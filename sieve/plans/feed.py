@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.operators import evaluation
 from sieve.operators.versions import as_of, first_delivery, latest_per_key
 from sieve.sources.tables import COMMENT_LABELS, read_table
 

@@ -7,7 +7,6 @@ describe comments count each comment_id once, since repeated ids are copies.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,6 @@ from sieve.operators import evaluation, models
 from sieve.operators.similarity import near_duplicate_pairs
 from sieve.operators.cleaning import fill_null_text
 from sieve.operators.text_models import (
-    NUM_BUCKETS,
     TEXT_REG_PARAM,
     bucket_of_tokens,
     featurizer,
