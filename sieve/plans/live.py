@@ -65,9 +65,9 @@ def stream_thread_flag_windows(spark: SparkSession, tables_dir: str, work_root:
         feed_jobs.feed_stream(spark, tables_dir),
         model_path,
         COMMENT_LABELS,
-        table_root=f"{root}/windows",
+        table_root=f"{root}/tables",
         checkpoint_path=f"{root}/checkpoint",
-    ).select("thread_id", "window_start", "n_events", "n_flagged")
+    )
 
 
 def comment_state_upsert(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:

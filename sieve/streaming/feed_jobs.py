@@ -31,6 +31,9 @@ from sieve.streaming.snapshots import SnapshotTable
 
 FEED_FILE_GLOB = "comment_feed.parquet"
 FLAG_THRESHOLD = 0.5
+# A window is settled once the feed's event time has moved this far past its
+# end: the feed's stated maximum arrival delay.
+FINAL_AFTER = "3 DAYS"
 
 
 def feed_stream(
@@ -126,28 +129,51 @@ def thread_flag_stream(
     table_root: str,
     checkpoint_path: str,
     threshold: float = FLAG_THRESHOLD,
+    final_after: str = FINAL_AFTER,
 ) -> DataFrame:
     """Hourly per-thread event and flagged-event counts, merged per micro-batch.
 
-    Partial counts of each batch are added to the keyed window table; no event
-    is discarded as late, and a replayed batch id is skipped.
+    Partial counts of each batch are added to the keyed window table, so no
+    event is discarded as late, and a replayed batch id is skipped.  A window
+    counts as final once the latest event time seen is more than
+    ``final_after`` past its end; each window is appended once, when it becomes
+    final, to ``<table_root>/final`` for consumers that want settled counts.
     """
     model = PipelineModel.load(model_path)
     scored = scored_events(source, model, labels).where(F.col("event_time").isNotNull())
-    table = SnapshotTable(spark, table_root)
+    table = SnapshotTable(spark, f"{table_root}/windows")
+    final_path = f"{table_root}/final"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return
         partial = batch.groupBy("thread_id", F.date_trunc("hour", "event_time").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("toxic") >= threshold).alias("n_flagged")
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_if(F.col("toxic") >= threshold).alias("n_flagged"),
+            F.max("event_time").alias("max_event_time"),
+            F.lit(False).alias("emitted"),
         )
         current = table.read(before=batch_id)
         combined = partial if current is None else current.unionByName(partial)
         merged = combined.groupBy("thread_id", "window_start").agg(
-            F.sum("n_events").cast("bigint").alias("n_events"), F.sum("n_flagged").cast("bigint").alias("n_flagged")
+            F.sum("n_events").cast("bigint").alias("n_events"),
+            F.sum("n_flagged").cast("bigint").alias("n_flagged"),
+            F.max("max_event_time").alias("max_event_time"),
+            F.max("emitted").alias("emitted"),
         )
-        table.commit(batch_id, merged)
+        horizon = merged.select(F.max("max_event_time")).scalar() - F.expr(f"INTERVAL {final_after}")
+        due = (~F.col("emitted")) & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= horizon)
+        merged = merged.withColumn("_due", due).checkpoint(eager=True)
+        # Each batch emits into its own folder: a replay after a crash between
+        # this write and the commit below finds the folder and does not emit again.
+        folder = f"{final_path}/batch_id={batch_id}"
+        try:
+            spark.read.parquet(folder)
+        except AnalysisException:
+            merged.where("_due").select("thread_id", "window_start", "n_events", "n_flagged").write.mode(
+                "errorifexists"
+            ).parquet(folder)
+        table.commit(batch_id, merged.withColumn("emitted", F.col("emitted") | F.col("_due")).drop("_due"))
 
     query = (
         scored.writeStream.foreachBatch(merge)
@@ -160,7 +186,7 @@ def thread_flag_stream(
     if merged is None:
         # The stream delivered no batch: an empty window table.
         return spark.createDataFrame([], "thread_id bigint, window_start timestamp, n_events bigint, n_flagged bigint")
-    return merged
+    return merged.select("thread_id", "window_start", "n_events", "n_flagged")
 
 
 # ---------------------------------------------------------------- comment state

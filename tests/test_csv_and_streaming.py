@@ -92,3 +92,16 @@ def test_watermark_report_accounts_for_every_event(spark, sf0001, scratch):
     n_events = feed.thread_hourly_volume(spark, sf0001).agg(F.sum("n_events")).first()[0]
     assert totals.c + totals.d == n_events
     assert totals.m >= 0
+
+
+def test_flag_windows_emit_settled_windows_once(spark, sf0001, scratch):
+    windows = live.stream_thread_flag_windows(spark, sf0001, f"{scratch}/flags")
+    final = spark.read.parquet(f"{scratch}/flags/tables/final")
+    keys = final.select("thread_id", "window_start")
+    assert keys.count() == keys.distinct().count()
+    # Settled windows carry their full counts.
+    joined = final.join(windows, ["thread_id", "window_start"]).where(
+        (final["n_events"] != windows["n_events"]) | (final["n_flagged"] != windows["n_flagged"])
+    )
+    assert joined.count() == 0
+    assert 0 < keys.count() <= windows.count()
