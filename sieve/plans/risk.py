@@ -85,6 +85,7 @@ def run_risk_report(spark: SparkSession, tables_dir: str, max_iter: int = RISK_M
     nulls = profile.null_counts(frame, [c for c in frame.columns if c != "record_id"])
     for row in shape.collect():
         log.info("heart table %s: %d rows, %d columns (%s)", row.stage, row.n_rows, row.n_columns, row.schema)
+    log.info("heart table nulls per column: %s", nulls.first().asDict())
 
     data = assembled(clean).checkpoint(eager=True)
     train, test = keyed_split(data, "record_id", RISK_SEED)

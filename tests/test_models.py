@@ -120,3 +120,19 @@ def test_census_models_beat_the_majority_class(spark, sf001):
     assert {r.model for r in table} == {"logistic", "tree", "forest"}
     assert all(r.n_test == n for r in table)
     assert all(r.accuracy > majority for r in table)
+
+
+def test_flags_and_drift_laws(spark, sf0001):
+    from sieve.plans import live
+
+    flags = {t: text.flag_toxic_comments(spark, sf0001, threshold=t).collect() for t in (0.0, 0.05)}
+    n_test = text.comments_test(spark, sf0001).count()
+    assert len(flags[0.0]) == 6 * n_test
+    high = {(r.comment_id, r.label) for r in flags[0.05]}
+    assert high <= {(r.comment_id, r.label) for r in flags[0.0]}
+    assert all(r.probability >= 0.05 for r in flags[0.05])
+    drift = live.feed_score_drift(spark, sf0001).collect()
+    for source in ("test", "feed"):
+        rows = [r for r in drift if r.source == source]
+        assert sorted(r.bin for r in rows) == list(range(10))
+        assert math.isclose(sum(r.share for r in rows), 1.0, rel_tol=1e-12)
