@@ -131,7 +131,7 @@ def online_eval_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         "comment_id", *[F.col(l).alias(f"y_{l}") for l in COMMENT_LABELS]
     )
     joined = scored.join(verdicts, "comment_id", "inner").checkpoint(eager=True)
-    long = text_plan._label_rows(joined, {"y": "y_{}", "p": "{}"}).where(F.col("y").isNotNull())
+    long = text_plan.label_rows(joined, {"y": "y_{}", "p": "{}"}).where(F.col("y").isNotNull())
     stats = long.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("y") == 1).alias("n_pos"),

@@ -163,13 +163,20 @@ def text_subset_trial(spark: SparkSession, tables_dir: str, n: int = TRIAL_ROWS)
     )
 
 
-def _label_rows(df: DataFrame, value_cols: dict[str, str]) -> DataFrame:
-    """Unpivot per-label columns into (label, <name> ...) rows."""
+def label_rows(df: DataFrame, value_cols: dict[str, str]) -> DataFrame:
+    """Unpivot per-label columns into one row per label.
+
+    ``value_cols`` maps an output name to a column-name pattern, e.g.
+    ``{"y": "y_{}", "p": "{}"}`` turns columns y_toxic and toxic into rows
+    (label='toxic', y, p).  Other columns are carried along.  A narrow
+    transformation: six output rows per input row, no shuffle.
+    """
+    unpivoted = {pattern.format(label) for pattern in value_cols.values() for label in COMMENT_LABELS}
+    keep = [c for c in df.columns if c not in unpivoted]
     entries = [
         F.struct(F.lit(label).alias("label"), *[F.col(pattern.format(label)).alias(name) for name, pattern in value_cols.items()])
         for label in COMMENT_LABELS
     ]
-    keep = [c for c in df.columns if not any(c == p.format(label) for p in value_cols.values() for label in COMMENT_LABELS)]
     return df.select(*keep, F.explode(F.array(*entries)).alias("_l")).select(*keep, "_l.*")
 
 
@@ -179,7 +186,7 @@ def multilabel_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = fit_text_models(train, COMMENT_LABELS)
     intercepts = {label: float(stage.intercept) for label, stage in zip(COMMENT_LABELS, fitted.stages[3:])}
     scored = score_text(fitted, train, COMMENT_LABELS, [F.col(l).alias(f"y_{l}") for l in COMMENT_LABELS], as_float=False)
-    long = _label_rows(scored, {"y": "y_{}", "p": "{}"})
+    long = label_rows(scored, {"y": "y_{}", "p": "{}"})
     auc = evaluation.exact_auc(long, "p", "y", by=["label"])
     intercept_col = F.create_map(*[x for label in COMMENT_LABELS for x in (F.lit(label), F.lit(intercepts[label]))])
     return auc.select(
@@ -207,7 +214,7 @@ def join_scores(tables: dict[str, DataFrame], key: str) -> DataFrame:
 def flag_toxic_comments(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """(comment, label) pairs whose probability reaches the threshold, with the text."""
     scored = text_scores(spark, tables_dir, keep=("comment_id", "comment_text"))
-    long = _label_rows(scored, {"probability": "{}"})
+    long = label_rows(scored, {"probability": "{}"})
     return long.where(F.col("probability") >= threshold).select(
         "comment_id", "label", "probability", F.col("comment_text").alias("text")
     )
@@ -223,7 +230,7 @@ def _holdout_scores(spark: SparkSession, tables_dir: str, labels: list[str], reg
 def text_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label on a keyed holdout (seed 123): counts, accuracy and exact AUC."""
     train, scored = _holdout_scores(spark, tables_dir, COMMENT_LABELS, TEXT_REG_PARAM)
-    long = _label_rows(scored.checkpoint(eager=True), {"y": "y_{}", "p": "{}"})
+    long = label_rows(scored.checkpoint(eager=True), {"y": "y_{}", "p": "{}"})
     n_train = train.select(F.count(F.lit(1))).scalar()
     stats = long.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -282,7 +289,7 @@ def comment_length_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.char_length("comment_text"), F.lit(0)).alias("chars"),
         F.size("tokens").alias("n_tokens"),
     )
-    long = _label_rows(docs, {"value": "{}"})
+    long = label_rows(docs, {"value": "{}"})
     return long.groupBy("label", F.col("value").cast("int").alias("value")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("chars").alias("mean_chars"),
@@ -305,7 +312,7 @@ def top_terms_per_label(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     shuffle, so each map task sends at most k candidates per label.
     """
     docs = _doc_tokens(spark, tables_dir)
-    positive = _label_rows(docs.drop("comment_id"), {"value": "{}"}).where(F.col("value") == 1)
+    positive = label_rows(docs.drop("comment_id"), {"value": "{}"}).where(F.col("value") == 1)
     counts = positive.select("label", F.explode("terms").alias("token")).groupBy("label", "token").agg(
         F.count(F.lit(1)).alias("doc_count")
     )
