@@ -9,6 +9,7 @@ go, and category dictionaries are fitted on all cleaned rows before the split.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -73,9 +74,17 @@ class Prepared:
     test: DataFrame
 
 
-def prepare(spark: SparkSession, tables_dir: str, from_csv: bool = True) -> Prepared:
-    """Clean rows, fit all nine dictionaries in one pass, split by row_id."""
-    source = read_staged_inferred(spark, stage_census(spark, tables_dir)) if from_csv else raw_records(spark, tables_dir)
+def prepare(spark: SparkSession, tables_dir: str, from_csv: bool = True, staged_folder: str | None = None) -> Prepared:
+    """Clean rows, fit all nine dictionaries in one pass, split by row_id.
+
+    The census file is read as CSV with inferred types: from ``staged_folder``
+    when ingestion has already staged it, otherwise from a fresh staged copy of
+    census_records.  ``from_csv=False`` reads the Parquet table directly.
+    """
+    if not from_csv:
+        source = raw_records(spark, tables_dir)
+    else:
+        source = read_staged_inferred(spark, staged_folder or stage_census(spark, tables_dir))
     # The cleaned rows feed the dictionary fit, the split and the counts:
     # checkpoint once so the CSV is parsed once and lineage stays short.
     cleaned = clean(source).checkpoint(eager=True)
@@ -174,7 +183,12 @@ def census_forest_report(spark: SparkSession, tables_dir: str, seed: int = CENSU
 def census_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three models side by side on the same cleaned rows and split."""
     prepared = prepare(spark, tables_dir)
-    reports = [model_report(prepared, m).select("model", "n_train", "n_test", "accuracy", "auc") for m in ("logistic", "tree", "forest")]
+    names = ("logistic", "tree", "forest")
+    # The three fits are independent Spark jobs over the same checkpointed rows:
+    # run them concurrently so the cluster stays busy.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        reports = list(pool.map(lambda m: model_report(prepared, m), names))
+    reports = [r.select("model", "n_train", "n_test", "accuracy", "auc") for r in reports]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
