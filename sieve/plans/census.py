@@ -586,6 +586,9 @@ HIGH_INCOME_FLAG_SQL = (
     "FROM census_records"
 )
 
+# A staged copy read back must equal the table.
+STAGED_CENSUS_SQL = "SELECT * FROM census_records"
+
 REFERENCE_SQL = {
     "select_columns": SELECTED_COLUMNS_SQL,
     "derive_column": HIGH_INCOME_FLAG_SQL,
@@ -601,6 +604,6 @@ REFERENCE_SQL = {
     "index_categories": INDEX_CATEGORIES_SQL,
     "index_label": INDEX_LABEL_SQL,
     "census_train_only_indexing": TRAIN_ONLY_INDEXING_SQL,
-    "stage_dataset": "SELECT * FROM census_records",
-    "census_inferred_load": "SELECT * FROM census_records",
+    "stage_dataset": STAGED_CENSUS_SQL,
+    "census_inferred_load": STAGED_CENSUS_SQL,
 }

@@ -490,6 +490,9 @@ TRAIN_TEST_TEXT_OVERLAP_SQL = (
     "SELECT te.comment_id, tr.n_train FROM te JOIN tr USING (norm) WHERE te.norm <> ''"
 )
 
+# Labelled comments staged as CSV and read back must equal the table.
+STAGED_COMMENTS_SQL = "SELECT * FROM comments_train"
+
 REFERENCE_SQL = {
     "comments_train_dedupe": DISTINCT_COMMENTS_SQL,
     "fill_null_text": FILL_NULL_TEXT_SQL,
@@ -502,5 +505,5 @@ REFERENCE_SQL = {
     "top_terms_per_label": TOP_TERMS_PER_LABEL_SQL,
     "comment_text_anomalies": TEXT_ANOMALIES_SQL,
     "train_test_text_overlap": TRAIN_TEST_TEXT_OVERLAP_SQL,
-    "comments_csv_load": "SELECT * FROM comments_train",
+    "comments_csv_load": STAGED_COMMENTS_SQL,
 }
