@@ -124,8 +124,13 @@ def binned_auc(scored: DataFrame, score: str, label: str, bins: int = 1000) -> f
     return float(evaluator.evaluate(data))
 
 
-def threshold_metrics(scored: DataFrame, score: str, label: str, thresholds: Sequence[float]) -> DataFrame:
-    """Per threshold t (predict 1 when score >= t): tp, fp, tn, fn, precision, recall, f1."""
+def threshold_metrics(
+    scored: DataFrame, score: str, label: str, thresholds: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per threshold t (predict 1 when score >= t): tp, fp, tn, fn, precision, recall, f1.
+
+    With ``by``, one set of rows per group, still from a single aggregation.
+    """
     s, pos, neg = F.col(score), _is_pos(label), _is_neg(label)
     rows = [
         F.struct(
@@ -137,7 +142,10 @@ def threshold_metrics(scored: DataFrame, score: str, label: str, thresholds: Seq
         )
         for t in thresholds
     ]
-    counts = scored.agg(F.array(*rows).alias("m")).select(F.inline("m"))
+    if by:
+        counts = scored.groupBy(*by).agg(F.array(*rows).alias("m")).select(*by, F.inline("m"))
+    else:
+        counts = scored.agg(F.array(*rows).alias("m")).select(F.inline("m"))
     precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double")
     recall = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).cast("double")
     with_pr = counts.select("*", precision.alias("precision"), recall.alias("recall"))

@@ -213,6 +213,28 @@ def approx_distinct_authors_per_thread(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def thread_toxicity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per thread: events, distinct comments, comments with a current verdict, and the
+    share of those verdicts that are toxic.
+
+    Threads are skewed (one holds about a tenth of all events); every count is
+    a grouped aggregate combined map-side, and the verdict table joins on
+    comment_id, not on the thread.
+    """
+    events = feed_events(spark, tables_dir, ["thread_id", "comment_id"])
+    per_comment = events.groupBy("thread_id", "comment_id").agg(F.count(F.lit(1)).alias("n"))
+    verdicts = current_verdicts(reviews(spark, tables_dir)).select("comment_id", F.lit(True).alias("_reviewed"), "toxic")
+    return per_comment.join(verdicts, "comment_id", "left").groupBy("thread_id").agg(
+        F.sum("n").cast("bigint").alias("n_events"),
+        F.count(F.lit(1)).alias("n_comments"),
+        F.count("_reviewed").alias("n_reviewed"),
+        F.count_if(F.col("toxic") == 1).alias("n_toxic"),
+    ).select(
+        "thread_id", "n_events", "n_comments", "n_reviewed", "n_toxic",
+        F.try_divide(F.col("n_toxic"), F.col("n_reviewed")).cast("double").alias("toxic_share"),
+    )
+
+
 def review_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label and UTC review day: distinct reviews with a verdict and the share positive.
 
@@ -321,7 +343,17 @@ REVIEW_LABEL_DRIFT_SQL = (
     )
 )
 
+THREAD_TOXICITY_ROLLUP_SQL = (
+    f"WITH e AS ({FEED_EVENTS_SQL}), v AS ({REVIEW_LATEST_SQL}), "
+    "c AS (SELECT thread_id, comment_id, count(*) AS n FROM e GROUP BY thread_id, comment_id) "
+    "SELECT c.thread_id, sum(c.n)::BIGINT AS n_events, count(*) AS n_comments, count(v.comment_id) AS n_reviewed, "
+    "count(*) FILTER (WHERE v.toxic = 1) AS n_toxic, "
+    "(count(*) FILTER (WHERE v.toxic = 1)) / nullif(count(v.comment_id), 0)::DOUBLE AS toxic_share "
+    "FROM c LEFT JOIN v USING (comment_id) GROUP BY c.thread_id"
+)
+
 REFERENCE_SQL = {
+    "thread_toxicity_rollup": THREAD_TOXICITY_ROLLUP_SQL,
     "review_label_drift": REVIEW_LABEL_DRIFT_SQL,
     "feed_dedupe_redeliveries": FEED_EVENTS_SQL,
     "latest_comment_version": LATEST_VERSION_SQL,

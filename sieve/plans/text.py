@@ -241,6 +241,20 @@ def text_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.join(auc, "label", "left").select("label", n_train.alias("n_train"), "n_test", "n_test_pos", "accuracy", "auc")
 
 
+def text_threshold_sweep(
+    spark: SparkSession, tables_dir: str, thresholds: tuple[float, ...] = (0.1, 0.2, 0.3, 0.5, 0.7)
+) -> DataFrame:
+    """Per label, holdout precision, recall and F1 of the text models at several cut-offs.
+
+    Rare labels rarely reach 0.5; the sweep shows which flag threshold gives
+    moderators a useful queue.  All labels and cut-offs come from one grouped
+    aggregation over the scored holdout.
+    """
+    _, scored = _holdout_scores(spark, tables_dir, COMMENT_LABELS, TEXT_REG_PARAM)
+    long = label_rows(scored, {"y": "y_{}", "p": "{}"})
+    return evaluation.threshold_metrics(long, "p", "y", thresholds, by=["label"])
+
+
 def text_regparam_sweep(spark: SparkSession, tables_dir: str, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0)) -> DataFrame:
     """Holdout accuracy and AUC of the toxic model for several penalties."""
     out = None

@@ -83,3 +83,14 @@ def test_threshold_and_confusion_counts(spark):
     assert cm == {(0, 0): 2, (0, 1): 0, (1, 0): 1, (1, 1): 2}
     acc = evaluation.accuracy(pred, "label", "prediction").first()
     assert (acc.n, acc.n_correct) == (5, 4)
+
+
+def test_grouped_threshold_metrics_match_ungrouped(spark):
+    rows = [("a", 0.2, 0), ("a", 0.6, 1), ("a", 0.7, 0), ("b", 0.1, 1), ("b", 0.9, 1), ("b", 0.4, 0)]
+    df = spark.createDataFrame(rows, "g string, score double, label int")
+    grouped = {(r.g, r.threshold): r for r in evaluation.threshold_metrics(df, "score", "label", [0.5], by=["g"]).collect()}
+    for g in ("a", "b"):
+        single = evaluation.threshold_metrics(df.where(F.col("g") == g), "score", "label", [0.5]).first()
+        got = grouped[(g, 0.5)]
+        assert (got.tp, got.fp, got.tn, got.fn) == (single.tp, single.fp, single.tn, single.fn)
+        assert got.precision == single.precision and got.f1 == single.f1

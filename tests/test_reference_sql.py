@@ -51,6 +51,7 @@ QUERIES = {
     "thread_hourly_volume": feed.thread_hourly_volume,
     "review_version_asof": feed.review_version_asof,
     "review_label_drift": feed.review_label_drift,
+    "thread_toxicity_rollup": feed.thread_toxicity_rollup,
     "select_columns": census.select_columns,
     "derive_column": census.derive_column,
     "rename_column": risk.rename_column,
