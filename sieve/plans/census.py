@@ -251,6 +251,24 @@ def census_calibration(spark: SparkSession, tables_dir: str, n_bins: int = 10) -
     return evaluation.calibration_bins(scored, "prob1", "label", n_bins)
 
 
+GROUP_COLUMNS = ["sex", "race"]
+
+
+def census_error_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout accuracy and predicted versus actual high-income rate of the logistic
+    chain per value of sex and race, to spot uneven errors across groups."""
+    prepared = prepare(spark, tables_dir)
+    fitted = chain(prepared, classifier_for("logistic"))
+    scored = fitted.transform(prepared.test).select("label", "prediction", *GROUP_COLUMNS)
+    cells = _cells(scored, GROUP_COLUMNS).drop(*GROUP_COLUMNS)
+    return cells.groupBy(F.col("column").alias("attribute"), "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.avg(F.col("prediction")).alias("predicted_rate"),
+        F.avg(F.col("label")).alias("actual_rate"),
+    )
+
+
 # ---------------------------------------------------------------- trees
 
 

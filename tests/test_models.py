@@ -136,3 +136,11 @@ def test_flags_and_drift_laws(spark, sf0001):
         rows = [r for r in drift if r.source == source]
         assert sorted(r.bin for r in rows) == list(range(10))
         assert math.isclose(sum(r.share for r in rows), 1.0, rel_tol=1e-12)
+
+
+def test_error_by_group_covers_the_test_side(spark, sf0001):
+    rows = census.census_error_by_group(spark, sf0001).collect()
+    n_test = census.model_report(census.prepare(spark, sf0001), "logistic").first().n_test
+    for attribute in ("sex", "race"):
+        assert sum(r.n for r in rows if r.attribute == attribute) == n_test
+    assert all(0.0 <= r.accuracy <= 1.0 for r in rows)
