@@ -18,39 +18,46 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class SnapshotTable:
+    """Snapshots committed per batch id.
+
+    A table has one writer (its streaming query).  The commit log is read once
+    when the writer starts and then kept in memory, so a long-running stream
+    does not re-read a growing log on every micro-batch.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: dict[int, str] | None = None
 
     @property
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id long, folder string").json(f"{self._commit_dir}/*")
-        except AnalysisException:
-            return None
+    def commits(self) -> dict[int, str]:
+        """batch_id -> snapshot folder of every committed batch."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema("batch_id long, folder string").json(f"{self._commit_dir}/*").collect()
+            except AnalysisException:
+                rows = []
+            # One small record per committed batch; the log is driver-sized.
+            self._log = {int(r["batch_id"]): r["folder"] for r in rows}
+        return self._log
 
     def latest(self, before: int | None = None) -> tuple[int, str] | None:
         """(batch_id, folder) of the newest commit, or of the newest one before a batch."""
-        commits = self.commits()
-        if commits is None:
+        ids = [b for b in self.commits() if before is None or b < before]
+        if not ids:
             return None
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        row = commits.orderBy(F.col("batch_id").desc()).limit(1).first()
-        return (int(row["batch_id"]), row["folder"]) if row else None
+        newest = max(ids)
+        return newest, self.commits()[newest]
 
     def is_committed(self, batch_id: int) -> bool:
-        commits = self.commits()
-        if commits is None:
-            return False
-        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return batch_id in self.commits()
 
     def read(self, before: int | None = None) -> DataFrame | None:
         latest = self.latest(before)
@@ -64,4 +71,5 @@ class SnapshotTable:
         snapshot.write.mode("errorifexists").parquet(folder)
         record = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
         record.coalesce(1).write.mode("errorifexists").json(f"{self._commit_dir}/{batch_id:012d}")
+        self.commits()[batch_id] = folder
         return True
