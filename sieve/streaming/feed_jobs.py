@@ -163,7 +163,9 @@ def thread_flag_stream(
         )
         horizon = merged.select(F.max("max_event_time")).scalar() - F.expr(f"INTERVAL {final_after}")
         due = (~F.col("emitted")) & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= horizon)
-        merged = merged.withColumn("_due", due).checkpoint(eager=True)
+        # Used twice (emission and snapshot); its lineage is one snapshot plus
+        # the batch, so keeping it in memory beats writing it out again.
+        merged = merged.withColumn("_due", due).persist()
         # Each batch emits into its own folder: a replay after a crash between
         # this write and the commit below finds the folder and does not emit again.
         folder = f"{final_path}/batch_id={batch_id}"
@@ -173,7 +175,10 @@ def thread_flag_stream(
             merged.where("_due").select("thread_id", "window_start", "n_events", "n_flagged").write.mode(
                 "errorifexists"
             ).parquet(folder)
-        table.commit(batch_id, merged.withColumn("emitted", F.col("emitted") | F.col("_due")).drop("_due"))
+        try:
+            table.commit(batch_id, merged.withColumn("emitted", F.col("emitted") | F.col("_due")).drop("_due"))
+        finally:
+            merged.unpersist()
 
     query = (
         scored.writeStream.foreachBatch(merge)
