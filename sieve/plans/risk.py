@@ -153,13 +153,14 @@ def filter_columns_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heart_parse_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Cells present but unparsable under the declared type, written to a quarantine table.
 
-    The rejects are written as Parquet to ``quarantine_path`` (a fresh folder
-    under the checkpoint root when not given) and the quarantined table is
-    returned, so reviewers and this result read the same rows.
+    The rejects are written as Parquet to ``quarantine_path``, which must not
+    exist yet (a fresh folder under the checkpoint root when not given), and
+    the quarantined table is returned, so reviewers and this result read the
+    same rows.
     """
     rejects = heart_rejects(read_table(spark, tables_dir, "heart_records"))
     path = quarantine_path or scratch_path(spark, "heart-rejects")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
