@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sieve.functions.timeutil import utc_date, utc_hour_start
 from sieve.operators.versions import as_of, first_delivery, latest_per_key
 from sieve.sources.tables import COMMENT_LABELS, read_table
 
@@ -166,7 +167,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event-time day: events, and those arriving over 10 minutes, 1 hour, 1 day late or early."""
     events = feed_events(spark, tables_dir, ["event_time"]).where(F.col("event_time").isNotNull())
     d = _delay_seconds()
-    return events.groupBy(F.to_date("event_time").alias("day")).agg(
+    return events.groupBy(utc_date(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(d > 600).alias("n_late_10m"),
         F.count_if(d > 3600).alias("n_late_1h"),
@@ -184,7 +185,7 @@ def thread_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = feed_events(spark, tables_dir, ["thread_id", "event_time", "comment_id", "author_id"]).where(
         F.col("event_time").isNotNull()
     )
-    return events.groupBy("thread_id", F.date_trunc("hour", "event_time").alias("window_start")).agg(
+    return events.groupBy("thread_id", utc_hour_start(F.col("event_time")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("comment_id").alias("n_comments"),
         F.count_distinct("author_id").alias("n_authors"),
@@ -245,7 +246,7 @@ def review_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [
         F.struct(F.lit(l).alias("label"), F.col(l).alias("verdict")) for l in COMMENT_LABELS
     ]
-    long = distinct.select(F.to_date("reviewed_at").alias("day"), F.explode(F.array(*rows)).alias("r")).select(
+    long = distinct.select(utc_date(F.col("reviewed_at")).alias("day"), F.explode(F.array(*rows)).alias("r")).select(
         "day", "r.label", "r.verdict"
     )
     return long.where(F.col("verdict").isNotNull()).groupBy("label", "day").agg(

@@ -24,6 +24,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sieve.functions.timeutil import utc_hour_start
 from sieve.operators.text_models import score_text
 from sieve.operators.versions import first_delivery, latest_per_key
 from sieve.sources.tables import COMMENT_FEED_SCHEMA
@@ -147,7 +148,7 @@ def thread_flag_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return
-        partial = batch.groupBy("thread_id", F.date_trunc("hour", "event_time").alias("window_start")).agg(
+        partial = batch.groupBy("thread_id", utc_hour_start(F.col("event_time")).alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_events"),
             F.count_if(F.col("toxic") >= threshold).alias("n_flagged"),
             F.max("event_time").alias("max_event_time"),

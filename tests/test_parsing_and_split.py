@@ -71,3 +71,24 @@ def test_string_keys_split_by_text(spark):
     df = spark.createDataFrame([("a1",), ("a1",), ("ff09",)], "k string")
     rows = df.select("k", split_bucket(F.col("k"), 123).alias("b")).collect()
     assert all(r.b == _python_bucket(123, r.k) for r in rows)
+
+
+def test_utc_hours_and_dates_ignore_the_session_time_zone(spark):
+    import calendar
+    import datetime as dt
+
+    from sieve.functions.timeutil import utc_date, utc_hour_start
+
+    epoch = calendar.timegm(dt.datetime(2026, 3, 1, 23, 45, 10).timetuple())
+    df = spark.range(1).select(F.timestamp_seconds(F.lit(epoch)).alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(
+                F.unix_seconds(utc_hour_start(F.col("t"))).alias("s"), utc_date(F.col("t")).alias("d")
+            ).first()
+            assert row.s == epoch - epoch % 3600
+            assert row.d == dt.date(2026, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
