@@ -204,14 +204,17 @@ COMMENT_STATE_COLUMNS = ["comment_id", "event_id", "event_time", "comment_text",
 def merge_comment_state(events: DataFrame | None, state: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge one batch of feed rows into (known event ids, comment state).
 
+    ``events`` holds the event ids merged so far (column ``event_id``).
+
     New event ids count as new versions; the current version is the greatest
     (event_time, event_id) with null times lowest; first_ingest is the earliest
     delivery of any version.  Redeliveries and replays change nothing but
     first_ingest, and only if they arrived earlier.
     """
     batch_events = first_delivery(batch, "event_id", "ingest_time")
-    known = events if events is not None else batch_events.select("event_id", "comment_id").limit(0)
-    new_events = batch_events.join(known.select("event_id"), "event_id", "left_anti")
+    # Only the event ids are kept: they are all the anti-join needs.
+    known = events.select("event_id") if events is not None else batch_events.select("event_id").limit(0)
+    new_events = batch_events.join(known, "event_id", "left_anti")
     partial_versions = new_events.groupBy("comment_id").agg(F.count(F.lit(1)).alias("n_versions"))
     partial = (
         batch_events.groupBy("comment_id")
@@ -241,7 +244,7 @@ def merge_comment_state(events: DataFrame | None, state: DataFrame | None, batch
         F.col("n_versions").cast("bigint").alias("n_versions"),
         "first_ingest",
     )
-    new_known = known.unionByName(new_events.select("event_id", "comment_id"))
+    new_known = known.unionByName(new_events.select("event_id"))
     return new_known, new_state
 
 
