@@ -165,24 +165,26 @@ def model_report(prepared: Prepared, model: str, seed: int = CENSUS_SEED) -> Dat
 # ---------------------------------------------------------------- reports
 
 
-def census_logreg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def census_logreg_report(spark: SparkSession, tables_dir: str, staged_folder: str | None = None) -> DataFrame:
     """Logistic regression: holdout accuracy and exact AUC of the margin."""
-    return model_report(prepare(spark, tables_dir), "logistic").drop("auc_raw")
+    return model_report(prepare(spark, tables_dir, staged_folder=staged_folder), "logistic").drop("auc_raw")
 
 
-def census_tree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def census_tree_report(spark: SparkSession, tables_dir: str, staged_folder: str | None = None) -> DataFrame:
     """Decision tree: accuracy, AUC by leaf positive count (auc_raw) and by leaf share (auc)."""
-    return model_report(prepare(spark, tables_dir), "tree")
+    return model_report(prepare(spark, tables_dir, staged_folder=staged_folder), "tree")
 
 
-def census_forest_report(spark: SparkSession, tables_dir: str, seed: int = CENSUS_SEED) -> DataFrame:
+def census_forest_report(
+    spark: SparkSession, tables_dir: str, seed: int = CENSUS_SEED, staged_folder: str | None = None
+) -> DataFrame:
     """Ten-tree forest: accuracy and exact AUC of the summed leaf shares."""
-    return model_report(prepare(spark, tables_dir), "forest", seed).drop("auc_raw")
+    return model_report(prepare(spark, tables_dir, staged_folder=staged_folder), "forest", seed).drop("auc_raw")
 
 
-def census_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+def census_model_comparison(spark: SparkSession, tables_dir: str, staged_folder: str | None = None) -> DataFrame:
     """The three models side by side on the same cleaned rows and split."""
-    prepared = prepare(spark, tables_dir)
+    prepared = prepare(spark, tables_dir, staged_folder=staged_folder)
     names = ("logistic", "tree", "forest")
     # The three fits are independent Spark jobs over the same checkpointed rows:
     # run them concurrently so the cluster stays busy.

@@ -144,3 +144,10 @@ def test_error_by_group_covers_the_test_side(spark, sf0001):
     for attribute in ("sex", "race"):
         assert sum(r.n for r in rows if r.attribute == attribute) == n_test
     assert all(0.0 <= r.accuracy <= 1.0 for r in rows)
+
+
+def test_reports_accept_a_staged_folder(spark, sf0001, scratch):
+    folder = census.stage_census(spark, sf0001, f"{scratch}/landing")
+    staged = census.census_logreg_report(spark, sf0001, staged_folder=folder).first()
+    fresh = census.census_logreg_report(spark, sf0001).first()
+    assert staged == fresh
