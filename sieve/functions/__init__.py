@@ -1,0 +1 @@
+"""Column expressions: strict cell parsing, keyed split buckets, UTC calendar helpers."""
