@@ -74,12 +74,23 @@ class Prepared:
     test: DataFrame
 
 
-def prepare(spark: SparkSession, tables_dir: str, from_csv: bool = True, staged_folder: str | None = None) -> Prepared:
+def prepare(
+    spark: SparkSession,
+    tables_dir: str,
+    from_csv: bool = True,
+    staged_folder: str | None = None,
+    train_only_dictionaries: bool = False,
+) -> Prepared:
     """Clean rows, fit all nine dictionaries in one pass, split by row_id.
 
     The census file is read as CSV with inferred types: from ``staged_folder``
     when ingestion has already staged it, otherwise from a fresh staged copy of
     census_records.  ``from_csv=False`` reads the Parquet table directly.
+
+    By default the dictionaries are fitted on all cleaned rows before the split,
+    as the census job does (holdout frequencies leak into the ranking, and no
+    value is unseen).  ``train_only_dictionaries`` fits them on the training
+    side and sends values unseen there to one extra index.
     """
     if not from_csv:
         source = raw_records(spark, tables_dir)
@@ -88,20 +99,21 @@ def prepare(spark: SparkSession, tables_dir: str, from_csv: bool = True, staged_
     # The cleaned rows feed the dictionary fit, the split and the counts:
     # checkpoint once so the CSV is parsed once and lineage stays short.
     cleaned = clean(source).checkpoint(eager=True)
+    train, test = keyed_split(cleaned, "row_id", CENSUS_SEED)
+    invalid = "keep" if train_only_dictionaries else "error"
     fitted = StringIndexer(
         inputCols=CENSUS_CATEGORIES + ["income"],
         outputCols=INDEX_COLUMNS + ["label"],
         stringOrderType="frequencyDesc",
-        handleInvalid="error",
-    ).fit(cleaned)
+        handleInvalid=invalid,
+    ).fit(train if train_only_dictionaries else cleaned)
     labels = fitted.labelsArray
     categories = StringIndexerModel.from_arrays_of_labels(
-        labels[: len(CENSUS_CATEGORIES)], inputCols=CENSUS_CATEGORIES, outputCols=INDEX_COLUMNS, handleInvalid="error"
+        labels[: len(CENSUS_CATEGORIES)], inputCols=CENSUS_CATEGORIES, outputCols=INDEX_COLUMNS, handleInvalid=invalid
     )
     label = StringIndexerModel.from_arrays_of_labels(
         [labels[-1]], inputCols=["income"], outputCols=["label"], handleInvalid="error"
     )
-    train, test = keyed_split(cleaned, "row_id", CENSUS_SEED)
     return Prepared(cleaned, categories, label, train, test)
 
 

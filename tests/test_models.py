@@ -151,3 +151,16 @@ def test_reports_accept_a_staged_folder(spark, sf0001, scratch):
     staged = census.census_logreg_report(spark, sf0001, staged_folder=folder).first()
     fresh = census.census_logreg_report(spark, sf0001).first()
     assert staged == fresh
+
+
+def test_train_only_dictionaries_match_their_report(spark, sf001):
+    prepared = census.prepare(spark, sf001, from_csv=False, train_only_dictionaries=True)
+    labels = dict(zip(census.CENSUS_CATEGORIES, prepared.categories.labelsArray))
+    table = census.census_train_only_indexing(spark, sf001).collect()
+    for r in table:
+        if r.n_train > 0:
+            assert labels[r.column][r.idx] == r.value
+        else:
+            assert r.idx == len(labels[r.column])
+    scored = census.scored_test(prepared, census.chain(prepared, census.classifier_for("logistic")))
+    assert scored.count() == prepared.test.count()
