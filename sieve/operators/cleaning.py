@@ -13,16 +13,24 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def sentinel_to_null(df: DataFrame, sentinels: Sequence[str] = ("?",), columns: Sequence[str] | None = None) -> DataFrame:
-    """Null every string cell that equals a sentinel exactly (no trimming).
-
-    ``' ?'`` is a different value from ``'?'`` and stays unless listed.
+def sentinel_to_null(
+    df: DataFrame, sentinels: Sequence[str] = ("?",), columns: Sequence[str] | None = None, trim: bool = False
+) -> DataFrame:
+    """Null every string cell that equals a sentinel.
+
+    Matching is exact by default: ``' ?'`` is a different value from ``'?'``
+    and stays unless listed.  ``trim=True`` compares cells with surrounding
+    spaces removed, so ``' ?'`` matches ``'?'`` too.
     """
     targets = set(columns) if columns is not None else set(string_columns(df))
     sentinels = list(sentinels)
+
+    def probe(c: str):
+        return F.trim(F.col(c)) if trim else F.col(c)
+
     return df.select(
         *[
-            F.when(~F.col(c).isin(*sentinels), F.col(c)).alias(c) if c in targets else F.col(c)
+            F.when(~probe(c).isin(*sentinels), F.col(c)).alias(c) if c in targets else F.col(c)
             for c in df.columns
         ]
     )

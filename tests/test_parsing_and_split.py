@@ -92,3 +92,15 @@ def test_utc_hours_and_dates_ignore_the_session_time_zone(spark):
             assert row.d == dt.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sentinels_match_exactly_unless_trimmed(spark):
+    from sieve.operators.cleaning import sentinel_to_null
+
+    df = spark.createDataFrame([("?",), (" ?",), ("? ",), ("NA",), (None,), (" Sales",)], "c string")
+    exact = [r.c for r in sentinel_to_null(df, ["?"]).collect()]
+    assert exact == [None, " ?", "? ", "NA", None, " Sales"]
+    trimmed = [r.c for r in sentinel_to_null(df, ["?"], trim=True).collect()]
+    assert trimmed == [None, None, None, "NA", None, " Sales"]
+    twice = sentinel_to_null(sentinel_to_null(df, ["?"]), ["?"]).collect()
+    assert [r.c for r in twice] == exact
