@@ -80,6 +80,7 @@ def prepare(
     from_csv: bool = True,
     staged_folder: str | None = None,
     train_only_dictionaries: bool = False,
+    positive_label: str | None = None,
 ) -> Prepared:
     """Clean rows, fit all nine dictionaries in one pass, split by row_id.
 
@@ -91,6 +92,9 @@ def prepare(
     as the census job does (holdout frequencies leak into the ranking, and no
     value is unseen).  ``train_only_dictionaries`` fits them on the training
     side and sends values unseen there to one extra index.
+
+    The label dictionary makes the rarer income class 1; ``positive_label``
+    names the class to encode as 1 instead.
     """
     if not from_csv:
         source = raw_records(spark, tables_dir)
@@ -111,8 +115,11 @@ def prepare(
     categories = StringIndexerModel.from_arrays_of_labels(
         labels[: len(CENSUS_CATEGORIES)], inputCols=CENSUS_CATEGORIES, outputCols=INDEX_COLUMNS, handleInvalid=invalid
     )
+    income_order = list(labels[-1])
+    if positive_label is not None:
+        income_order = [v for v in INCOME_VALUES if v != positive_label] + [positive_label]
     label = StringIndexerModel.from_arrays_of_labels(
-        [labels[-1]], inputCols=["income"], outputCols=["label"], handleInvalid="error"
+        [income_order], inputCols=["income"], outputCols=["label"], handleInvalid="error"
     )
     return Prepared(cleaned, categories, label, train, test)
 

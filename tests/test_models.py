@@ -164,3 +164,13 @@ def test_train_only_dictionaries_match_their_report(spark, sf001):
             assert r.idx == len(labels[r.column])
     scored = census.scored_test(prepared, census.chain(prepared, census.classifier_for("logistic")))
     assert scored.count() == prepared.test.count()
+
+
+def test_positive_label_can_be_named(spark, sf0001):
+    default = census.prepare(spark, sf0001, from_csv=False)
+    flipped = census.prepare(spark, sf0001, from_csv=False, positive_label=" <=50K")
+    assert flipped.label.labelsArray[0] == [" >50K", " <=50K"]
+    a = {r.row_id: r.label for r in default.label.transform(default.test).collect()}
+    b = {r.row_id: r.label for r in flipped.label.transform(flipped.test).collect()}
+    if default.label.labelsArray[0][1] == " >50K":
+        assert all(a[k] == 1.0 - b[k] for k in a)
