@@ -177,6 +177,17 @@ def mixed_sources(
     )
 
 
+def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The documents as often as the mix takes them, all columns unchanged; rows that share an id are taken alike."""
+    taken = mixed_sources(documents, id_column, text_column, source_column)
+    copies = taken.groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    return (
+        documents.join(copies, documents[id_column].eqNullSafe(F.col("_id")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+        .select(*(documents[c] for c in documents.columns))
+    )
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a weighted mix of all document sources takes of each document."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")

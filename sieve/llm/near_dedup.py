@@ -253,6 +253,12 @@ def near_duplicate_groups(
     ).withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 
+def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, all columns unchanged, with one of each group of near duplicates."""
+    dropped = near_duplicate_groups(documents, id_column, text_column).where(~F.col("kept")).select(id_column)
+    return documents.join(dropped, id_column, "left_anti").select(documents.columns)
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of nearly identical documents (three-word shingles, similarity 0.85) and which one of each stays."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")

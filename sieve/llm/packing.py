@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sieve.llm.words import slices, split_words
-from sieve.session import written
 
 SEQUENCE = 4096
 END_ID = 1
-BLOCK = 16_384
+BLOCK = 8_192
 CACHED_WORDS = 600_000
 
 
@@ -158,9 +157,15 @@ def place(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def packed(pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def blocks_for(documents: DataFrame, text_column: str = "text") -> int:
+    """How many blocks of about BLOCK pieces the documents make, at three bytes a token."""
+    size = F.coalesce(F.octet_length(text_column), F.lit(0))
+    rows, more = documents.agg(F.count("*"), F.coalesce(F.sum(F.floor(size / (3 * SEQUENCE))), F.lit(0))).first()
+    return max(1, -(-(rows + more) // BLOCK))
+
+
+def packed(pieces: DataFrame, blocks: int, id_column: str = "doc_id") -> DataFrame:
     """``pieces`` (see token_pieces; further columns pass through) with sequence_id and offset."""
-    blocks = max(1, -(-pieces.count() // BLOCK))
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_column, "piece"), F.lit(blocks)))
     schema = dealt.withColumn("offset", F.lit(0).cast("bigint")).schema
 
@@ -174,6 +179,12 @@ def packed(pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 
 
+def packed_sequences(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The packed pieces with their tokens; sorted by offset, those of one sequence_id are a training sequence."""
+    pieces = token_pieces(documents, tokenizer_file, id_column, text_column)
+    return packed(pieces, blocks_for(documents, text_column), id_column)
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The word tokenizer in ``folder`` (default: the environment's TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -183,6 +194,6 @@ def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens go when all documents are packed into sequences of 4,096."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     pieces = token_pieces(documents, tokenizer_path()).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    return packed(written(pieces, "pieces")).select(
+    return packed(pieces, blocks_for(documents)).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
