@@ -16,80 +16,92 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sieve.llm.words import slices, split_words
+from sieve.llm.words import Words, slices, split_words
 
 SEQUENCE = 4096
 END_ID = 1
 BLOCK = 8_192
-CACHED_WORDS = 600_000
+CACHED_PARTS = 400_000
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start .. start + count - 1 of every range, one range after another."""
+    closed = np.cumsum(counts)
+    return np.arange(closed[-1] if len(closed) else 0) + np.repeat(starts - (closed - counts), counts)
 
 
 class WordTokenizer:
-    """Token ids of whole texts, tokenizing each distinct word once.
+    """Token ids of whole texts, tokenizing each distinct part of a word once.
 
     For tokenizers that drop white space, so that no token spans two words.  Ids of
-    words seen before are kept up to a bound.
+    parts seen before are kept up to a bound.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
-        self.parts = regex.compile(split["pattern"]["Regex"])
-        self.plain = regex.compile(r"[!-~]+")
+        self.parts = f"({split['pattern']['Regex']})"
         self.forget()
 
     def forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.part_ids: dict[str, list[int]] = {}
         self.flat, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def word_ids(self, word: str) -> list[int]:
-        # Printable ASCII is left alone by the normaliser but for its case.
-        if not self.plain.fullmatch(word) or any(s in word for s in self.special):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        out: list[int] = []
-        for part in self.parts.findall(word.lower()):
-            ids = self.part_ids.get(part)
-            if ids is None:
-                ids = self.part_ids[part] = [t.id for t in self.tokenizer.model.tokenize(part)]
-            out += ids
-        return out
+    def part_ids(self, part: str) -> list[int]:
+        if part.isascii() and "<" not in part:
+            return [t.id for t in self.tokenizer.model.tokenize(part)]
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def split(self, words: pa.Array) -> Words:
+        """The parts of each word that the tokenizer treats by themselves.
+
+        Printable ASCII is left alone by its normaliser but for the case.  Of other words
+        only closing punctuation is split off, and none that may hold a special token.
+        """
+        lowered = pc.ascii_lower(words)
+        odd = pc.invert(pc.ascii_is_alpha(words))
+        plain = pc.and_(odd, pc.match_substring_regex(words, "^[!-;=-~]+$"))
+        other = pc.and_not(odd, plain)
+        fine = pc.replace_substring_regex(lowered.filter(plain), self.parts, r"\1 ")
+        closed = pc.replace_substring_regex(words.filter(other), r"^([^<]*\pL)([!-/:;=-@\[-`{-~]+)$", r"\1 \2")
+        return split_words(pc.replace_with_mask(pc.replace_with_mask(lowered, plain, fine), other, closed), lower=False)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text closed by END_ID, and where each text ends."""
         words = split_words(texts, lower=False)
-        vocabulary = words.vocabulary.to_pylist()
-        if len(self.rows) > CACHED_WORDS:
+        parts = self.split(words.vocabulary)
+        names = parts.vocabulary.to_pylist()
+        if len(self.rows) > CACHED_PARTS:
             self.forget()
-        fresh = [w for w in vocabulary if w not in self.rows]
-        ids = [self.word_ids(w) for w in fresh]
+        fresh = [p for p in names if p not in self.rows]
+        ids = [self.part_ids(p) for p in fresh]
         self.rows.update(zip(fresh, range(len(self.rows), len(self.rows) + len(fresh))))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
-        self.flat = np.concatenate((self.flat, np.fromiter((i for x in ids for i in x), np.uint32, lengths.sum())))
-        row = np.fromiter(map(self.rows.__getitem__, vocabulary), np.int64, len(vocabulary))
-        # One more entry per text for its end id, stored behind all others.
-        at = np.full(len(words.codes) + len(texts), -1, np.int64)
-        inner = np.ones(len(at), bool)
+        self.flat = np.concatenate((self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())))
+        row = np.fromiter(map(self.rows.__getitem__, names), np.int64, len(names))[parts.codes]
+        # Ids of every distinct word, then one more entry for the end id.
+        count = self.ends[row + 1] - self.ends[row]
+        closed = np.concatenate(([0], np.cumsum(count)))[parts.offsets]
+        store = np.append(self.flat[ranges(self.ends[row], count)], np.uint32(END_ID))
+        closed = np.append(closed, len(store))
         stops = words.offsets[1:] + np.arange(len(texts))
+        entries = np.full(len(words.codes) + len(texts), len(words.vocabulary))
+        inner = np.ones(len(entries), bool)
         inner[stops] = False
-        at[inner] = row[words.codes] if len(row) else at[inner]
-        store = np.append(self.flat, np.uint32(END_ID))
-        begin = np.where(at < 0, len(self.flat), self.ends[at])
-        count = np.where(at < 0, 1, self.ends[at + 1] - self.ends[at])
-        closed = np.cumsum(count)
-        source = np.arange(closed[-1] if len(closed) else 0) + np.repeat(begin - (closed - count), count)
-        return store[source], closed[stops]
+        entries[inner] = words.codes
+        count = closed[entries + 1] - closed[entries]
+        return store[ranges(closed[entries], count)], np.cumsum(count)[stops]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
