@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from sieve.session import scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition's store would otherwise reserve several megabytes of disk at once.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Single spaces already are what a run becomes, so only other runs are replaced.
 WIDE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -46,8 +49,9 @@ def seen_digests(fingerprints_path: str, spark: SparkSession) -> DataFrame:
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             stream.writeStream.outputMode("update")
@@ -58,10 +62,11 @@ def seen_digests(fingerprints_path: str, spark: SparkSession) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     # A digest met in several batches has one row for each; the last has the most copies.
     return (
         spark.read.schema("digest string, first struct<unnamed: boolean, id: bigint, location: string>, copies bigint")
