@@ -35,3 +35,12 @@ def keyed_split(df: DataFrame, key: str, seed: int, train_share: int = TRAIN_SHA
     """(train, test) parts of ``df``, disjoint and complete, decided by key."""
     bucket = split_bucket(F.col(key), seed)
     return df.where(bucket < train_share), df.where(bucket >= train_share)
+
+
+def random_split(df: DataFrame, seed: int, train_share: float = 0.8) -> DataFrame:
+    """``df`` with a column ``side``: 'train' for about ``train_share`` of the rows, else 'test'.
+
+    For data without a key.  Every row is drawn by itself; the same seed gives the same
+    split as long as the stored table is read in the same partitions.
+    """
+    return df.withColumn("side", F.when(F.rand(seed) < train_share, "train").otherwise("test"))

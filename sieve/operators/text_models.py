@@ -71,27 +71,9 @@ def bucket_of_tokens(df: DataFrame, token_col: str, out: str = "bucket", num_buc
     return hashed.withColumn(out, F.unwrap_udt(F.col("_one_tf"))["indices"][0]).drop("_one", "_one_tf")
 
 
-# Driver-side state of one logistic fit, in bucket-wide double vectors: the
-# optimiser's correction history (10 pairs), coefficients, gradient and the
-# feature summary.
-VECTORS_PER_FIT = 30
-# Share of the driver heap that concurrent fits may use for that state.
-DRIVER_HEAP_SHARE = 0.2
-_UNITS = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-
-
-def _bytes(size: str) -> int:
-    size = size.strip().lower().rstrip("b")
-    if size and size[-1] in _UNITS:
-        return int(float(size[:-1]) * _UNITS[size[-1]])
-    return int(float(size)) << 20
-
-
-def parallel_fits(spark, n_labels: int, num_buckets: int = NUM_BUCKETS) -> int:
-    """How many label models to fit at once within a share of the driver heap."""
-    heap = _bytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
-    per_fit = VECTORS_PER_FIT * num_buckets * 8
-    return max(1, min(n_labels, int(heap * DRIVER_HEAP_SHARE) // per_fit))
+# Label models trained at once.  Each fit holds about 60 MB of optimiser state on
+# the driver for 2^18 buckets.
+PARALLEL_FITS = 2
 
 
 def output_col(label: str) -> str:
@@ -104,13 +86,12 @@ def fit_text_models(
     text_col: str = "comment_text",
     reg_param: float = TEXT_REG_PARAM,
     max_iter: int = models.DEFAULT_MAX_ITER,
-    max_parallel_fits: int | None = None,
+    max_parallel_fits: int = PARALLEL_FITS,
 ) -> PipelineModel:
     """Fit IDF once on the training text, then one logistic model per label.
 
     Null text is treated as empty.  Labels never share a model.  Up to
-    ``max_parallel_fits`` label models train at once (by default as many as
-    the driver heap comfortably holds, see :func:`parallel_fits`).
+    ``max_parallel_fits`` label models train at once.
     """
     train = fill_null_text(train, [text_col])
     feat_model = featurizer(text_col).fit(train)
@@ -134,7 +115,7 @@ def fit_text_models(
         )
 
     try:
-        workers = max_parallel_fits or parallel_fits(train.sparkSession, len(labels))
+        workers = min(max_parallel_fits, len(labels))
         if workers > 1 and len(labels) > 1:
             with ThreadPoolExecutor(max_workers=min(workers, len(labels))) as pool:
                 label_models = list(pool.map(fit_one, labels))

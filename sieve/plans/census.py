@@ -9,6 +9,7 @@ go, and category dictionaries are fitted on all cleaned rows before the split.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -218,7 +219,7 @@ def census_model_comparison(spark: SparkSession, tables_dir: str, staged_folder:
 
 def chain_fit_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the chain on the training side and batch-score every test row."""
-    prepared = prepare(spark, tables_dir)
+    prepared = prepare(spark, tables_dir, from_csv=False)
     fitted = chain(prepared, classifier_for("logistic"))
     return fitted.transform(prepared.test).select(
         "row_id",
@@ -235,9 +236,9 @@ def model_save_reload(spark: SparkSession, tables_dir: str, model_root: str | No
     The model is written to a fresh folder below ``model_root`` (the checkpoint
     root by default); the folder alone suffices to score.
     """
-    prepared = prepare(spark, tables_dir)
+    prepared = prepare(spark, tables_dir, from_csv=False)
     fitted = chain(prepared, classifier_for("logistic"))
-    folder = f"{(model_root or scratch_path(spark, 'census-model')).rstrip('/')}/chain"
+    folder = f"{(model_root or scratch_path(spark, 'census-model')).rstrip('/')}/chain-{uuid.uuid4().hex[:12]}"
     fitted.write().save(folder)
     reloaded = PipelineModel.load(folder)
     added = ["features", "rawPrediction", "probability", "prediction", "label"] + INDEX_COLUMNS
@@ -259,7 +260,7 @@ def census_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=DEFA
     Predicting high income is a trade-off between missed and false positives;
     the sweep shows how far the default 0.5 cut-off is from other choices.
     """
-    prepared = prepare(spark, tables_dir)
+    prepared = prepare(spark, tables_dir, from_csv=False)
     scored = scored_test(prepared, chain(prepared, classifier_for("logistic"))).checkpoint(eager=True)
     return evaluation.threshold_metrics(scored, "prob1", "label", thresholds)
 
@@ -267,7 +268,7 @@ def census_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=DEFA
 def census_calibration(spark: SparkSession, tables_dir: str, n_bins: int = 10) -> DataFrame:
     """Holdout calibration of the logistic chain: mean predicted probability
     against the observed high-income rate in equal-width probability bins."""
-    prepared = prepare(spark, tables_dir)
+    prepared = prepare(spark, tables_dir, from_csv=False)
     scored = scored_test(prepared, chain(prepared, classifier_for("logistic")))
     return evaluation.calibration_bins(scored, "prob1", "label", n_bins)
 
@@ -278,7 +279,7 @@ GROUP_COLUMNS = ["sex", "race"]
 def census_error_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout accuracy and predicted versus actual high-income rate of the logistic
     chain per value of sex and race, to spot uneven errors across groups."""
-    prepared = prepare(spark, tables_dir)
+    prepared = prepare(spark, tables_dir, from_csv=False)
     fitted = chain(prepared, classifier_for("logistic"))
     scored = fitted.transform(prepared.test).select("label", "prediction", *GROUP_COLUMNS)
     cells = _cells(scored, GROUP_COLUMNS).drop(*GROUP_COLUMNS)
@@ -294,7 +295,7 @@ def census_error_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_tree(spark: SparkSession, tables_dir: str):
-    prepared = prepare(spark, tables_dir)
+    prepared = prepare(spark, tables_dir, from_csv=False)
     fitted = chain(prepared, classifier_for("tree"))
     return prepared, fitted.stages[-1]
 
@@ -374,13 +375,13 @@ def tree_structure_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_forest_fit(spark: SparkSession, tables_dir: str, seed: int = CENSUS_SEED) -> DataFrame:
     """Per tree of the seeded ten-tree forest: depth, leaves and nodes."""
-    fitted = chain(prepare(spark, tables_dir), classifier_for("forest", seed))
+    fitted = chain(prepare(spark, tables_dir, from_csv=False), classifier_for("forest", seed))
     return models.forest_tree_table(spark, fitted.stages[-1])
 
 
 def forest_feature_importance(spark: SparkSession, tables_dir: str, seed: int = CENSUS_SEED) -> DataFrame:
     """The fourteen features ranked by mean normalised Gini importance in the forest."""
-    fitted = chain(prepare(spark, tables_dir), classifier_for("forest", seed))
+    fitted = chain(prepare(spark, tables_dir, from_csv=False), classifier_for("forest", seed))
     return models.feature_importance_table(spark, fitted.stages[-1], FEATURE_NAMES)
 
 
@@ -525,7 +526,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 def stage_dataset(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
     """Stage census_records as a fresh CSV folder and read it back with the census types."""
     folder = stage_census(spark, tables_dir, landing_root)
-    back = read_csv_typed(spark, folder, CENSUS_RECORDS_SCHEMA)
+    back = read_csv_typed(spark, folder, CENSUS_RECORDS_SCHEMA, multi_line=True)
     expected = _count(raw_records(spark, tables_dir))
     got = back.select(F.count(F.lit(1)).alias("n"))
     check = got.select((F.col("n") == expected).alias("ok")).first()

@@ -8,6 +8,8 @@ checkpoints, snapshots and models below the session's checkpoint root.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,81 +21,57 @@ from sieve.plans import text as text_plan
 from sieve.session import scratch_path
 from sieve.sources.tables import COMMENT_LABELS
 from sieve.streaming import feed_jobs
+from sieve.streaming.snapshots import PART, PartedTable
 
-# Arrival files (micro-batches) used when a recorded feed is replayed to
-# exercise the watermark: about one day of arrivals each for a month of feed.
-REPLAY_FILES = 32
-WATERMARK_DELAY = "1 hour"
+MODEL_FOLDER = "model_folder string"
 
 
-def trained_model_path(spark: SparkSession, tables_dir: str, model_root: str | None = None) -> str:
-    """The folder of the six text models fitted on all labelled comments.
+def trained_models(spark: SparkSession, tables_dir: str, root: str) -> PipelineModel:
+    """The six text models fitted on all labelled comments, kept below ``root``.
 
-    A restarted job finds the models it saved before and reuses them, so the
-    stream it resumes keeps scoring with the same models.
+    A restarted job finds the models it saved before, so the stream it resumes keeps
+    scoring with the same ones.  A save counts once its commit record is written.
     """
-    path = f"{(model_root or scratch_path(spark, 'text-models')).rstrip('/')}/model"
-    try:
-        PipelineModel.load(path)
-        return path
-    except Exception:
-        pass
-    text_plan.fit_all_labels(spark, tables_dir).write().save(path)
-    return path
+    saved = PartedTable(spark, f"{root}/models", MODEL_FOLDER)
+    found = saved.read().first()
+    if found:
+        return PipelineModel.load(found["model_folder"])
+    fitted = text_plan.fit_all_labels(spark, tables_dir)
+    folder = f"{root}/models/{uuid.uuid4().hex[:12]}"
+    fitted.write().save(folder)
+    saved.commit(0, spark.createDataFrame([(folder, 0)], f"{MODEL_FOLDER}, {PART} int"), [0])
+    return fitted
+
+
+def _feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_jobs.feed_stream(spark, f"{tables_dir}/comment_feed.parquet")
 
 
 def stream_score_feed(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """Score every feed event once with the six text models, as a restartable stream."""
     root = work_root or scratch_path(spark, "feed-scores")
-    model_path = trained_model_path(spark, tables_dir, f"{root}/models")
-    return feed_jobs.score_feed_stream(
-        spark,
-        feed_jobs.feed_stream(spark, tables_dir),
-        model_path,
-        COMMENT_LABELS,
-        output_path=f"{root}/scores",
-        checkpoint_path=f"{root}/checkpoint",
-    ).select("event_id", "comment_id", "thread_id", "event_time", *COMMENT_LABELS)
+    model = trained_models(spark, tables_dir, root)
+    log = feed_jobs.scored_event_log(_feed_source(spark, tables_dir), model, COMMENT_LABELS, root)
+    return log.read().select("event_id", "comment_id", "thread_id", "event_time", *COMMENT_LABELS)
 
 
 def stream_thread_flag_windows(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """Hourly per-thread event counts and toxic-flagged counts from the scored stream."""
     root = work_root or scratch_path(spark, "thread-flags")
-    model_path = trained_model_path(spark, tables_dir, f"{root}/models")
-    return feed_jobs.thread_flag_stream(
-        spark,
-        feed_jobs.feed_stream(spark, tables_dir),
-        model_path,
-        COMMENT_LABELS,
-        table_root=f"{root}/tables",
-        checkpoint_path=f"{root}/checkpoint",
-    )
+    model = trained_models(spark, tables_dir, root)
+    return feed_jobs.thread_flag_stream(_feed_source(spark, tables_dir), model, COMMENT_LABELS, root)
 
 
 def comment_state_upsert(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """The comment-state table after merging the whole feed, batch by batch."""
     root = work_root or scratch_path(spark, "comment-state")
-    return feed_jobs.comment_state_stream(
-        spark, feed_jobs.feed_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint"
-    )
+    return feed_jobs.comment_state(feed_jobs.keep_event_log(_feed_source(spark, tables_dir), root).read())
 
 
 def stream_watermark_drops(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
-    """Per thread and hour: events a one-hour-watermark stream counted and dropped.
-
-    The recorded feed is replayed in ingest order as arrival files read one per
-    micro-batch, so the watermark advances between batches as it would live.
-    Spark drops a row when its window ended before the watermark of the
-    previous batch, so the effective allowance is one batch span plus the
-    hour; finer arrival files make the report closer to a live stream.
-    """
+    """Per thread and hour: events a one-hour watermark lets a stream count, and those it drops."""
     root = work_root or scratch_path(spark, "watermark")
-    landing = feed_jobs.replay_in_arrival_order(feed_plan.feed(spark, tables_dir), f"{root}/landing", REPLAY_FILES)
-    source = feed_jobs.feed_stream(spark, f"{landing}/arrival-*", file_glob="*.parquet", max_files_per_trigger=1)
-    truth = feed_plan.thread_hourly_volume(spark, tables_dir).select("thread_id", "window_start", "n_events")
-    return feed_jobs.watermark_drop_stream(
-        spark, source, truth, f"{root}/table", f"{root}/checkpoint", WATERMARK_DELAY
-    )
+    return feed_jobs.watermark_drops(feed_jobs.keep_event_log(_feed_source(spark, tables_dir), root).read())
 
 
 def _feed_and_test_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, PipelineModel]:
@@ -158,7 +136,7 @@ def retrain_with_reviews(spark: SparkSession, tables_dir: str, model_root: str |
     reviewed = reviewed.where(any_verdict)
     rows = train.unionByName(reviewed).checkpoint(eager=True)
     fitted = fit_text_models(rows, COMMENT_LABELS)
-    path = f"{(model_root or scratch_path(spark, 'retrained-models')).rstrip('/')}/model"
+    path = f"{(model_root or scratch_path(spark, 'retrained-models')).rstrip('/')}/model-{uuid.uuid4().hex[:12]}"
     fitted.write().save(path)
     intercepts = [(label, float(stage.intercept)) for label, stage in zip(COMMENT_LABELS, fitted.stages[3:])]
     counts = rows.agg(

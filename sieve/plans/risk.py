@@ -131,7 +131,7 @@ def heart_csv_typed_load(spark: SparkSession, tables_dir: str, landing_root: str
         [T.StructField("record_id", T.LongType())]
         + [T.StructField(name, T.IntegerType() if t == "int" else T.DoubleType()) for name, t in HEART_FIELDS]
     )
-    return read_csv_typed(spark, folder, declared)
+    return read_csv_typed(spark, folder, declared, multi_line=True)
 
 
 def rename_column(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ describe comments count each comment_id once, since repeated ids are copies.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.functions.splits import keyed_split
+from sieve.functions.splits import keyed_split, random_split
 from sieve.operators import evaluation, models
 from sieve.operators.similarity import near_duplicate_pairs
 from sieve.operators.cleaning import fill_null_text
@@ -127,6 +129,11 @@ def fit_all_labels(spark: SparkSession, tables_dir: str, reg_param: float = TEXT
     return fit_text_models(comments_train(spark, tables_dir), COMMENT_LABELS, reg_param=reg_param)
 
 
+def random_train_test_split(spark: SparkSession, tables_dir: str, seed: int = 123, train_share: float = 0.8) -> DataFrame:
+    """Every labelled comment with the side a seeded random split puts it on."""
+    return random_split(comments_train(spark, tables_dir), seed, train_share)
+
+
 def text_scores(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("comment_id",)) -> DataFrame:
     """Six class-1 probabilities for every test comment from models trained on all labelled rows."""
     fitted = fit_all_labels(spark, tables_dir)
@@ -136,7 +143,7 @@ def text_scores(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("
 def text_multilabel_scores(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Train six label models on all labelled comments, score every test comment,
     write the score table keyed by comment_id and return it."""
-    path = output_path or scratch_path(spark, "comment-scores")
+    path = f"{(output_path or scratch_path(spark, 'comment-scores')).rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     fitted = fit_all_labels(spark, tables_dir)
     # Keep the fitted featurizer and six label models beside the scores.
     fitted.write().save(f"{path}/_models")
@@ -149,11 +156,9 @@ def text_subset_trial(spark: SparkSession, tables_dir: str, n: int = TRIAL_ROWS)
     """Toxic-label trial: IDF on all rows, model on the first n by comment_id, score all rows."""
     train_all = fill_null_text(comments_train(spark, tables_dir), ["comment_text"])
     feat_model = featurizer().fit(train_all)
-    features = feat_model.transform(train_all).checkpoint(eager=True)
-    subset = features.orderBy("comment_id").limit(n)
-    if n > 100_000:
-        # A global limit leaves one partition; spread large subsets before fitting.
-        subset = subset.repartition(spark.sparkContext.defaultParallelism)
+    features = feat_model.transform(train_all).select("comment_id", "toxic", "features").checkpoint(eager=True)
+    # A global limit leaves one partition; spread the subset before fitting.
+    subset = features.orderBy("comment_id").limit(n).repartition(spark.sparkContext.defaultParallelism)
     lr = models.logistic(label="toxic", reg_param=TEXT_REG_PARAM).fit(
         subset.withColumn("toxic", F.col("toxic").cast("double"))
     )

@@ -27,6 +27,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
+    # Files with many-line records can't be split, so none may hold a large share of a table.
+    "maxRecordsPerFile": "1000000",
 }
 
 READ_OPTIONS = {
@@ -71,5 +73,6 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
         spark.read.options(**READ_OPTIONS)
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))
+        .option("multiLine", "true")
         .csv(path)
     )

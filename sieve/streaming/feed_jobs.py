@@ -1,344 +1,190 @@
 """Structured Streaming jobs over the comment feed.
 
-The feed is read as a file stream with a declared schema.  Jobs run with the
-``availableNow`` trigger (process everything present, then stop) or any other
-trigger the caller sets, and keep their progress in a checkpoint folder, so a
-restarted job neither loses nor repeats a micro-batch:
-
-* ``score_feed_stream`` drops redelivered events with streaming state, scores
-  each event once with text models loaded once, and appends to a Parquet table
-  through the exactly-once file sink.
-* ``thread_flag_stream`` and ``comment_state_stream`` merge each micro-batch
-  into a keyed table with ``foreachBatch``; merges are idempotent per batch id.
-* ``watermark_drop_stream`` counts per thread and hour behind a one-hour
-  event-time watermark and reports what the watermark discarded.
+Every job merges the arriving rows into an event log: one row per event, that of its
+earliest delivery, whatever the order and size of the micro-batches.  What a job
+reports is computed from its log, so it equals the answer over the whole feed at once.
+Progress is kept in a checkpoint folder and in the log's commit records: a restarted
+job neither loses nor repeats a micro-batch.
+
+The feed is read as a file stream with a declared schema.  Jobs use the
+``availableNow`` trigger: they process everything present, then stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.functions.timeutil import utc_hour_start
 from sieve.operators.text_models import score_text
 from sieve.operators.versions import first_delivery, latest_per_key
 from sieve.sources.tables import COMMENT_FEED_SCHEMA
-from sieve.streaming.snapshots import SnapshotTable
+from sieve.streaming.snapshots import PART, PartedTable
 
-FEED_FILE_GLOB = "comment_feed.parquet"
 FLAG_THRESHOLD = 0.5
-# A window is settled once the feed's event time has moved this far past its
-# end: the feed's stated maximum arrival delay.
+# A window is settled once the feed has been read this far past its end: the
+# feed's stated maximum arrival delay.
 FINAL_AFTER = "3 DAYS"
+PARTS = 64
+FEED_COLUMNS = "event_id bigint, comment_id string, thread_id bigint, author_id bigint, event_time timestamp, ingest_time timestamp, comment_text string"
 
 
-def feed_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = FEED_FILE_GLOB,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The feed files of ``folder`` (matching ``file_glob``) as a stream, declared schema."""
-    reader = spark.readStream.schema(COMMENT_FEED_SCHEMA).option("pathGlobFilter", file_glob)
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed at ``path``, a Parquet file or a folder of them, as a stream."""
+    reader = spark.readStream.schema(COMMENT_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
+    # A stream takes a plain path for a folder; as a pattern it may name a single file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
-def replay_in_arrival_order(feed: DataFrame, landing: str, n_files: int) -> str:
-    """Write a recorded feed into ``landing`` as ``n_files`` files in ingest order.
 
-    Each file holds one ingest-time range and files are written oldest first,
-    so a file stream over ``landing`` sees the events as they arrived.  Range
-    bounds come from approximate quantiles (a driver-sized list).
+def keep_event_log(
+    source: DataFrame,
+    root: str,
+    schema: str = FEED_COLUMNS,
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
+    after_batch: Callable[[PartedTable, int], None] | None = None,
+) -> PartedTable:
+    """Merge ``source`` into the event log at ``root`` and return the log.
+
+    ``enrich`` computes further columns of ``schema``; it sees only rows that are new or
+    earlier than what the log holds.  Of the log's parts, a batch rewrites those it changes.
     """
-    micros = feed.withColumn("_ingest_us", F.unix_micros("ingest_time").cast("double"))
-    cuts = micros.approxQuantile("_ingest_us", [i / n_files for i in range(1, n_files)], 0.001)
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol="_ingest_us", outputCol="_slice").transform(micros)
-    for i in range(len(splits) - 1):
-        part = sliced.where(F.col("_slice") == float(i)).drop("_ingest_us", "_slice")
-        part.coalesce(1).write.mode("errorifexists").parquet(f"{landing}/arrival-{i:05d}")
-    return landing
+    log = PartedTable(source.sparkSession, f"{root}/events", schema)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in log.batches:
+            part = F.pmod(F.xxhash64("event_id"), F.lit(PARTS)).cast("int")
+            arrived = first_delivery(batch, "event_id", "ingest_time").withColumn(PART, part).persist()
+            reached = [r[0] for r in arrived.select(PART).distinct().collect()]
+            known = log.read(reached).select("event_id", F.col("ingest_time").alias("_known"))
+            fresh = arrived.join(known, "event_id", "left").where("_known is null or ingest_time <= _known").drop("_known")
+            rows = (enrich(fresh) if enrich else fresh).select(*_names(schema)).persist()
+            changed = [r[0] for r in rows.select(part.alias(PART)).distinct().collect()]
+            merged = first_delivery(log.read(changed).unionByName(rows), "event_id", "ingest_time")
+            log.commit(batch_id, merged.withColumn(PART, part), changed)
+            arrived.unpersist()
+            rows.unpersist()
+        if after_batch:
+            after_batch(log, batch_id)
 
-def _run_available(query) -> None:
+    query = (
+        source.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return log
 
 
-# ---------------------------------------------------------------- scoring
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
 
-def scored_events(
-    stream: DataFrame,
+def scored_event_log(
+    source: DataFrame,
     model: PipelineModel,
     labels: Sequence[str],
-    dedupe_horizon: str | None = None,
-) -> DataFrame:
-    """Deduplicate by event_id and append one 32-bit probability per label.
+    root: str,
+    after_batch: Callable[[PartedTable, int], None] | None = None,
+) -> PartedTable:
+    """The event log with one 32-bit probability per label instead of the text."""
+    keys = ["event_id", "comment_id", "thread_id", "event_time", "ingest_time"]
+    schema = "event_id bigint, comment_id string, thread_id bigint, event_time timestamp, ingest_time timestamp, "
+    return keep_event_log(
+        source,
+        root,
+        schema + ", ".join(f"{label} float" for label in labels),
+        lambda rows: score_text(model, rows, labels, keys),
+        after_batch,
+    )
 
-    Without ``dedupe_horizon`` every event_id seen is kept in state (exact; use
-    the RocksDB state store at scale).  With it, state is bounded by an
-    ingest-time watermark and redeliveries later than the horizon score again.
-    """
-    if dedupe_horizon:
-        unique = stream.withWatermark("ingest_time", dedupe_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        unique = stream.dropDuplicates(["event_id"])
-    return score_text(model, unique, labels, ["event_id", "comment_id", "thread_id", "event_time"])
 
+# ---------------------------------------------------------------- windows
 
-def score_feed_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    model_path: str,
-    labels: Sequence[str],
-    output_path: str,
-    checkpoint_path: str,
-    dedupe_horizon: str | None = None,
-) -> DataFrame:
-    """Score every event once and append to the Parquet table at ``output_path``."""
-    model = PipelineModel.load(model_path)
-    scored = scored_events(source, model, labels, dedupe_horizon)
-    query = (
-        scored.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+
+def flag_windows(events: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+    """Events and flagged events per thread and UTC hour of event time."""
+    return (
+        events.where("event_time is not null")
+        .groupBy("thread_id", utc_hour_start(F.col("event_time")).alias("window_start"))
+        .agg(F.count("*").alias("n_events"), F.count_if(F.col("toxic") >= threshold).alias("n_flagged"))
     )
-    _run_available(query)
-    return spark.read.parquet(output_path)
 
 
-# ---------------------------------------------------------------- windows
+def settled_windows(spark: SparkSession, root: str) -> PartedTable:
+    """The windows that ``thread_flag_stream`` has emitted, each once."""
+    return PartedTable(spark, f"{root}/settled", "thread_id bigint, window_start timestamp, n_events bigint, n_flagged bigint")
 
 
 def thread_flag_stream(
-    spark: SparkSession,
     source: DataFrame,
-    model_path: str,
+    model: PipelineModel,
     labels: Sequence[str],
-    table_root: str,
-    checkpoint_path: str,
+    root: str,
     threshold: float = FLAG_THRESHOLD,
     final_after: str = FINAL_AFTER,
 ) -> DataFrame:
-    """Hourly per-thread event and flagged-event counts, merged per micro-batch.
+    """Hourly per-thread event and flagged-event counts; every event counts, however late.
 
-    Partial counts of each batch are added to the keyed window table, so no
-    event is discarded as late, and a replayed batch id is skipped.  A window
-    counts as final once the latest event time seen is more than
-    ``final_after`` past its end; each window is appended once, when it becomes
-    final, to ``<table_root>/final`` for consumers that want settled counts.
+    Besides, each window is emitted once to ``settled_windows``, when the greatest
+    ingest time read is more than ``final_after`` past its end.
     """
-    model = PipelineModel.load(model_path)
-    scored = scored_events(source, model, labels).where(F.col("event_time").isNotNull())
-    table = SnapshotTable(spark, f"{table_root}/windows")
-    final_path = f"{table_root}/final"
+    settled = settled_windows(source.sparkSession, root)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
+    def emit(log: PartedTable, batch_id: int) -> None:
+        if batch_id in settled.batches:
             return
-        partial = batch.groupBy("thread_id", utc_hour_start(F.col("event_time")).alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.count_if(F.col("toxic") >= threshold).alias("n_flagged"),
-            F.max("event_time").alias("max_event_time"),
-            F.lit(False).alias("emitted"),
+        horizon = log.read().agg((F.max("ingest_time") - F.expr(f"INTERVAL {final_after} 1 HOUR")).alias("h"))
+        due = (
+            flag_windows(log.read(), threshold)
+            .where(F.col("window_start") <= horizon.scalar())
+            .join(settled.read().select("thread_id", "window_start"), ["thread_id", "window_start"], "left_anti")
+            .persist()
         )
-        current = table.read(before=batch_id)
-        combined = partial if current is None else current.unionByName(partial)
-        merged = combined.groupBy("thread_id", "window_start").agg(
-            F.sum("n_events").cast("bigint").alias("n_events"),
-            F.sum("n_flagged").cast("bigint").alias("n_flagged"),
-            F.max("max_event_time").alias("max_event_time"),
-            F.max("emitted").alias("emitted"),
-        )
-        horizon = merged.select(F.max("max_event_time")).scalar() - F.expr(f"INTERVAL {final_after}")
-        due = (~F.col("emitted")) & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= horizon)
-        # Used twice (emission and snapshot); its lineage is one snapshot plus
-        # the batch, so keeping it in memory beats writing it out again.
-        merged = merged.withColumn("_due", due).persist()
-        # Each batch emits into its own folder: a replay after a crash between
-        # this write and the commit below finds the folder and does not emit again.
-        folder = f"{final_path}/batch_id={batch_id}"
-        try:
-            spark.read.parquet(folder)
-        except AnalysisException:
-            merged.where("_due").select("thread_id", "window_start", "n_events", "n_flagged").write.mode(
-                "errorifexists"
-            ).parquet(folder)
-        try:
-            table.commit(batch_id, merged.withColumn("emitted", F.col("emitted") | F.col("_due")).drop("_due"))
-        finally:
-            merged.unpersist()
+        settled.commit(batch_id, due.withColumn(PART, F.lit(batch_id)), [] if due.isEmpty() else [batch_id])
+        due.unpersist()
 
-    query = (
-        scored.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_available(query)
-    merged = table.read()
-    if merged is None:
-        # The stream delivered no batch: an empty window table.
-        return spark.createDataFrame([], "thread_id bigint, window_start timestamp, n_events bigint, n_flagged bigint")
-    return merged.select("thread_id", "window_start", "n_events", "n_flagged")
+    return flag_windows(scored_event_log(source, model, labels, root, emit).read(), threshold)
 
 
 # ---------------------------------------------------------------- comment state
 
 
-COMMENT_STATE_COLUMNS = ["comment_id", "event_id", "event_time", "comment_text", "n_versions", "first_ingest"]
-
-
-def merge_comment_state(events: DataFrame | None, state: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of feed rows into (known event ids, comment state).
-
-    ``events`` holds the event ids merged so far (column ``event_id``).
-
-    New event ids count as new versions; the current version is the greatest
-    (event_time, event_id) with null times lowest; first_ingest is the earliest
-    delivery of any version.  Redeliveries and replays change nothing but
-    first_ingest, and only if they arrived earlier.
-    """
-    batch_events = first_delivery(batch, "event_id", "ingest_time")
-    # Only the event ids are kept: they are all the anti-join needs.
-    known = events.select("event_id") if events is not None else batch_events.select("event_id").limit(0)
-    new_events = batch_events.join(known, "event_id", "left_anti")
-    partial_versions = new_events.groupBy("comment_id").agg(F.count(F.lit(1)).alias("n_versions"))
-    partial = (
-        batch_events.groupBy("comment_id")
-        .agg(
-            F.max(F.struct("event_time", "event_id", "comment_text")).alias("cur"),
-            F.min("ingest_time").alias("first_ingest"),
-        )
-        .join(partial_versions, "comment_id", "left")
-        .select("comment_id", "cur", "first_ingest", F.coalesce("n_versions", F.lit(0)).alias("n_versions"))
-    )
-    if state is not None:
-        prior = state.select(
-            "comment_id",
-            F.struct("event_time", "event_id", "comment_text").alias("cur"),
-            "first_ingest",
-            "n_versions",
-        )
-        partial = prior.unionByName(partial)
-    merged = partial.groupBy("comment_id").agg(
-        F.max("cur").alias("cur"), F.min("first_ingest").alias("first_ingest"), F.sum("n_versions").alias("n_versions")
-    )
-    new_state = merged.select(
-        "comment_id",
-        F.col("cur.event_id").alias("event_id"),
-        F.col("cur.event_time").alias("event_time"),
-        F.col("cur.comment_text").alias("comment_text"),
-        F.col("n_versions").cast("bigint").alias("n_versions"),
-        "first_ingest",
+def comment_state(events: DataFrame) -> DataFrame:
+    """The current version of each comment, its number of versions and its first arrival."""
+    current = latest_per_key(
+        events.select("comment_id", "event_time", "event_id", "comment_text"), "comment_id", ["event_time", "event_id"], "n_versions"
     )
-    new_known = known.unionByName(new_events.select("event_id"))
-    return new_known, new_state
-
-
-def comment_state_stream(spark: SparkSession, source: DataFrame, table_root: str, checkpoint_path: str) -> DataFrame:
-    """Keep the comment-state table current by merging each micro-batch by comment_id."""
-    known_table = SnapshotTable(spark, f"{table_root}/known_events")
-    state_table = SnapshotTable(spark, f"{table_root}/comments")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        known_done, state_done = known_table.is_committed(batch_id), state_table.is_committed(batch_id)
-        if known_done and state_done:
-            return
-        # Both tables are merged from their snapshots before this batch, so a
-        # batch interrupted between the two commits is finished on replay.
-        batch = batch.persist()
-        try:
-            new_known, new_state = merge_comment_state(
-                known_table.read(before=batch_id), state_table.read(before=batch_id), batch
-            )
-            if not known_done:
-                known_table.commit(batch_id, new_known)
-            if not state_done:
-                state_table.commit(batch_id, new_state)
-        finally:
-            batch.unpersist()
-
-    query = (
-        source.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    first = events.groupBy("comment_id").agg(F.min("ingest_time").alias("first_ingest"))
+    return current.join(first, "comment_id").select(
+        "comment_id", "event_id", "event_time", "comment_text", "n_versions", "first_ingest"
     )
-    _run_available(query)
-    state = state_table.read()
-    if state is None:
-        return spark.createDataFrame(
-            [],
-            "comment_id string, event_id bigint, event_time timestamp, comment_text string, "
-            "n_versions bigint, first_ingest timestamp",
-        )
-    return state.select(*COMMENT_STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------- watermark
 
 
-def watermark_drop_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    truth: DataFrame,
-    table_root: str,
-    checkpoint_path: str,
-    delay: str = "1 hour",
-) -> DataFrame:
-    """Per thread and event-time hour: events counted by a watermarked stream and
-    events it discarded as late.
+def watermark_drops(events: DataFrame, delay: str = "1 HOUR") -> DataFrame:
+    """Per thread and event-time hour: events a stream with this watermark counts, and those it drops.
 
-    The stream keeps state only for windows newer than the watermark (max event
-    time seen minus ``delay``); rows behind it are dropped.  Counts are taken in
-    update mode, and each window's last emitted total is compared with the
-    complete count in ``truth`` (thread_id, window_start, n_events).
+    The watermark is the greatest event time that arrived in earlier minutes, less
+    ``delay``; an event is dropped when its hour ended before that.  The running
+    maximum sees one row per minute of arrivals, whatever their number.
     """
-    counted = (
-        source.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["event_id", "event_time"])
-        .groupBy("thread_id", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_counted"))
-        .select("thread_id", F.col("w.start").alias("window_start"), "n_counted")
-    )
-    updates_path = f"{table_root}/updates"
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_path)
-
-    query = (
-        counted.writeStream.outputMode("update")
-        .foreachBatch(record)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    timed = events.where("event_time is not null").withColumn("minute", F.date_trunc("minute", "ingest_time"))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    marks = timed.groupBy("minute").agg(F.max("event_time").alias("latest")).select(
+        "minute", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark")
     )
-    _run_available(query)
-    try:
-        updates = spark.read.parquet(updates_path)
-        final = latest_per_key(
-            updates.select(F.struct("thread_id", "window_start").alias("k"), "batch_id", "n_counted"), "k", ["batch_id"]
-        ).select("k.thread_id", "k.window_start", "n_counted")
-    except AnalysisException:
-        # No window was ever emitted.
-        final = truth.select("thread_id", "window_start", F.lit(0).cast("bigint").alias("n_counted")).limit(0)
-    return truth.join(final, ["thread_id", "window_start"], "left").select(
-        "thread_id",
-        "window_start",
-        F.coalesce("n_counted", F.lit(0)).cast("bigint").alias("n_counted"),
-        (F.col("n_events") - F.coalesce("n_counted", F.lit(0))).cast("bigint").alias("n_dropped"),
+    window = utc_hour_start(F.col("event_time"))
+    late = F.coalesce(window + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"), F.lit(False))
+    return (
+        timed.join(marks, "minute")
+        .groupBy("thread_id", window.alias("window_start"))
+        .agg(F.count_if(~late).alias("n_counted"), F.count_if(late).alias("n_dropped"))
     )

@@ -1,75 +1,65 @@
 """A keyed table kept current by micro-batches, safe to replay and restart.
 
-Each committed micro-batch writes a complete new snapshot of the table into a
-fresh folder and then records ``(batch_id, folder)`` as a commit file.  Readers
-use the snapshot of the highest committed batch, so a crash between the two
-writes leaves the previous snapshot current, and a replayed batch whose id is
-already committed changes nothing.  Nothing is deleted: old snapshots are kept
-for retention tooling or time travel.
-
-Rewriting the whole snapshot per batch is linear in the table size; on a table
-format with MERGE (Delta Lake, Iceberg) the same merge functions can be applied
-as an upsert of the touched keys only.
+The table is split into parts.  A committed micro-batch writes the parts it touched
+into a fresh folder and then adds a small commit record, also under a fresh name, that
+says where these parts now lie.  Readers follow complete records only, so a crash at
+any point leaves the previous state current and the batch can simply run again; a
+batch whose id is committed changes nothing.  Nothing is deleted: superseded parts are
+left to retention tooling.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+PART = "_part"
+
 
-class SnapshotTable:
-    """Snapshots committed per batch id.
+class PartedTable:
+    """Parts of a table, each where the newest commit that touched it put them.
 
-    A table has one writer (its streaming query).  The commit log is read once
-    when the writer starts and then kept in memory, so a long-running stream
-    does not re-read a growing log on every micro-batch.
+    A table has one writer.  The commit log is read once when the writer starts and
+    then kept in memory, so a long-running stream doesn't read a growing log again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: dict[int, str] | None = None
-
-    @property
-    def _commit_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> dict[int, str]:
-        """batch_id -> snapshot folder of every committed batch."""
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema("batch_id long, folder string").json(f"{self._commit_dir}/*").collect()
-            except AnalysisException:
-                rows = []
-            # One small record per committed batch; the log is driver-sized.
-            self._log = {int(r["batch_id"]): r["folder"] for r in rows}
-        return self._log
+        self.schema = schema
+        self.batches: set[int] = set()
+        self.places: dict[int, str] = {}
+        for record in sorted(self._records(), key=lambda r: r["batch_id"]):
+            self._follow(record["batch_id"], record["folder"], record["parts"])
 
-    def latest(self, before: int | None = None) -> tuple[int, str] | None:
-        """(batch_id, folder) of the newest commit, or of the newest one before a batch."""
-        ids = [b for b in self.commits() if before is None or b < before]
-        if not ids:
-            return None
-        newest = max(ids)
-        return newest, self.commits()[newest]
+    def _records(self) -> list:
+        reader = self.spark.read.schema("batch_id long, folder string, parts array<int>")
+        try:
+            return reader.json(f"{self.root}/_commits/*").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # nothing committed yet
 
-    def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.commits()
+    def _follow(self, batch_id: int, folder: str, parts: Iterable[int]) -> None:
+        self.batches.add(batch_id)
+        self.places.update({part: f"{folder}/{PART}={part}" for part in parts})
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        latest = self.latest(before)
-        return self.spark.read.parquet(latest[1]) if latest else None
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, all of them or those of some parts."""
+        places = [p for part, p in self.places.items() if parts is None or part in set(parts)]
+        if not places:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*places)
 
-    def commit(self, batch_id: int, snapshot: DataFrame) -> bool:
-        """Write ``snapshot`` for ``batch_id`` unless that batch is already committed."""
-        if self.is_committed(batch_id):
-            return False
-        folder = f"{self.root}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        snapshot.write.mode("errorifexists").parquet(folder)
-        record = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self._commit_dir}/{batch_id:012d}")
-        self.commits()[batch_id] = folder
-        return True
+    def commit(self, batch_id: int, rows: DataFrame, parts: list[int]) -> None:
+        """Replace ``parts`` by ``rows``, whose column ``_part`` says where each belongs."""
+        folder = f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        if parts:
+            rows.write.partitionBy(PART).parquet(folder)
+        record = self.spark.createDataFrame([(batch_id, folder, parts)], "batch_id long, folder string, parts array<int>")
+        record.coalesce(1).write.json(f"{self.root}/_commits/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        self._follow(batch_id, folder, parts)

@@ -1,11 +1,18 @@
 from __future__ import annotations
 
+import datetime
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from sieve.functions.parsing import parse_int
+from sieve.functions.splits import random_split
 from sieve.plans import feed, live
-from sieve.sources.csv_io import read_csv_typed, stage_csv
+from sieve.sources.csv_io import read_csv_inferred, read_csv_typed, stage_csv
 from sieve.sources.tables import COMMENTS_TRAIN_SCHEMA
 from sieve.streaming import feed_jobs
+from sieve.streaming.snapshots import PART, PartedTable
 from tests.compare import spark_rows
 
 
@@ -37,42 +44,61 @@ def test_staged_census_reads_back_equal(spark, sf001):
     assert dict(inferred.dtypes)["age"] == "int" and dict(inferred.dtypes)["workclass"] == "string"
 
 
-def test_comment_state_stream_equals_batch_answer(spark, sf0001, scratch):
-    raw = feed.feed(spark, sf0001)
-    landing = feed_jobs.replay_in_arrival_order(raw, f"{scratch}/landing", 5)
-    source = feed_jobs.feed_stream(spark, f"{landing}/arrival-*", file_glob="*.parquet", max_files_per_trigger=1)
-    state = feed_jobs.comment_state_stream(spark, source, f"{scratch}/table", f"{scratch}/ck")
-    expected = (
-        feed.latest_comment_version(spark, sf0001)
-        .join(raw.groupBy("comment_id").agg(F.min("ingest_time").alias("first_ingest")), "comment_id")
-        .select(*feed_jobs.COMMENT_STATE_COLUMNS)
+@pytest.mark.parametrize("files", [1, 5])
+def test_comment_state_is_the_batch_answer_for_any_batches(spark, data_root, scratch, files):
+    # The table of odd rows holds redeliveries that contradict each other.
+    tables = f"{data_root}/odd"
+    raw = feed.feed(spark, tables)
+    raw.repartition(files).write.parquet(f"{scratch}/comment_feed.parquet")
+    events = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/comment_feed.parquet", 1), f"{scratch}/log")
+    state = feed_jobs.comment_state(events.read())
+    expected = feed.latest_comment_version(spark, tables).join(
+        raw.groupBy("comment_id").agg(F.min("ingest_time").alias("first_ingest")), "comment_id"
     )
-    assert sorted(spark_rows(state)) == sorted(spark_rows(expected))
-    # A restart from the same checkpoint finds no new batch and changes nothing.
-    source2 = feed_jobs.feed_stream(spark, f"{landing}/arrival-*", file_glob="*.parquet", max_files_per_trigger=1)
-    again = feed_jobs.comment_state_stream(spark, source2, f"{scratch}/table", f"{scratch}/ck")
-    assert sorted(spark_rows(again)) == sorted(spark_rows(state))
-
-
-def test_merging_a_batch_twice_changes_nothing(spark, sf0001):
-    batch = feed.feed(spark, sf0001)
-    known, state = feed_jobs.merge_comment_state(None, None, batch)
-    known, state = known.checkpoint(eager=True), state.checkpoint(eager=True)
-    _, state2 = feed_jobs.merge_comment_state(known, state, batch)
-    assert sorted(spark_rows(state2)) == sorted(spark_rows(state))
+    assert sorted(spark_rows(state)) == sorted(spark_rows(expected.select(*state.columns)))
+    # A restart finds nothing new and changes nothing.
+    again = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/comment_feed.parquet", 1), f"{scratch}/log")
+    assert again.places == events.places
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, sf0001, scratch):
+    rows = feed.feed(spark, sf0001)
+    rows.write.parquet(f"{scratch}/feed")
+    before = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/feed"), f"{scratch}/log").places.copy()
+    rows.limit(1).withColumn("event_id", F.lit(-1).cast("bigint")).write.mode("append").parquet(f"{scratch}/feed")
+    log = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/feed"), f"{scratch}/log")
+    assert sum(place != before.get(part) for part, place in log.places.items()) == 1
+    assert log.read().count() == feed.feed_events(spark, sf0001).count() + 1
+
+
+def test_half_written_commits_do_not_stop_a_restart(spark, scratch):
+    table = PartedTable(spark, f"{scratch}/t", "id bigint")
+    rows = spark.range(3).withColumn(PART, F.lit(0))
+    table.commit(0, rows, [0])
+    # What a crash leaves behind: data without a record, and a record that was never finished.
+    rows.write.partitionBy(PART).parquet(f"{scratch}/t/batch-000000000001-dead")
+    os.makedirs(f"{scratch}/t/_commits/000000000001-dead/_temporary/0")
+    reopened = PartedTable(spark, f"{scratch}/t", "id bigint")
+    assert reopened.batches == {0} and reopened.read().count() == 3
+    reopened.commit(1, rows.where("id = 0"), [0])
+    assert PartedTable(spark, f"{scratch}/t", "id bigint").read().count() == 1
 
 
 def test_scoring_stream_scores_each_event_once(spark, sf0001, scratch):
     scores = live.stream_score_feed(spark, sf0001, f"{scratch}/work")
     n_events = feed.feed_events(spark, sf0001).count()
     assert scores.count() == n_events == scores.select("event_id").distinct().count()
-    # A restart on the same folders reuses the saved models and the checkpoint:
-    # nothing is scored twice.
-    again = live.stream_score_feed(spark, sf0001, f"{scratch}/work")
-    assert again.count() == n_events
-    flags = live.stream_thread_flag_windows(spark, sf0001, f"{scratch}/flags")
+    # A restart on the same folders reuses the saved models and the checkpoint.
+    assert live.stream_score_feed(spark, sf0001, f"{scratch}/work").count() == n_events
+
+
+def test_flag_windows_count_every_event_and_settle_once(spark, sf0001, scratch):
+    windows = live.stream_thread_flag_windows(spark, sf0001, f"{scratch}/flags")
     volume = feed.thread_hourly_volume(spark, sf0001).select("thread_id", "window_start", "n_events")
-    assert sorted(spark_rows(flags.select("thread_id", "window_start", "n_events"))) == sorted(spark_rows(volume))
+    assert sorted(spark_rows(windows.select("thread_id", "window_start", "n_events"))) == sorted(spark_rows(volume))
+    settled = feed_jobs.settled_windows(spark, f"{scratch}/flags").read()
+    assert 0 < settled.count() == settled.select("thread_id", "window_start").distinct().count() <= windows.count()
+    assert settled.exceptAll(windows).count() == 0
 
 
 def test_typed_csv_scan_agrees_with_strict_cell_parser(spark, data_root):
@@ -86,22 +112,30 @@ def test_typed_csv_scan_agrees_with_strict_cell_parser(spark, data_root):
         assert via_parser.exceptAll(via_csv).count() == 0
 
 
-def test_watermark_report_accounts_for_every_event(spark, sf0001, scratch):
-    report = live.stream_watermark_drops(spark, sf0001, f"{scratch}/wm").checkpoint(eager=True)
-    totals = report.agg(F.sum("n_counted").alias("c"), F.sum("n_dropped").alias("d"), F.min("n_dropped").alias("m")).first()
-    n_events = feed.thread_hourly_volume(spark, sf0001).agg(F.sum("n_events")).first()[0]
-    assert totals.c + totals.d == n_events
-    assert totals.m >= 0
-
-
-def test_flag_windows_emit_settled_windows_once(spark, sf0001, scratch):
-    windows = live.stream_thread_flag_windows(spark, sf0001, f"{scratch}/flags")
-    final = spark.read.parquet(f"{scratch}/flags/tables/final")
-    keys = final.select("thread_id", "window_start")
-    assert keys.count() == keys.distinct().count()
-    # Settled windows carry their full counts.
-    joined = final.join(windows, ["thread_id", "window_start"]).where(
-        (final["n_events"] != windows["n_events"]) | (final["n_flagged"] != windows["n_flagged"])
-    )
-    assert joined.count() == 0
-    assert 0 < keys.count() <= windows.count()
+def test_watermark_drops_events_an_hour_behind(spark):
+    start = datetime.datetime(2026, 3, 1, 12)
+    at = lambda minutes: start + datetime.timedelta(minutes=minutes)
+    # Minutes after noon of posting and arrival: the third event's hour had been over for
+    # more than an hour when it came, the fourth's had not.
+    times = [(0, 0), (185, 185), (30, 190), (90, 190), (None, 191)]
+    rows = [(i, 1, None if posted is None else at(posted), at(arrived)) for i, (posted, arrived) in enumerate(times)]
+    events = spark.createDataFrame(rows, "event_id bigint, thread_id bigint, event_time timestamp, ingest_time timestamp")
+    found = {r.window_start: (r.n_counted, r.n_dropped) for r in feed_jobs.watermark_drops(events).collect()}
+    assert found == {at(0): (1, 1), at(60): (0, 1), at(180): (1, 0)}
+
+
+def test_line_breaks_survive_staging_and_do_not_parse_as_numbers(spark, scratch):
+    rows = spark.createDataFrame([(1, "a\nb"), (2, "c")], "id int, note string")
+    back = read_csv_inferred(spark, stage_csv(rows, f"{scratch}/landing"))
+    assert sorted(map(tuple, back.collect())) == [(1, "a\nb"), (2, "c")]
+    cells = spark.createDataFrame([("5\n",), ("5",)], "cell string")
+    assert [r[0] for r in cells.select(parse_int(F.col("cell"))).collect()] == [None, 5]
+
+
+def test_random_split_keeps_all_rows_and_repeats_by_seed(spark, sf0001):
+    rows = feed.feed(spark, sf0001)
+    split = random_split(rows, 123)
+    n, train = rows.count(), split.where("side = 'train'").count()
+    assert abs(train - 0.8 * n) <= 2 * n**0.5
+    assert split.drop("side").exceptAll(rows).count() == 0 and split.count() == n
+    assert split.exceptAll(random_split(rows, 123)).count() == 0 < split.exceptAll(random_split(rows, 7)).count()
