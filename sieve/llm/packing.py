@@ -58,7 +58,7 @@ class WordTokenizer:
         self.flat, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def part_ids(self, part: str) -> list[int]:
-        if part.isascii() and "<" not in part:
+        if part.isascii() and part.isprintable() and "<" not in part:
             return [t.id for t in self.tokenizer.model.tokenize(part)]
         return self.tokenizer.encode(part, add_special_tokens=False).ids
 
