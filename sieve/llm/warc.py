@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,14 +27,21 @@ from sieve.llm.words import slices
 HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)")
 BREAKS = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|div|dd|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
 TAGS = re.compile(r"</?[a-zA-Z!?][^>]*>")
-SPACES = re.compile(r"[^\S\n]+")
+# Single spaces already are what a run becomes.
+SPACES = re.compile(r"[^\S\n]{2,}|[^\S \n]")
+ENTITIES = re.compile(r"&[^\s&;]{1,32};?")
 LINES = re.compile(r" ?\n[ \n]*")
 
 
+@lru_cache(10_000)
+def character(entity: str) -> str:
+    return html.unescape(entity)
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line per block."""
     text = TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub("", page)))
-    return LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
+    return LINES.sub("\n", SPACES.sub(" ", ENTITIES.sub(lambda m: character(m[0]), text))).strip()
 
 
 def digest(data: bytes) -> str:
