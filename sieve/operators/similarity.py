@@ -86,6 +86,23 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
+# Members of a group that one task pairs with the rest of it.
+GROUP_PART = 1000
+
+
+def pairs_within(members: DataFrame, key: str) -> DataFrame:
+    """All pairs (a, b), a < b, of the ``id`` values that share ``key``.
+
+    A group is dealt into parts by its size and the other side repeated for each part, so
+    the pairs of one hot key are formed by many tasks and small groups aren't repeated.
+    """
+    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / GROUP_PART).cast("int").alias("parts"), F.count("*").alias("n"))
+    sized = members.join(sizes.where("n > 1"), key)
+    left = sized.select(key, F.col("id").alias("a"), F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"))
+    right = sized.select(key, F.col("id").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return left.join(right, [key, "part"]).where("a < b").select("a", "b")
+
+
 def near_duplicate_pairs(
     docs: DataFrame,
     id_col: str,
@@ -117,12 +134,9 @@ def near_duplicate_pairs(
             )
         ).alias("b"),
     ).select("rep", "b.band", "b.key")
-    left, right = banded.alias("l"), banded.alias("r")
-    candidates = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key")) & (F.col("l.rep") < F.col("r.rep")))
-        .select(F.col("l.rep").alias("rep_a"), F.col("r.rep").alias("rep_b"))
-        .distinct()
-    )
+    candidates = pairs_within(banded.select(F.struct("band", "key").alias("bucket"), F.col("rep").alias("id")), "bucket").select(
+        F.col("a").alias("rep_a"), F.col("b").alias("rep_b")
+    ).distinct()
     terms_a = reps.select(F.col("rep").alias("rep_a"), F.col("terms").alias("terms_a"))
     terms_b = reps.select(F.col("rep").alias("rep_b"), F.col("terms").alias("terms_b"))
     verified = (
@@ -138,8 +152,5 @@ def near_duplicate_pairs(
     across = verified.join(ma, "rep_a").join(mb, "rep_b").select(
         F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"
     )
-    wa, wb = member_of.alias("a"), member_of.alias("b")
-    within = wa.join(wb, (F.col("a.rep") == F.col("b.rep")) & (F.col("a.id") < F.col("b.id"))).select(
-        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(1.0).alias("similarity")
-    )
+    within = pairs_within(member_of, "rep").select(F.col("a").alias("id_a"), F.col("b").alias("id_b"), F.lit(1.0).alias("similarity"))
     return across.unionByName(within)

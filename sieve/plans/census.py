@@ -501,13 +501,16 @@ def census_income_by_education(spark: SparkSession, tables_dir: str) -> DataFram
 def census_content_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of records equal in every column but row_id (nulls equal to nulls).
 
-    Grouping pre-aggregates map-side; the id list of a group is the requested
-    output, so its size is that of the group.
+    Repeated rows are found by a hash first, so only they are grouped with their ids.
+    The id list of a group is the requested output; its size is that of the group.
     """
     df = raw_records(spark, tables_dir)
     content = [c for c in df.columns if c != "row_id"]
+    hashed = df.withColumn("_content", F.xxhash64(*content))
+    repeated = hashed.groupBy("_content").agg(F.count("*").alias("n")).where("n > 1").select("_content")
     return (
-        df.groupBy(*content)
+        hashed.join(repeated, "_content", "left_semi")
+        .groupBy(*content)
         .agg(
             F.min("row_id").alias("first_row_id"),
             F.count(F.lit(1)).alias("n_rows"),

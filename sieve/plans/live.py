@@ -104,11 +104,12 @@ def online_eval_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label: the text model on each comment's current version against its current verdict."""
     fitted = text_plan.fit_all_labels(spark, tables_dir)
     current = feed_plan.current_versions(feed_plan.feed_events(spark, tables_dir)).select("comment_id", "comment_text")
-    scored = score_text(fitted, current, COMMENT_LABELS, ["comment_id"])
     verdicts = feed_plan.current_verdicts(feed_plan.reviews(spark, tables_dir)).select(
         "comment_id", *[F.col(l).alias(f"y_{l}") for l in COMMENT_LABELS]
     )
-    joined = scored.join(verdicts, "comment_id", "inner").checkpoint(eager=True)
+    # Most comments have no verdict, so join before scoring.
+    judged = current.join(verdicts, "comment_id", "inner")
+    joined = score_text(fitted, judged, COMMENT_LABELS, ["comment_id", *(f"y_{l}" for l in COMMENT_LABELS)]).checkpoint(eager=True)
     long = text_plan.label_rows(joined, {"y": "y_{}", "p": "{}"}).where(F.col("y").isNotNull())
     stats = long.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"),

@@ -116,3 +116,12 @@ def test_normalised_overlap_ignores_case_and_outer_space(spark):
     got = [r.n for r in df.select(text.normalized_text().alias("n")).collect()]
     assert got == ["hello world", "hello world", ""]
     assert re.fullmatch(text.WHITESPACE_CLASS.replace("\\\\", "\\") + "+", " \t") is not None
+
+
+def test_pairs_of_a_hot_group_are_complete(spark, monkeypatch):
+    from sieve.operators import similarity
+
+    monkeypatch.setattr(similarity, "GROUP_PART", 7)
+    members = spark.createDataFrame([(1, i) for i in range(40)] + [(2, 50), (2, 51), (3, 60)], "g int, id int")
+    found = [tuple(r) for r in similarity.pairs_within(members, "g").collect()]
+    assert sorted(found) == [(a, b) for a in range(40) for b in range(a + 1, 40)] + [(50, 51)]
