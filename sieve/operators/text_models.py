@@ -73,7 +73,7 @@ def bucket_of_tokens(df: DataFrame, token_col: str, out: str = "bucket", num_buc
 
 # Label models trained at once.  Each fit holds about 60 MB of optimiser state on
 # the driver for 2^18 buckets.
-PARALLEL_FITS = 2
+PARALLEL_FITS = 3
 
 
 def output_col(label: str) -> str:

@@ -157,8 +157,9 @@ def text_subset_trial(spark: SparkSession, tables_dir: str, n: int = TRIAL_ROWS)
     train_all = fill_null_text(comments_train(spark, tables_dir), ["comment_text"])
     feat_model = featurizer().fit(train_all)
     features = feat_model.transform(train_all).select("comment_id", "toxic", "features").checkpoint(eager=True)
-    # A global limit leaves one partition; spread the subset before fitting.
-    subset = features.orderBy("comment_id").limit(n).repartition(spark.sparkContext.defaultParallelism)
+    # A global limit leaves one partition, which suits a trial: each iteration of the fit
+    # sends one gradient as wide as the feature space per partition.
+    subset = features.orderBy("comment_id").limit(n)
     lr = models.logistic(label="toxic", reg_param=TEXT_REG_PARAM).fit(
         subset.withColumn("toxic", F.col("toxic").cast("double"))
     )
