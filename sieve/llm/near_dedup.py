@@ -8,11 +8,13 @@ document's sketch is its smallest hash values.
    ``INDEXED`` ones.  Near copies share most of those values, so each document need
    only be listed under its rarest ones (prefix filtering): passages that many
    documents quote do not bring them together.
-3. Within a list, the overlap of two sketches inside the sketch of their union
-   estimates the Jaccard similarity.  Long lists are compared in bounded blocks.
-4. Links that hold a group together are confirmed on the full shingle sets.  Pairs
-   that sure links already connect are not emitted, so a group of n near copies
-   costs about n links, not n * n / 2.
+3. Every list is cut into parts of bounded size, and the members of each part are
+   compared: the overlap of two sketches inside the sketch of their union estimates
+   the Jaccard similarity (it is exact for sets that fit into a sketch).
+4. Links that hold a part together are confirmed on the full shingle sets.  The lists
+   of one document are cut differently, so the parts of a large group grow together.
+5. Members of long lists that are still outside the list's main group are compared
+   with all the others.  A group of n near copies thus costs work in proportion to n.
 
 The chance that two documents at the threshold share too few values to meet is
 below one in a million.  Texts without words link with nothing.
@@ -28,14 +30,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm.blocks import block_tables, dealt_into_blocks
+from sieve.llm.blocks import block_tables
 from sieve.llm.components import connected_components
 from sieve.llm.words import mix, slices, split_words
 from sieve.session import written
 
 INDEXED = 16
 LISTED = 10
-SKETCH = 256
+SKETCH = 1024
+# Members of an inverted list that are compared with each other in one block.
+LIST_PART = 512
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -57,8 +61,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def sketches(documents: DataFrame, width: int) -> DataFrame:
-    """(id, n_shingles, set_key, retained, sketch) of ``documents(id, text)``."""
+def fingerprints(documents: DataFrame, width: int) -> DataFrame:
+    """(id, n_shingles, set_key, retained) of ``documents(id, text)``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -69,18 +73,34 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([s[:INDEXED].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                ],
+                ["id", "n_shingles", "set_key", "retained"],
+            )
+
+    return documents.mapInArrow(build, "id bigint, n_shingles bigint, set_key binary, retained array<bigint>")
+
+
+def full_sets(documents: DataFrame, width: int) -> DataFrame:
+    """(id, n_shingles, sketch, shingles) of ``documents(id, text)``; shingles is the whole set."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = list(shingle_sets(batch.column("text"), width))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary()),
+                    pa.array([s.tobytes() for s in sets], pa.binary()),
                 ],
-                ["id", "n_shingles", "set_key", "retained", "sketch"],
+                ["id", "n_shingles", "sketch", "shingles"],
             )
 
-    return documents.mapInArrow(
-        build, "id bigint, n_shingles bigint, set_key binary, retained array<bigint>, sketch binary"
-    )
+    return documents.mapInArrow(build, "id bigint, n_shingles bigint, sketch binary, shingles binary")
 
 
-def candidate_links(representatives: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) whose estimated similarity leaves a link possible, enough to connect all groups."""
+def inverted_lists(representatives: DataFrame) -> DataFrame:
+    """(group_key, id, members): which documents retain the same rare value, and how many do."""
     listed = representatives.select("id", F.explode("retained").alias("group_key"))
     sizes = listed.groupBy("group_key").agg(F.count("*").alias("members"))
     # Rarest first: values of one document only come before all others, and lead nowhere.
@@ -92,14 +112,67 @@ def candidate_links(representatives: DataFrame, threshold: float) -> DataFrame:
         .where("entry.members > 1")
         .select("id", F.col("entry.group_key").alias("group_key"))
     )
-    ranked = written(ranked, "inverted-lists")
-    kept = ranked.groupBy("group_key").agg(F.count("*").alias("members")).where("members > 1")
+    ranked = written(ranked, "ranked-values")
     # Lists that hold the same documents are searched once.
-    same = ranked.join(kept, "group_key").groupBy("group_key").agg(
-        F.first("members").alias("members"), F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.shiftright(F.xxhash64("id"), 24)).alias("s")
+    kept = (
+        ranked.groupBy("group_key")
+        .agg(
+            F.count("*").alias("members"),
+            F.bit_xor(F.xxhash64("id")).alias("x"),
+            F.sum(F.shiftright(F.xxhash64("id"), 24)).alias("s"),
+        )
+        .where("members > 1")
+        .groupBy("members", "x", "s")
+        .agg(F.min("group_key").alias("group_key"))
+    )
+    return ranked.join(kept.select("group_key", "members"), "group_key")
+
+
+def _parts(members: str) -> F.Column:
+    return F.ceil(F.col(members) / LIST_PART).cast("int")
+
+
+def _part_of(parts: F.Column) -> F.Column:
+    """A member's part, drawn anew for every list."""
+    return F.pmod(F.xxhash64("id", "group_key"), parts).cast("int")
+
+
+def blocks_within_parts(lists: DataFrame) -> DataFrame:
+    """Blocks that compare the members of each part of a list with each other."""
+    part = _part_of(_parts("members"))
+    return lists.select(
+        "group_key", part.alias("left_part"), part.alias("right_part"), "id", F.lit(True).alias("asks"), F.col("id").alias("component")
+    )
+
+
+def blocks_of_strangers(lists: DataFrame, merged: DataFrame) -> DataFrame:
+    """Blocks that compare members outside a long list's main group with all its members.
+
+    Two members of different groups can't both be in the main one, so none are missed.
+    """
+    long = lists.where(F.col("members") > LIST_PART).join(merged.withColumnRenamed("node", "id"), "id", "left")
+    long = written(long.withColumn("component", F.coalesce("component", "id")), "long-lists")
+    shares = long.groupBy("group_key", "component").agg(F.count("*").alias("n"))
+    main = (
+        shares.groupBy("group_key")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"))
+        .select("group_key", F.col("main.component").alias("main"), (F.col("total") - F.col("main.n")).alias("strangers"))
+        .where("strangers > 0")
+    )
+    rows = long.join(main, "group_key")
+    left, right = _parts("strangers"), _parts("members")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
+    asking = rows.where("component <> main").select(
+        "group_key", _part_of(left).alias("left_part"), every(right).alias("right_part"), "id", F.lit(True).alias("asks"), "component"
     )
-    kept = same.groupBy("members", "x", "s").agg(F.min("group_key").alias("group_key")).select("group_key", "members")
-    blocks = dealt_into_blocks(ranked, kept, "id").join(representatives.select("id", "n_shingles", "sketch"), "id")
+    asked = rows.select(
+        "group_key", every(left).alias("left_part"), _part_of(right).alias("right_part"), "id", F.lit(False).alias("asks"), "component"
+    )
+    return asking.unionByName(asked)
+
+
+def candidate_links(blocks: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) whose estimated similarity leaves a link possible, enough to connect the groups of each block."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in block_tables(batches):
@@ -108,60 +181,63 @@ def candidate_links(representatives: DataFrame, threshold: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     keys = ["group_key", "left_part", "right_part"]
-    return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a bigint, b bigint").distinct()
+    # Comparing costs far more than its few bytes suggest: keep all partitions.
+    n = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocks.join(sets.select("id", "n_shingles", "sketch"), "id").repartition(n, *keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(link, "a bigint, b bigint").distinct()
 
 
 def block_links(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of one block: sure ones that span its groups, and every doubtful one between groups."""
-    ids = table.column("id").to_numpy()
+    """Links of one block: sure ones that span its groups, and every doubtful one between groups.
+
+    Rows that ask are compared with each other and with all that don't, unless they
+    are in one component already.
+    """
     sizes = table.column("n_shingles").to_numpy()
-    part = table.column("part").to_numpy()
-    across = table.column("left_part")[0] != table.column("right_part")[0]
-    order = np.lexsort((ids, sizes))
-    ids, sizes, part = ids[order], sizes[order], part[order]
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    ids = table.column("id").to_numpy()[order]
+    asks = table.column("asks").to_numpy()[order]
+    _, group = np.unique(table.column("component").to_numpy()[order], return_inverse=True)
     raw = table.column("sketch").to_pylist()
     values = [np.frombuffer(raw[i], np.uint32) for i in order]
     counts = np.array([len(v) for v in values])
     owner = np.repeat(np.arange(len(ids)), counts)
     flat = np.concatenate(values)
-    _, flat_codes = np.unique(flat, return_inverse=True)
+    _, codes = np.unique(flat, return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(counts)))
-    position = np.full(flat_codes.max() + 1, -1)
+    mine = np.zeros(codes.max() + 1, bool)
     sure: list[tuple[np.ndarray, np.ndarray]] = []
     doubtful: list[tuple[np.ndarray, np.ndarray]] = []
-    for i in range(len(ids) - 1):
-        # Sizes ascend: beyond size / threshold no partner can be similar enough.
+    for i in np.flatnonzero(asks):
+        # Sizes ascend: only a range of them can be similar enough.
+        first = i + 1 if asks.all() else int(np.searchsorted(sizes, sizes[i] * threshold - 1e-9))
         last = int(np.searchsorted(sizes, sizes[i] / threshold + 1e-9, side="right"))
-        if last <= i + 1:
+        if last <= first:
             continue
-        mine = flat_codes[starts[i] : starts[i + 1]]
-        position[mine] = np.arange(len(mine))
-        span = slice(starts[i + 1], starts[last])
-        at = position[flat_codes[span]]
-        rows = owner[span] - (i + 1)
-        shared_at = at >= 0
-        n = last - i - 1
-        shared = np.bincount(rows[shared_at], minlength=n)
-        others = np.arange(i + 1, last)
-        position[mine] = -1
-        partial = sizes[others] > SKETCH
+        others = np.arange(first, last)
+        own = codes[starts[i] : starts[i + 1]]
+        mine[own] = True
+        span = slice(starts[first], starts[last])
+        shared = np.bincount(owner[span][mine[codes[span]]] - first, minlength=last - first)
+        mine[own] = False
+        apart = group[others] != group[i]
         similar = shared / np.maximum(sizes[i] + sizes[others] - shared, 1)
-        margin = np.zeros(n)
-        for k in np.flatnonzero(partial & (shared >= SKETCH * threshold / 3)):
+        margin = np.zeros(len(others))
+        partial = np.maximum(sizes[others], sizes[i]) > SKETCH
+        for k in np.flatnonzero(apart & partial & (shared >= SKETCH * threshold / 3)):
             # The smallest SKETCH values of the union are a random sample of it.
-            other = flat[starts[others[k]] : starts[others[k] + 1]]
-            union = np.union1d(flat[starts[i] : starts[i + 1]], other)[:SKETCH]
-            both = np.intersect1d(flat[starts[i] : starts[i + 1]], other)
+            union = np.union1d(values[i], values[others[k]])[:SKETCH]
+            both = np.intersect1d(values[i], values[others[k]])
             similar[k] = np.searchsorted(both, union[-1], side="right") / len(union)
             margin[k] = 5 * np.sqrt(threshold * (1 - threshold) / len(union))
-        ok = part[others] != part[i] if across else np.ones(n, bool)
-        certain = ok & (similar >= threshold + margin - 1e-9)
-        maybe = ok & ~certain & (similar >= threshold - margin - 1e-9)
+        certain = apart & (similar >= threshold + margin - 1e-9)
+        maybe = apart & ~certain & (similar >= threshold - margin - 1e-9)
         if certain.any():
             sure.append((np.full(certain.sum(), i), others[certain]))
         if maybe.any():
             doubtful.append((np.full(maybe.sum(), i), others[maybe]))
-    chosen_a, chosen_b, root = spanning(sure, len(ids))
+    chosen_a, chosen_b, root = spanning(sure, group)
     for a, b in doubtful:
         apart = root[a] != root[b]
         chosen_a.append(a[apart])
@@ -172,9 +248,9 @@ def block_links(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
     return np.minimum(a, b), np.maximum(a, b)
 
 
-def spanning(links: list[tuple[np.ndarray, np.ndarray]], n: int) -> tuple[list, list, np.ndarray]:
-    """Links that connect what all ``links`` connect, those of well-linked members first; each member's group."""
-    root = np.arange(n)
+def spanning(links: list[tuple[np.ndarray, np.ndarray]], group: np.ndarray) -> tuple[list, list, np.ndarray]:
+    """Links that connect what all ``links`` connect, those of well-linked members first; each member's new group."""
+    root, n = group.copy(), len(group)
     if not links:
         return [], [], root
     a, b = (np.concatenate(x) for x in zip(*links))
@@ -195,14 +271,9 @@ def spanning(links: list[tuple[np.ndarray, np.ndarray]], n: int) -> tuple[list,
     return chosen_a, chosen_b, root
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame, width: int, threshold_percent: int) -> DataFrame:
+def confirmed_links(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold exactly."""
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -212,8 +283,6 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, width: int, threshol
                 keep.append(100 * shared >= threshold_percent * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = written(documents.join(ends, "id", "left_semi").mapInArrow(full, "id bigint, shingles binary"), "shingle-sets")
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
@@ -234,15 +303,22 @@ def near_duplicate_groups(
     Null and wordless texts have no shingles and stay alone, as do rows without id.
     """
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    signed = written(sketches(rows, width), "sketches")
+    signed = written(fingerprints(rows, width), "fingerprints")
     worded = signed.where("n_shingles > 0 and id is not null")
     classes = written(
-        worded.groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "retained", "sketch")).alias("first")), "classes"
+        worded.groupBy("set_key").agg(F.min(F.struct("id", "retained")).alias("first")), "classes"
     )
-    representatives = classes.select("first.*")
-    pairs = written(candidate_links(representatives, threshold_percent / 100), "candidates")
-    links = written(confirmed_links(pairs, rows, width, threshold_percent), "links")
+    lists = written(inverted_lists(classes.select("first.*")), "inverted-lists")
+    sets = written(full_sets(rows.join(lists.select("id").distinct(), "id", "left_semi"), width), "shingle-sets")
+
+    def links_in(blocks: DataFrame) -> DataFrame:
+        pairs = written(candidate_links(blocks, sets, threshold_percent / 100), "candidates")
+        return written(confirmed_links(pairs, sets, threshold_percent), "links")
+
+    links = links_in(blocks_within_parts(lists))
     merged = connected_components(links)
+    if not lists.where(F.col("members") > LIST_PART).isEmpty():
+        merged = connected_components(links.unionByName(links_in(blocks_of_strangers(lists, merged))))
     of_class = classes.select("set_key", F.col("first.id").alias("node")).join(merged, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component")
     )

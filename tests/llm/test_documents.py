@@ -74,8 +74,9 @@ def test_exact_copies(documents, nothing):
     assert exact_dedup.exact_copies(nothing).count() == 0 == exact_dedup.distinct_documents(nothing).count()
 
 
-@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80), (1, 100)])
-def test_near_duplicate_groups(documents, nothing, width, percent):
+@pytest.mark.parametrize("width, percent, part", [(3, 85, 512), (5, 80, 512), (1, 100, 512), (3, 85, 2), (5, 80, 3)])
+def test_near_duplicate_groups(documents, nothing, monkeypatch, width, percent, part):
+    monkeypatch.setattr(near_dedup, "LIST_PART", part)
     sets = {}
     for doc, text in texts_of(documents).items():
         words = words_of(text)
