@@ -225,7 +225,7 @@ def test_language_of_held_out_texts(spark, nothing):
 
 def test_licence_notices(spark, nothing):
     # Made-up documents around real licence notices.
-    long_notice = license_scan.NOTICES[2][1]
+    long_notice = next(text for name, text in license_scan.NOTICES if name == "MIT" and len(text) > 200)
     rows = [
         (1, "Some words.\nReleased under the\n  MIT license\nand more."),
         (2, "intro " * 50 + long_notice.replace("free of charge, ", "").replace(" ", "\n") + " outro" * 50),
@@ -241,6 +241,27 @@ def test_licence_notices(spark, nothing):
     assert license_scan.license_notices(nothing).count() == 0
 
 
+def test_licences_of_one_family_keep_their_names(spark):
+    # Made-up declarations in the usual wording of each licence.
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    declared = [
+        ("GPL-2.0-or-later", gnu.format("program", "", "2")),
+        ("GPL-3.0-or-later", gnu.format("program", "", "3")),
+        ("LGPL-2.1-or-later", gnu.format("library", "Lesser", "2.1")),
+        ("AGPL-3.0-or-later", gnu.format("program", "Affero", "3")),
+        ("GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 2 or later."),
+        ("CC-BY-4.0", cc.format("")),
+        ("CC-BY-NC-4.0", cc.format("-NonCommercial")),
+        ("CC-BY-SA-4.0", cc.format("-ShareAlike")),
+        ("CC-BY-NC-ND-4.0", cc.format("-NonCommercial-NoDerivatives")),
+        (None, "This work is licensed under the GNU General Public License, version 7."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(declared)], "doc_id bigint, text string")
+    found = [(r.doc_id, r.license) for r in license_scan.license_notices(docs).collect()]
+    assert sorted(found) == [(i, name) for i, (name, _) in enumerate(declared) if name]
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert packing.tokenizer_path("/x") == "/x/word_bpe_49k.json"
     assert packing.tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
