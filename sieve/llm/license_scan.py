@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,12 @@ WORDS_PER_MENTION = 1500
 TITLE_WORDS = 20
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """The licence texts that come with this library, by SPDX identifier."""
+    found = [f for f in files("sieve.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")]
+    return sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in found)
+
+
 def variant(words: list[str], whole: bool) -> tuple:
     """(variant words present, version, whether later versions are allowed) of a normalised passage."""
     text = " ".join(words)
@@ -217,12 +224,12 @@ def license_notices(
 ) -> DataFrame:
     """(id, license, dice, first_word, n_words, passage) for every licence text or notice found.
 
-    ``texts`` are whole licence texts to look for besides.
+    ``texts`` are whole licence texts, by default those that come with this library.
     Words count from 0 in the normalised text, of which ``passage`` is a part.  Null,
     empty and one-word texts have no notices.  Of equally good templates the longer
     wins, then the one whose passage starts first.
     """
-    templates = Templates(notices, texts or [], threshold)
+    templates = Templates(notices, whole_texts() if texts is None else texts, threshold)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -262,6 +262,16 @@ def test_licences_of_one_family_keep_their_names(spark):
     assert sorted(found) == [(i, name) for i, (name, _) in enumerate(declared) if name]
 
 
+def test_whole_licence_texts(spark):
+    texts = license_scan.whole_texts()
+    # Each text without its first words and some of its last ones, between made-up words.
+    rows = [(i, " ".join(["start", *text.split()[3:-5], "end"])) for i, (_, text) in enumerate(texts)]
+    affero = dict(texts)["GPL-3.0-only"].replace("GNU General", "GNU Affero General").split("END OF TERMS")[0]
+    docs = spark.createDataFrame([*rows, (-1, affero)], "doc_id bigint, text string")
+    found = [(r.doc_id, r.license) for r in license_scan.license_notices(docs).where("n_words > 60").collect()]
+    assert sorted(found) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert packing.tokenizer_path("/x") == "/x/word_bpe_49k.json"
     assert packing.tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
