@@ -14,7 +14,7 @@ from sieve.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be determined: null texts and those without a letter."""
+    """Drop null texts and those without a letter, and give unlabelled documents their language."""
     model = language_id.fit(docs, language_id.vocabulary_path(), F.lit(True))
     return language_id.with_known_language(docs, model)
 

@@ -186,9 +186,14 @@ def fit(
     return LanguageModel(languages, pieces, np.array(chances).T.reshape(len(pieces), len(languages)))
 
 
+def has_letters(texts: pa.Array) -> pa.Array:
+    """Whether each text holds a letter of any script; false for null."""
+    return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
+
+
 def predict(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarray]:
     """Most probable language of each text and its share of the probability over all languages."""
-    lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    lettered = has_letters(texts).to_numpy(zero_copy_only=False)
     if not model.languages:
         return pa.array([UNDETERMINED] * len(texts), pa.string()), np.zeros(len(texts))
     words = split_words(pc.utf8_lower(texts), lower=False)
@@ -214,13 +219,23 @@ def languages_of(documents: DataFrame, model: LanguageModel, id_column: str = "d
     return rows.mapInArrow(apply, "id bigint, lang_pred string, score double").withColumnRenamed("id", id_column)
 
 
-def with_known_language(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The documents, all columns unchanged, without those whose language can't be determined."""
+def with_known_language(
+    documents: DataFrame, model: LanguageModel, text_column: str = "text", label_column: str = "lang"
+) -> DataFrame:
+    """The documents without null texts and those without a letter; a missing label becomes the predicted language.
+
+    Labels stay null if the model has learnt no language.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
-            names, _ = predict(batch.column(text_column), model)
-            yield batch.filter(pc.not_equal(names, UNDETERMINED))
+            batch = batch.filter(has_letters(batch.column(text_column)))
+            if model.languages and batch.num_rows:
+                names, _ = predict(batch.column(text_column), model)
+                labels = batch.column(label_column)
+                at = batch.schema.get_field_index(label_column)
+                batch = batch.set_column(at, batch.schema.field(at), pc.coalesce(labels, names.cast(labels.type)))
+            yield batch
 
     return documents.mapInArrow(apply, documents.schema)
 

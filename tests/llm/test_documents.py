@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sieve.llm import exact_dedup, language_id, language_model, license_scan, mixing, near_dedup, packing
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, digest string, copies int"
@@ -223,6 +224,16 @@ def test_language_of_held_out_texts(spark, nothing):
     assert {r.lang_pred for r in language_id.languages_of(docs, untaught).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay_and_get_a_language(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog and the cat", None), (4, "12!", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, "en"), (2, "de"), (3, "en")}
+    raw = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, raw, "")
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, None), (2, None), (3, None)}
+
+
 def test_licence_notices(spark, nothing):
     # Made-up documents around real licence notices.
     long_notice = next(text for name, text in license_scan.NOTICES if name == "MIT" and len(text) > 200)
