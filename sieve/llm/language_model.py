@@ -1,11 +1,12 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""A trigram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts word pairs over all training documents.  Tasks combine the pairs of
+Spark counts word triples over all training documents.  Tasks combine the triples of
 their own documents first and send one compact record per shard; a shard holds all
-pairs that begin with certain words, so it can settle their discounts by itself.  The
-model is a folder of sorted hash arrays.  Workers map them into memory: its size is
-bounded by disk, not by memory, and nothing of it passes through the driver but a few
-totals.
+triples that begin with certain word pairs, so it can settle their counts by itself.
+It passes on how many different words precede each pair, from which shards by first
+word settle the pairs, and those in turn the words.  The model is a folder of sorted
+hash arrays.  Workers map them into memory: its size is bounded by disk, not by
+memory, and nothing of it passes through the driver but a few totals.
 
 A text is a sequence of words, A-Z in lower case, closed by an end token.
 """
@@ -26,12 +27,12 @@ from sieve.session import scratch_path
 
 END = np.uint64(0x51ED270B7F3A1C95)
 START = np.uint64(0xA24BAED4963EE407)
-# Word pairs held before they are combined and sent on.
-HELD_PAIRS = 6_000_000
+# Word triples held before they are combined and sent on.
+HELD_TRIPLES = 4_000_000
 
 
-def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(previous word, word, text index) for every token, end tokens included, as hashes."""
+def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(word before the previous one, previous word, word, text index) for every token, end tokens included, as hashes."""
     words = split_words(texts)
     hashes = words.hashes()[words.codes] if len(words.codes) else np.empty(0, np.uint64)
     ends = words.offsets[1:] + np.arange(len(texts))
@@ -41,23 +42,81 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens[inner] = hashes
     before = np.concatenate(([START], tokens[:-1]))
     before[1:][ends[:-1]] = START
-    return before, tokens, np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
+    earlier = np.where(before == START, START, np.concatenate(([START], before[:-1])))
+    return earlier, before, tokens, np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
+
+
+def context(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hash of the two words before a word."""
+    return mix(mix(earlier ^ END) + before)
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of a word pair whose top 16 bits depend on the first word alone."""
+    """Hash of a word and what comes before it; the top 16 bits depend on the latter alone."""
     first = mix(before)
     return (first & np.uint64(0xFFFF << 48)) | (mix(first + mix(word ^ END)) >> np.uint64(16))
 
 
-def combined(before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Equal pairs added up, in the order of their keys."""
+def combined(before: np.ndarray, word: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Equal pairs with their counts added up, in the order of their keys, and where each was found first."""
     keys = pair_keys(before, word)
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
-    totals = np.add.reduceat(counts[order], first) if len(first) else counts
-    return before[order[first]], word[order[first]], totals
+    totals = [np.add.reduceat(c[order], first) if len(first) else c for c in counts]
+    return before[order[first]], word[order[first]], *totals, order[first]
+
+
+def store_level(folder: str, level: str, shard: int, before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> list[int]:
+    """Write a shard's combined pairs and the totals by first part; returns how many pairs count 1 to 4."""
+    keys = pair_keys(before, word)
+    once = counts == 1
+    store_array(folder, f"{level}-once-{shard}", keys[once])
+    store_array(folder, f"{level}-{shard}", keys[~once])
+    store_array(folder, f"{level}-counts-{shard}", counts[~once].astype(np.uint32))
+    order = np.argsort(before, kind="stable")
+    firsts, at = np.unique(before[order], return_index=True)
+    stats = np.stack([np.add.reduceat(x[order].astype(np.int64), at) for x in (counts, once, counts == 2, counts > 2)], axis=1)
+    single = stats[:, 0] == 1
+    store_array(folder, f"{level}-firsts-once-{shard}", firsts[single])
+    store_array(folder, f"{level}-firsts-{shard}", firsts[~single])
+    store_array(folder, f"{level}-stats-{shard}", stats[~single].astype(np.uint32))
+    return [int((counts == k).sum()) for k in range(1, 5)]
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned integers compressed byte plane by byte plane, as most are small."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+RUNS_SCHEMA = "shard int, parts array<binary>, of_counts array<bigint>"
+
+
+def runs_batch(shard: int, heads: list[np.ndarray], word: np.ndarray, counts: list[np.ndarray], of_counts: list[int]) -> pa.RecordBatch:
+    """Word tuples for a shard.  Those with the same ``heads`` follow each other: these are named once, with their number."""
+    new = np.any([h[1:] != h[:-1] for h in heads], axis=0)
+    first = np.flatnonzero(np.concatenate(([True], new)))
+    runs = np.diff(np.append(first, len(word))).astype(np.uint32)
+    names, codes = np.unique(np.concatenate([*(h[first] for h in heads), word]), return_inverse=True)
+    parts = [packed(names), *(packed(c.astype(np.uint32)) for c in (codes, runs, *counts))]
+    columns = [pa.array([shard], pa.int32()), pa.array([parts], pa.list_(pa.binary())), pa.array([of_counts], pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "parts", "of_counts"])
+
+
+def from_runs(rows: list[dict], heads: int) -> list[np.ndarray]:
+    """The heads, words and counts of all ``rows`` made by runs_batch."""
+    found = []
+    for row in rows:
+        codes, runs, *counts = (unpacked(part, np.uint32) for part in row["parts"][1:])
+        *firsts, word = np.split(unpacked(row["parts"][0], np.uint64)[codes], [len(runs) * (k + 1) for k in range(heads)])
+        found.append([*(np.repeat(f, runs) for f in firsts), word, *(c.astype(np.int64) for c in counts)])
+    return [np.concatenate(x) for x in zip(*found)]
 
 
 def discounts(of_counts: list[int]) -> np.ndarray:
@@ -77,6 +136,7 @@ class KneserNeyModel:
     tokens: int
     types: int
     pair_types: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_classes: np.ndarray
@@ -90,91 +150,87 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
     shards = 1 << min(16, max(3, (partitions - 1).bit_length()))
     shift = np.uint64(64 - (shards - 1).bit_length())
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
 
         def sent() -> Iterator[pa.RecordBatch]:
-            before, word, counts = combined(*(np.concatenate(x) for x in zip(*held)))
-            cuts = np.searchsorted(pair_keys(before, word) >> shift, np.arange(shards + 1))
+            earlier, before, word, counts = (np.concatenate(x) for x in zip(*held))
+            both, word, counts, at = combined(context(earlier, before), word, counts)
+            earlier, before = earlier[at], before[at]
+            cuts = np.searchsorted(pair_keys(both, word) >> shift, np.arange(shards + 1))
             for shard in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[shard], cuts[shard + 1])
-                # Pairs with the same first word follow each other: name it once, with its number of pairs.
-                first = np.flatnonzero(np.concatenate(([True], before[part][1:] != before[part][:-1])))
-                runs = np.diff(np.append(first, part.stop - part.start)).astype(np.uint32)
-                columns = [before[part][first], runs, word[part], counts[part].astype(np.uint32)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                    ["shard", "firsts", "runs", "words", "counts"],
-                )
+                yield runs_batch(int(shard), [earlier[part], before[part]], word[part], [counts[part]], [])
 
         for batch in slices(batches, "text"):
-            before, word, _ = token_stream(batch.column("text"))
-            held.append(combined(before, word, np.ones(len(word), np.int64)))
-            size += len(held[-1][0])
-            if size > HELD_PAIRS:
+            earlier, before, word, _ = token_stream(batch.column("text"))
+            _, word, counts, at = combined(context(earlier, before), word, np.ones(len(word), np.int64))
+            held.append((earlier[at], before[at], word, counts))
+            size += len(word)
+            if size > HELD_TRIPLES:
                 yield from sent()
                 held, size = [], 0
         if held:
             yield from sent()
 
+    def settle_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in by_shard(batches):
+            earlier, before, word, counts = from_runs(rows, 2)
+            _, word, counts, at = combined(context(earlier, before), word, counts)
+            earlier, before = earlier[at], before[at]
+            of_counts = store_level(folder, "triples", shard, context(earlier, before), word, counts)
+            # A pair counts once for each different word before it.
+            before, word, counts, seen, _ = combined(before, word, np.ones(len(word), np.int64), counts)
+            cuts = np.searchsorted(pair_keys(before, word) >> shift, np.arange(shards + 1))
+            for other in np.flatnonzero(np.diff(cuts)):
+                part = slice(cuts[other], cuts[other + 1])
+                yield runs_batch(int(other), [before[part]], word[part], [counts[part], seen[part]], of_counts)
+                of_counts = [0] * 4
+
     def settle_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in by_shard(batches):
-            parts = [[np.frombuffer(r[c], t) for c, t in PAIR_PARTS] for r in rows]
-            before, word, counts = combined(
-                np.concatenate([np.repeat(p[0], p[1]) for p in parts]),
-                np.concatenate([p[2] for p in parts]),
-                np.concatenate([p[3] for p in parts]).astype(np.int64),
-            )
-            keys = pair_keys(before, word)
-            once = counts == 1
-            store_array(folder, f"pairs-once-{shard}", keys[once])
-            store_array(folder, f"pairs-{shard}", keys[~once])
-            store_array(folder, f"pair-counts-{shard}", counts[~once].astype(np.uint32))
-            order = np.argsort(before, kind="stable")
-            firsts, at = np.unique(before[order], return_index=True)
-            stats = [np.add.reduceat(x[order].astype(np.int64), at) for x in (counts, counts == 1, counts == 2, counts > 2)]
-            store_array(folder, f"firsts-{shard}", firsts)
-            store_array(folder, f"first-stats-{shard}", np.stack(stats, axis=1).astype(np.uint32))
+            of_triples = np.sum([r["of_counts"] for r in rows], axis=0).tolist()
+            before, word, counts, tokens, _ = combined(*from_runs(rows, 1))
+            of_counts = store_level(folder, "pairs", shard, before, word, counts) + of_triples
             order = np.argsort(word, kind="stable")
             words, at = np.unique(word[order], return_index=True)
-            seen, follows = np.add.reduceat(counts[order], at), np.diff(np.append(at, len(word)))
+            seen, follows = np.add.reduceat(tokens[order], at), np.diff(np.append(at, len(word)))
             target = (mix(words) >> shift).astype(np.int32)
-            of_counts = [int((counts == k).sum()) for k in range(1, 5)]
             order = np.argsort(target, kind="stable")
             cuts = np.searchsorted(target[order], np.arange(shards + 1))
             for other in np.flatnonzero(np.diff(cuts)):
                 some = order[cuts[other] : cuts[other + 1]]
-                yield word_batch(int(other), words[some], seen[some], follows[some], [0] * 4)
+                yield word_batch(int(other), words[some], seen[some], follows[some], [0] * 8)
             yield word_batch(0, words[:0], seen[:0], follows[:0], of_counts)
 
     def settle_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in by_shard(batches):
             word, seen, follows = (np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in WORD_PARTS)
-            of_pairs = np.sum([r["of_counts"] for r in rows], axis=0)
+            of_higher = np.sum([r["of_counts"] for r in rows], axis=0)
             order = np.argsort(word, kind="stable")
             words, at = np.unique(word[order], return_index=True)
             seen, follows = (np.add.reduceat(x[order].astype(np.int64), at) if len(at) else x for x in (seen, follows))
             store_array(folder, f"words-{shard}", words)
             store_array(folder, f"word-counts-{shard}", np.stack((seen, follows), axis=1).astype(np.int64))
             of_words = [int((follows == k).sum()) for k in range(1, 5)]
-            totals = [int(seen.sum()), len(words), int(follows.sum()), *of_words, *map(int, of_pairs)]
+            totals = [int(seen.sum()), len(words), int(follows.sum()), *of_words, *map(int, of_higher)]
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([totals], pa.list_(pa.int64()))], ["shard", "totals"])
 
-    counted = documents.select(F.col(text_column).alias("text")).mapInArrow(pairs, "shard int, firsts binary, runs binary, words binary, counts binary")
-    settled = counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(
+    counted = documents.select(F.col(text_column).alias("text")).mapInArrow(triples, RUNS_SCHEMA)
+    followed = counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(settle_triples, RUNS_SCHEMA)
+    settled = followed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(
         settle_pairs, "shard int, word binary, seen binary, follows binary, of_counts array<bigint>"
     )
     totals = settled.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(settle_words, "shard int, totals array<bigint>")
-    # One row per shard comes back, each with eleven numbers.
-    sums = np.sum([np.zeros(11, np.int64), *(r["totals"] for r in totals.collect())], axis=0)
+    # One row per shard comes back, each with fifteen numbers.
+    sums = np.sum([np.zeros(15, np.int64), *(r["totals"] for r in totals.collect())], axis=0)
     return KneserNeyModel(
-        folder, shards, int(sums[0]), int(sums[1]), int(sums[2]), discounts(sums[7:11]), discounts(sums[3:7]),
+        folder, shards, int(sums[0]), int(sums[1]), int(sums[2]), discounts(sums[11:15]), discounts(sums[7:11]), discounts(sums[3:7]),
         np.array([0, sums[3], sums[4], sums[1] - sums[3] - sums[4]], float),
     )
 
 
-PAIR_PARTS = (("firsts", np.uint64), ("runs", np.uint32), ("words", np.uint64), ("counts", np.uint32))
 WORD_PARTS = (("word", np.uint64), ("seen", np.int64), ("follows", np.int64))
 
 
@@ -237,25 +293,32 @@ class Scorer:
         out[order] = self.find(words[order], mix(words[order]) >> self.shift, "words", "word-counts", 2)
         return out
 
-    def log10_probability(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(log10 P(word | before), training count of the word) for each token."""
-        m = self.model
-        distinct, code = np.unique(word, return_inverse=True)
-        counts = self.words(distinct)
-        follows = counts[:, 1]
-        spare = (m.word_discounts @ m.word_classes) / max(m.pair_types, 1) if m.pair_types else 1.0
-        lower = np.maximum(follows - m.word_discounts[np.minimum(follows, 3)], 0) / max(m.pair_types, 1) + spare / (m.types + 1)
+    def interpolated(self, level: str, before: np.ndarray, word: np.ndarray, discount: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """P(word | before) by the counts of a level, with ``lower`` as the probability by shorter contexts."""
         keys, pair = np.unique(pair_keys(before, word), return_inverse=True)
         shard = keys >> self.shift
-        seen = self.find(keys, shard, "pairs-once", None, 1)[:, 0] + self.find(keys, shard, "pairs", "pair-counts", 1)[:, 0]
+        seen = self.find(keys, shard, f"{level}-once", None, 1)[:, 0] + self.find(keys, shard, level, f"{level}-counts", 1)[:, 0]
         firsts, first = np.unique(before, return_inverse=True)
         order = np.argsort(mix(firsts))
+        shard = mix(firsts[order]) >> self.shift
         stats = np.empty((len(firsts), 4), np.int64)
-        stats[order] = self.find(firsts[order], mix(firsts[order]) >> self.shift, "firsts", "first-stats", 4)
+        once = self.find(firsts[order], shard, f"{level}-firsts-once", None, 1) * np.array([1, 1, 0, 0])
+        stats[order] = once + self.find(firsts[order], shard, f"{level}-firsts", f"{level}-stats", 4)
         total = np.maximum(stats[:, 0], 1)
-        back_off = np.where(stats[:, 0] > 0, stats[:, 1:] @ m.pair_discounts[1:] / total, 1.0)
-        direct = np.maximum(seen - m.pair_discounts[np.minimum(seen, 3)], 0)[pair] / total[first]
-        return np.log10(direct + back_off[first] * lower[code]), counts[code, 0]
+        back_off = np.where(stats[:, 0] > 0, stats[:, 1:] @ discount[1:] / total, 1.0)
+        direct = np.maximum(seen - discount[np.minimum(seen, 3)], 0)[pair] / total[first]
+        return direct + back_off[first] * lower
+
+    def log10_probability(self, earlier: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(log10 P(word | earlier, before), training count of the word) for each token."""
+        m = self.model
+        distinct, code = np.unique(word, return_inverse=True)
+        counts = self.words(distinct)
+        follows = counts[:, 1]
+        spare = (m.word_discounts @ m.word_classes) / max(m.pair_types, 1) if m.pair_types else 1.0
+        single = np.maximum(follows - m.word_discounts[np.minimum(follows, 3)], 0) / max(m.pair_types, 1) + spare / (m.types + 1)
+        pair = self.interpolated("pairs", before, word, m.pair_discounts, single[code])
+        return np.log10(self.interpolated("triples", context(earlier, before), word, m.triple_discounts, pair)), counts[code, 0]
 
 
 def scored_texts(documents: DataFrame, model: KneserNeyModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -268,9 +331,9 @@ def scored_texts(documents: DataFrame, model: KneserNeyModel, id_column: str = "
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
         for batch in slices(batches, "text"):
-            before, word, text = token_stream(batch.column("text"))
+            earlier, before, word, text = token_stream(batch.column("text"))
             n = batch.num_rows
-            log, count = scorer.log10_probability(before, word)
+            log, count = scorer.log10_probability(earlier, before, word)
             base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
             tokens = np.bincount(text, minlength=n)
             score = np.bincount(text, log, n)

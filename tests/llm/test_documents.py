@@ -165,10 +165,14 @@ def test_model_scores_equal_the_formula(documents, nothing):
     tokens = {doc: [*words_of(text), None] for doc, text in texts.items()}
     held_out = {doc for doc in texts if zlib.crc32(str(doc).encode()) % 5 == 1}
     train = [t for doc, t in tokens.items() if doc not in held_out]
-    pairs = collections.Counter((a, b) for t in train for a, b in zip(["<s>", *t[:-1]], t))
+    triples = collections.Counter(x for t in train for x in zip(["<s>", "<s>", *t[:-2]], ["<s>", *t[:-1]], t))
+    pairs = collections.Counter((b, c) for _, b, c in triples)
     count, follows = collections.Counter(w for t in train for w in t), collections.Counter(b for _, b in pairs)
     of_counts = lambda counts: [sum(n == k for n in counts.values()) for k in range(1, 5)]
-    high, low = language_model.discounts(of_counts(pairs)), language_model.discounts(of_counts(follows))
+    top, high, low = (language_model.discounts(of_counts(counts)) for counts in (triples, pairs, follows))
+    after = collections.defaultdict(list)
+    for (a, b, _), n in triples.items():
+        after[a, b].append(n)
 
     def chance(a, b):
         spare = sum(low[min(n, 3)] for n in follows.values()) / len(pairs)
@@ -178,13 +182,21 @@ def test_model_scores_equal_the_formula(documents, nothing):
             return lower
         return (max(pairs[a, b] - high[min(pairs[a, b], 3)], 0) + sum(high[min(n, 3)] for n in seen) * lower) / sum(seen)
 
-    assert sum(chance("w1", w) for w in count) + chance("w1", "never") == pytest.approx(1)
+    def chance_after_two(a, b, c):
+        seen, n = after.get((a, b)), triples[a, b, c]
+        if not seen:
+            return chance(b, c)
+        return (max(n - top[min(n, 3)], 0) + sum(top[min(n, 3)] for n in seen) * chance(b, c)) / sum(seen)
+
+    first_two = max(after, key=lambda two: len(after[two]))
+    for two in (first_two, ("never", "w1")):
+        assert sum(chance_after_two(*two, w) for w in count) + chance_after_two(*two, "never") == pytest.approx(1)
     model = language_model.train(documents.where(language_model.fold("doc_id", 5) != 1))
     for r in language_model.scored_texts(documents, model).collect():
         mine = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(mine), sum(count[w] > 0 for w in mine))
         if len(mine) < 200:
-            assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *mine[:-1]], mine)))
+            assert r.score == pytest.approx(sum(math.log10(chance_after_two(*x)) for x in zip(["<s>", "<s>", *mine[:-2]], ["<s>", *mine[:-1]], mine)))
     empty = language_model.train(nothing)
     assert empty.tokens == 0 and language_model.scored_texts(documents, empty).where("score = 0").count() == len(texts)
 
