@@ -52,20 +52,56 @@ def derived_id(source_id: str, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source_id}')}>"
 
 
-def parsed_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, header fields and decoded body of an HTTP response."""
+def inflated(body: bytes) -> bytes | None:
+    """The content of all gzip or zlib members, or of raw deflate data; None if it is neither."""
+    parts = []
+    while body:
+        stream = zlib.decompressobj(47)
+        try:
+            parts.append(stream.decompress(body))
+        except zlib.error:
+            break
+        body = stream.unused_data
+    if parts or not body:
+        return b"".join(parts)
+    stream = zlib.decompressobj(-15)
+    try:
+        content = stream.decompress(body)
+    except zlib.error:
+        return None
+    return content if stream.eof else None
+
+
+def decoded(body: bytes, encodings: str) -> bytes | None:
+    """The body without its content encodings, None if it can't be decoded."""
+    for name in reversed([e.strip() for e in encodings.split(",")]):
+        if name in ("", "identity") or not body:
+            continue
+        content = None
+        if name in ("gzip", "x-gzip", "deflate"):
+            content = inflated(body)
+        elif name in ("br", "zstd"):
+            try:
+                content = pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(name, name)).read()
+            except OSError:
+                pass
+        # Many servers announce an encoding they don't apply: then the body is plain text.
+        if content is None and re.search(rb"[\x00-\x08\x0e-\x1a]", body[:1000]):
+            return None
+        body = body if content is None else content
+    return body
+
+
+def parsed_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes, bool]:
+    """Status line, header fields and body of an HTTP response, and whether the body could be decoded."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     fields = [(n.strip(), v.strip()) for n, colon, v in (x.partition(":") for x in lines) if colon]
     named = {n.lower(): v.lower() for n, v in fields}
     if "chunked" in named.get("transfer-encoding", ""):
         body = joined_chunks(body)
-    if named.get("content-encoding", "") in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            pass  # many servers announce an encoding they don't apply
-    return status, fields, body
+    content = decoded(body, named.get("content-encoding", ""))
+    return status, fields, body if content is None else content, content is not None
 
 
 def joined_chunks(body: bytes) -> bytes:
@@ -81,7 +117,7 @@ def joined_chunks(body: bytes) -> bytes:
 
 def derived_records(source_id: str | None, uri: str | None, date: str | None, block: bytes | None) -> Iterator[tuple[str, dict[str, str], bytes]]:
     """(type, WARC headers, block) of the records derived from one response."""
-    status, fields, body = parsed_response(block or b"")
+    status, fields, body, readable = parsed_response(block or b"")
     about = {"WARC-Refers-To": source_id, "WARC-Target-URI": uri, "WARC-Date": date}
     kind = next((v for n, v in fields if n.lower() == "content-type"), "")
     described = [
@@ -93,7 +129,7 @@ def derived_records(source_id: str | None, uri: str | None, date: str | None, bl
     ]
     name = f"{source_id or ''} {uri or ''}"
     text_id = derived_id(name, "conversion")
-    textual = re.match(r"(?i)text/|application/xhtml", kind)
+    textual = readable and re.match(r"(?i)text/|application/xhtml", kind)
     if textual:
         described.append(("conversion-record-id", text_id))
     out = [("metadata", derived_id(name, "metadata"), "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in described).encode())]
@@ -116,7 +152,8 @@ def derivatives(responses: DataFrame, key_column: str = "page_id") -> DataFrame:
 
     ``responses`` has the columns record_id, target_uri, date (WARC header values) and
     block (the HTTP response as received); further columns are ignored.  A null block
-    counts as empty and gives a metadata record only, as does content that isn't text.
+    counts as empty and gives a metadata record only, as does content that isn't text
+    or can't be decoded.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

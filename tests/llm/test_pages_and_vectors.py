@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import gzip
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sieve.llm import embedding_dedup, url_filter, warc
@@ -122,6 +124,25 @@ def test_warc_derivatives(spark):
     assert text == b"" and warc.derivatives(responses.limit(0)).count() == 0
 
 
+def test_encoded_bodies_are_read_whole():
+    # Made-up pages, also in encodings that aren't applied or don't exist.
+    raw = zlib.compressobj(wbits=-15)
+    bodies = [
+        ("gzip", gzip.compress(b"one ") + gzip.compress(b"two")),
+        ("deflate", zlib.compress(b"one two")),
+        ("deflate", raw.compress(b"one two") + raw.flush()),
+        ("br", pa.compress(b"one two", codec="brotli", asbytes=True)),
+        ("zstd", pa.compress(b"one two", codec="zstd", asbytes=True)),
+        ("gzip", b"one two"),
+        ("unheard-of", b"\x00\x01\x02"),
+    ]
+    found = []
+    for name, body in bodies:
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: " + name.encode() + b"\r\n\r\n" + body
+        found.append([data for kind, _, data in warc.derived_records("a", "b", None, block) if kind == "conversion"])
+    assert found == [[b"one two"]] * 6 + [[]]
+
+
 def test_endless_markup_is_read_in_linear_time():
     assert warc.plain_text("<script>" * 50_000) == "" and warc.plain_text("<p>a" * 3) == "a\na\na"
     assert pytest.approx(len(warc.plain_text("<" * 100_000))) == 100_000
