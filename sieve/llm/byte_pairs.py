@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm.chunks import ChunkLists, ranges, split_chunks
+from sieve.llm.chunks import ChunkLists, flattened, ranges, split_chunks
 from sieve.llm.words import slices
 
 # The split pattern published with the vocabulary; every match is encoded by itself.
@@ -70,7 +70,7 @@ class BytePairCodec:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.chunks = ChunkLists(lambda chunks: map(self.encode, chunks))
+        self.chunks = ChunkLists(lambda chunks: flattened(map(self.encode, chunks)))
 
     def neighbours(self, left: int, right: int) -> bool:
         """Whether BPE leaves the two tokens as they are when they stand side by side."""

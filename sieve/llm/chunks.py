@@ -23,6 +23,9 @@ _ASCII_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 _LAST_BYTE = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _BYTE_BEFORE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 
+# New chunks computed at once, which bounds what tokenizers keep for them.
+AT_ONCE = 20_000
+
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers start .. start + count - 1 of every range, one range after another."""
@@ -52,10 +55,20 @@ def split_chunks(texts: pa.Array) -> Words:
     return Words(encoded.indices.to_numpy(), np.searchsorted(cuts, ends), encoded.dictionary)
 
 
+def flattened(lists: Iterable[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the lists in one array, and the length of each list."""
+    lists = list(lists)
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, lengths.sum()), lengths
+
+
 class ChunkLists:
-    """Integer lists that belong to chunks, each computed once and then remembered up to a bound."""
+    """Integer lists that belong to chunks, each computed once and then remembered up to a bound.
+
+    ``compute`` returns the lists of some chunks as flattened() does.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]], most: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
         self.compute, self.most = compute, most
         self.forget()
 
@@ -69,12 +82,12 @@ class ChunkLists:
         if len(self.rows) > self.most:
             self.forget()
         fresh = [name for name in names if name not in self.rows]
-        if fresh:
-            lists = list(self.compute(fresh))
-            self.rows.update(zip(fresh, range(len(self.rows), len(self.rows) + len(fresh))))
-            lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        for start in range(0, len(fresh), AT_ONCE):
+            part = fresh[start : start + AT_ONCE]
+            values, lengths = self.compute(part)
+            self.rows.update(zip(part, range(len(self.rows), len(self.rows) + len(part))))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
-            self.flat = np.concatenate((self.flat, np.fromiter(chain.from_iterable(lists), np.int64, lengths.sum())))
+            self.flat = np.concatenate((self.flat, values))
         return np.fromiter(map(self.rows.__getitem__, names), np.int64, len(names))[chunks.codes]
 
     def laid_out(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

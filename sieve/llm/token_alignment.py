@@ -18,7 +18,7 @@ empty one.  Work is done per distinct chunk of text (see chunks.py) and spread b
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from sieve.llm.chunks import ChunkLists, split_chunks
+from sieve.llm.chunks import ChunkLists, ranges, split_chunks
 from sieve.llm.lookups import looked_up
 from sieve.llm.words import slices
 from sieve.session import written
 
 # Pairs in most documents are looked up from a broadcast of this many rows (a few megabytes).
 FREQUENT_PAIRS = 1 << 18
+# Text bytes aligned at once; ids, ends and links take many times their room.
+SLICE = 4 << 20
 ALIGNED_SCHEMA = (
     "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links array<struct<a: int, b: int, times: int>>"
 )
@@ -48,81 +50,90 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def shared_groups(a_lengths: Sequence[int], b_lengths: Sequence[int]) -> list[tuple[slice, slice]]:
-    """Slices of two rows of tokens between the bytes where tokens of both end."""
-    a_index = {end: i for i, end in enumerate(np.cumsum(a_lengths).tolist(), 1)}
-    b_index = {end: i for i, end in enumerate(np.cumsum(b_lengths).tolist(), 1)}
-    groups, a_from, b_from = [], 0, 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        groups.append((slice(a_from, a_index[end]), slice(b_from, b_index[end])))
-        a_from, b_from = a_index[end], b_index[end]
-    return groups
-
-
-def overlapping(a_lengths: Sequence[int], b_lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Index pairs of the tokens of one group whose byte ranges overlap."""
-    i = j = 0
-    a_end, b_end = a_lengths[0], b_lengths[0]
-    while True:
-        yield i, j
-        if a_end == b_end:  # only the end of the group is common
-            return
-        if a_end < b_end:
-            i += 1
-            a_end += a_lengths[i]
-        else:
-            j += 1
-            b_end += b_lengths[j]
+def shared_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where tokens of both sides end at the same byte: how many tokens of either side lie before.
+
+    These numbers slice both lists of tokens into groups.
+    """
+    a_index = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    b_index = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    common = sorted(a_index.keys() & b_index.keys())
+    return tuple(np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (a_index, b_index))
+
+
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of tokens that overlap: each stretch between neighbouring ends lies in one of either side."""
+    ends = np.union1d(a_ends, b_ends)
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+
+
+class Vocabulary:
+    """The bytes that the ids of one tokenizer stand for."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        return self.bytes[ranges(self.starts[ids], self.lengths[ids])].tobytes()
 
 
 class AlignedChunks(ChunkLists):
-    """For each chunk the numbers of its linked pairs; beside them its sizes and its groups as text."""
+    """For each chunk its linked pairs as numbers; beside them its sizes and its groups as text."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a, self.b = Tokenizer.from_file(byte_level_file), SentencePieceProcessor(model_file=piece_file)
         self.a.encode_special_tokens = True
         alphabet = byte_level_alphabet()
-        self.a_bytes = {i: bytes(alphabet.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
-        self.b_bytes = [
+        names = map(self.a.id_to_token, range(self.a.get_vocab_size()))
+        self.a_ids = Vocabulary([bytes(alphabet.get(c, 0) for c in name or "") for name in names])
+        self.b_ids = Vocabulary([
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))
-        ]
-        self.space = self.b.piece_to_id("▁")
-        super().__init__(self.align)
+        ])
+        super().__init__(self.align, most=200_000)
 
     def forget(self) -> None:
         super().forget()
-        self.pairs: dict[tuple[int, int], int] = {}
         self.sizes = np.empty((0, 5), np.int64)  # tokens of either side, groups, links, 1 if not spelt alike
         self.groups = pa.array([], pa.large_string())
 
-    def align(self, chunks: list[str]) -> list[list[int]]:
-        """The linked pairs of chunks, each of which starts with a space."""
-        links, sizes, texts = [], [], []
-        encoded = self.a.encode_batch(chunks, add_special_tokens=False)
-        pieces = self.b.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        for chunk, a, b in zip(chunks, (e.ids for e in encoded), pieces):
-            b = b or [self.space]  # nothing but the space that is added
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(a_bytes) == b"".join(b_bytes) == chunk.encode():
-                links.append([])
-                sizes.append((0, 0, 0, 0, 1))
-                texts.append("")
-                continue
-            a_lengths, b_lengths = list(map(len, a_bytes)), list(map(len, b_bytes))
-            groups = shared_groups(a_lengths, b_lengths)
-            found = [
-                self.pairs.setdefault((a[left][i], b[right][j]), len(self.pairs))
-                for left, right in groups
-                for i, j in overlapping(a_lengths[left], b_lengths[right])
-            ]
-            links.append(found)
-            sizes.append((len(a), len(b), len(groups), len(found), 0))
-            texts.append("".join(f"{','.join(map(str, a[left]))}|{','.join(map(str, b[right]))};" for left, right in groups))
-        self.sizes = np.concatenate((self.sizes, np.array(sizes, np.int64)))
-        self.groups = pa.concat_arrays([self.groups, pa.array(texts, pa.large_string())])
-        return links
+    def tokens(self, chunks: list[str]) -> list[tuple[np.ndarray, ...]]:
+        """Ids of both sides and their numbers per chunk, read as one text; none for chunks not spelt alike."""
+        text = "".join(chunks)
+        a = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        # Sentence-piece adds the first space by itself, but not to an empty text.
+        b = np.array(self.b.encode(text[1:]) or [self.b.piece_to_id("▁")], np.int64)
+        if self.a_ids.spell(a) == self.b_ids.spell(b) == text.encode():
+            ends = np.cumsum(pc.binary_length(pa.array(chunks)).to_numpy())
+            stops = [np.searchsorted(np.cumsum(side.lengths[ids]), ends) + 1 for side, ids in ((self.a_ids, a), (self.b_ids, b))]
+            return [(a, b, *(np.diff(stop, prepend=0) for stop in stops), np.zeros(len(chunks), np.int64))]
+        if len(chunks) == 1:
+            return [(a[:0], b[:0], np.array([0]), np.array([0]), np.array([1]))]
+        half = len(chunks) // 2
+        return self.tokens(chunks[:half]) + self.tokens(chunks[half:])
+
+    def align(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The linked pairs of chunks, each of which starts with a space; a pair's number is a * (ids of b) + b."""
+        # A chunk that ends in white space can only be the last of those read as one text.
+        stops = [*(i for i, chunk in enumerate(chunks[:-1], 1) if chunk[-1].isspace()), len(chunks)]
+        read = [part for start, stop in zip([0, *stops], stops) for part in self.tokens(chunks[start:stop])]
+        a, b, a_counts, b_counts, wrong = map(np.concatenate, zip(*read))
+        a_ends, b_ends = np.cumsum(self.a_ids.lengths[a]), np.cumsum(self.b_ids.lengths[b])
+        a_stops, b_stops = shared_groups(a_ends, b_ends)
+        a_linked, b_linked = overlaps(a_ends, b_ends)
+        chunk_of = np.repeat(np.arange(len(chunks)), a_counts)
+        groups, links = (np.bincount(chunk_of[at], minlength=len(chunks)) for at in (a_stops - 1, a_linked))
+        self.sizes = np.concatenate((self.sizes, np.stack([a_counts, b_counts, groups, links, wrong], 1)))
+        spelt = pc.binary_join_element_wise(_joined(a, a_stops), _joined(b, b_stops), "|")
+        spelt = pc.binary_join_element_wise(spelt, "", ";").cast(pa.large_string())
+        self.groups = pa.concat_arrays([self.groups, _stretches(spelt, np.concatenate(([0], np.cumsum(groups))))])
+        return a[a_linked] * len(self.b_ids) + b[b_linked], links
 
     def documents(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of ALIGNED_SCHEMA for all texts."""
@@ -133,17 +144,14 @@ class AlignedChunks(ChunkLists):
         if wrong.any():
             rows = rows[~np.repeat(wrong, np.diff(offsets))]
             offsets = np.concatenate(([0], np.cumsum(np.where(wrong, 0, np.diff(offsets)))))
-        # Chunks' groups lie end to end, so a text's groups are a longer stretch of the same bytes.
-        _, ends, spelt = self.groups.take(pa.array(rows)).buffers()
-        stretches = pa.py_buffer(np.frombuffer(ends, np.int64)[offsets])
-        groups = pa.Array.from_buffers(pa.large_string(), len(texts), [None, stretches, spelt])
-        codes, ends = self.laid_out(rows)
+        groups = _stretches(self.groups.take(pa.array(rows)), offsets)
+        pairs, ends = self.laid_out(rows)
         owner = np.repeat(np.arange(len(texts)), np.diff(ends[offsets]))
         # One number for a text and a pair, so that one sort finds the pairs of every text.
-        held, times = np.unique(owner * len(self.pairs) + codes, return_counts=True)
-        owner, codes = np.divmod(held, max(len(self.pairs), 1))
-        pair = np.array(list(self.pairs), np.int32).reshape(-1, 2)[codes]
-        links = pa.StructArray.from_arrays([pair[:, 0], pair[:, 1], times.astype(np.int32)], ["a", "b", "times"])
+        held, times = np.unique(owner * (len(self.a_ids) * len(self.b_ids)) + pairs, return_counts=True)
+        owner, pairs = np.divmod(held, len(self.a_ids) * len(self.b_ids))
+        sides = [side.astype(np.int32) for side in np.divmod(pairs, len(self.b_ids))]
+        links = pa.StructArray.from_arrays([*sides, times.astype(np.int32)], ["a", "b", "times"])
         starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
         return [
             *(pa.array(_sums(self.sizes[rows, k], offsets)) for k in range(4)),
@@ -156,6 +164,22 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(values)))[offsets])
 
 
+def _joined(ids: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The ids before each stop, back to the one before, as text with commas."""
+    offsets = pa.array(np.concatenate(([0], stops)), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(ids).cast(pa.string())), ",")
+
+
+def _stretches(texts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Texts from each offset up to the next as one text; they lie end to end already."""
+    if not len(texts):
+        return pa.array([""] * (len(offsets) - 1), pa.large_string())
+    _, ends, data = texts.buffers()
+    return pa.Array.from_buffers(
+        pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(np.frombuffer(ends, np.int64)[offsets]), data]
+    )
+
+
 _aligners: dict[tuple[str, str], AlignedChunks] = {}
 
 
@@ -172,7 +196,7 @@ def aligned_documents(
         # Python workers serve many tasks; what one has learnt about chunks helps the next.
         key = (byte_level_file, piece_file)
         aligner = _aligners.get(key) or _aligners.setdefault(key, AlignedChunks(*key))
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             columns = [batch.column("id"), *aligner.documents(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 

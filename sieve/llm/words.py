@@ -60,8 +60,8 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(codes, np.concatenate(([0], np.cumsum(counts))).astype(np.int64), encoded.dictionary)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about SLICE_BYTES of text, at least one row each."""
+def slices(batches: Iterator[pa.RecordBatch], text_column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with up to ``size`` bytes of text, at least one row each."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -70,7 +70,7 @@ def slices(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.R
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
