@@ -37,6 +37,8 @@ from sieve.session import written
 FREQUENT_PAIRS = 1 << 18
 # Text bytes aligned at once; ids, ends and links take many times their room.
 SLICE = 4 << 20
+# Chunks read as one text; tokenizers take longer for each byte of a long one.
+READ_AT_ONCE = 2_500
 ALIGNED_SCHEMA = (
     "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links array<struct<a: int, b: int, times: int>>"
 )
@@ -105,8 +107,10 @@ class AlignedChunks(ChunkLists):
 
     def tokens(self, chunks: list[str]) -> list[tuple[np.ndarray, ...]]:
         """Ids of both sides and their numbers per chunk, read as one text; none for chunks not spelt alike."""
+        if len(chunks) > READ_AT_ONCE:
+            return self.halves(chunks)
         text = "".join(chunks)
-        a = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        a = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
         # Sentence-piece adds the first space by itself, but not to an empty text.
         b = np.array(self.b.encode(text[1:]) or [self.b.piece_to_id("▁")], np.int64)
         if self.a_ids.spell(a) == self.b_ids.spell(b) == text.encode():
@@ -115,6 +119,9 @@ class AlignedChunks(ChunkLists):
             return [(a, b, *(np.diff(stop, prepend=0) for stop in stops), np.zeros(len(chunks), np.int64))]
         if len(chunks) == 1:
             return [(a[:0], b[:0], np.array([0]), np.array([0]), np.array([1]))]
+        return self.halves(chunks)
+
+    def halves(self, chunks: list[str]) -> list[tuple[np.ndarray, ...]]:
         half = len(chunks) // 2
         return self.tokens(chunks[:half]) + self.tokens(chunks[half:])
 
