@@ -16,8 +16,9 @@ document's sketch is its smallest hash values.
 5. Members of long lists that are still outside the list's main group are compared
    with all the others.  A group of n near copies thus costs work in proportion to n.
 
-The chance that two documents at the threshold share too few values to meet is
-below one in a million.  Texts without words link with nothing.
+Two documents miss each other only if 13 of the 16 values one of them retains aren't
+the other's.  At a similarity of 0.8 the chance of that is below one in a million, also
+where one text extends the other.  Texts without words link with nothing.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ from sieve.llm.words import mix, slices, split_words
 from sieve.session import written
 
 INDEXED = 16
-LISTED = 10
+LISTED = 13
 SKETCH = 1024
+# Ids are first told apart by this many hash buckets, of which all can be broadcast.
+ID_BUCKETS = 1 << 20
 # Members of an inverted list that are compared with each other in one block.
 LIST_PART = 512
 
@@ -289,6 +292,16 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -
     return joined.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
+def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose id is among the ``wanted`` ones.
+
+    Most others are dropped by a hash of their id before any text is shuffled.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
+    near = rows.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
+    return near.drop("bucket").join(wanted.select("id").distinct(), "id", "left_semi")
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -309,7 +322,7 @@ def near_duplicate_groups(
         worded.groupBy("set_key").agg(F.min(F.struct("id", "retained")).alias("first")), "classes"
     )
     lists = written(inverted_lists(classes.select("first.*")), "inverted-lists")
-    sets = written(full_sets(rows.join(lists.select("id").distinct(), "id", "left_semi"), width), "shingle-sets")
+    sets = written(full_sets(rows_with_ids(rows, lists), width), "shingle-sets")
 
     def links_in(blocks: DataFrame) -> DataFrame:
         pairs = written(candidate_links(blocks, sets, threshold_percent / 100), "candidates")
