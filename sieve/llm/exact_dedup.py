@@ -113,17 +113,18 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def distinct_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with one row for each distinct text, all columns unchanged."""
+    """The documents with one row for each distinct text, all columns (of any type) unchanged."""
     spark = documents.sparkSession
     _, repeated = fingerprinted(documents, id_column, text_column, scratch_path(spark, "exact-dedup"))
     rows = documents.select(
-        F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.struct("*").alias("row")).alias("entry"),
+        F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id")).alias("name"),
+        F.struct("*").alias("row"),
         normalised(F.col(text_column)).alias("body"),
     ).withColumn("digest", F.sha2("body", 256))
     digests = repeated.select("digest")
-    single = rows.join(digests, "digest", "left_anti").select("entry.row.*")
-    copies = rows.join(digests, "digest", "left_semi").groupBy("digest", "body").agg(F.min("entry").alias("entry"))
-    return single.unionByName(copies.select("entry.row.*"))
+    single = rows.join(digests, "digest", "left_anti").select("row.*")
+    copies = rows.join(digests, "digest", "left_semi").groupBy("digest", "body").agg(F.min_by("row", "name").alias("row"))
+    return single.unionByName(copies.select("row.*"))
 
 
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sieve.llm.chunks import ranges
 from sieve.llm.words import Words, slices, split_words
 
 SEQUENCE = 4096
@@ -33,12 +34,6 @@ BLOCK = 8_192
 CACHED_PARTS = 400_000
 
 
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers start .. start + count - 1 of every range, one range after another."""
-    closed = np.cumsum(counts)
-    return np.arange(closed[-1] if len(closed) else 0) + np.repeat(starts - (closed - counts), counts)
-
-
 class WordTokenizer:
     """Token ids of whole texts, tokenizing each distinct part of a word once.
 
@@ -66,14 +61,15 @@ class WordTokenizer:
         """The parts of each word that the tokenizer treats by themselves.
 
         Printable ASCII is left alone by its normaliser but for the case.  Of other words
-        only closing punctuation is split off, and none that may hold a special token.
+        only closing punctuation is split off, and none that may hold a special token or a
+        dotted capital I, which leaves a mark that joins what follows.
         """
         lowered = pc.ascii_lower(words)
         odd = pc.invert(pc.ascii_is_alpha(words))
         plain = pc.and_(odd, pc.match_substring_regex(words, "^[!-;=-~]+$"))
         other = pc.and_not(odd, plain)
         fine = pc.replace_substring_regex(lowered.filter(plain), self.parts, r"\1 ")
-        closed = pc.replace_substring_regex(words.filter(other), r"^([^<]*\pL)([!-/:;=-@\[-`{-~]+)$", r"\1 \2")
+        closed = pc.replace_substring_regex(words.filter(other), r"^([^<İ]*[^\PLİ])([!-/:;=-@\[-`{-~]+)$", r"\1 \2")
         return split_words(pc.replace_with_mask(pc.replace_with_mask(lowered, plain, fine), other, closed), lower=False)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -75,6 +75,18 @@ def test_exact_copies(documents, nothing):
     assert exact_dedup.exact_copies(nothing).count() == 0 == exact_dedup.distinct_documents(nothing).count()
 
 
+def test_distinct_documents_may_hold_maps(spark):
+    rows = spark.createDataFrame([(2, "a", {"k": 1}), (1, "a", {"k": 2}), (3, "b", None)], "doc_id int, text string, tags map<string, int>")
+    assert sorted((r.doc_id, r.tags) for r in exact_dedup.distinct_documents(rows).collect()) == [(1, {"k": 2}), (3, None)]
+
+
+def test_extended_texts_share_listed_values():
+    # Of two texts at the threshold, one may extend the other; at worst only its own values are rare.
+    retained, listed, apart = near_dedup.INDEXED, near_dedup.LISTED, 0.2
+    missed = sum(math.comb(retained, k) * apart**k * (1 - apart) ** (retained - k) for k in range(listed, retained + 1))
+    assert missed < 1e-6
+
+
 @pytest.mark.parametrize("width, percent, part", [(3, 85, 512), (5, 80, 512), (1, 100, 512), (3, 85, 2), (5, 80, 3)])
 def test_near_duplicate_groups(documents, nothing, monkeypatch, width, percent, part):
     monkeypatch.setattr(near_dedup, "LIST_PART", part)
@@ -154,7 +166,7 @@ def test_special_tokens_and_odd_marks_tokenize_as_a_whole(spark):
     tokenizer = packing.WordTokenizer(packing.tokenizer_path())
     import pyarrow as pa
 
-    texts = ["a<|endoftext|>b É<x>, é…, e\u0301t\u00a0u, don't (ÉTÉ). \x1f!?", "it's 1,234.5 ΑΣ' ⁂"]
+    texts = ["a<|endoftext|>b É<x>, é…, e\u0301t\u00a0u, don't (ÉTÉ). \x1f!?", "it's 1,234.5 ΑΣ' ⁂", "İ? Aİ. İé! aİ... İ"]
     ids, ends = tokenizer.encode(pa.array(texts))
     whole = [i for t in texts for i in [*tokenizer.tokenizer.encode(t, add_special_tokens=False).ids, 1]]
     assert ids.tolist() == whole and ends[-1] == len(whole)
