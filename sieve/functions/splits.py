@@ -37,10 +37,22 @@ def keyed_split(df: DataFrame, key: str, seed: int, train_share: int = TRAIN_SHA
     return df.where(bucket < train_share), df.where(bucket >= train_share)
 
 
-def random_split(df: DataFrame, seed: int, train_share: float = 0.8) -> DataFrame:
+def parquet_position() -> Column:
+    """Where a row is stored: its Parquet file's name and its number in the file.
+
+    For DataFrames just read from Parquet.  It doesn't depend on how files are cut up for
+    tasks, on the size of the cluster or on the folder's path.
+    """
+    return F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+
+
+def random_split(df: DataFrame, seed: int, train_share: float = 0.8, position: Column | None = None) -> DataFrame:
     """``df`` with a column ``side``: 'train' for about ``train_share`` of the rows, else 'test'.
 
-    For data without a key.  Every row is drawn by itself; the same seed gives the same
-    split as long as the stored table is read in the same partitions.
+    For data without a key.  Every row is drawn by itself from the seed and its ``position``
+    (by default that of a row in Parquet), so copies of a row may fall on different sides
+    and the same seed gives the same split of the same files.
     """
-    return df.withColumn("side", F.when(F.rand(seed) < train_share, "train").otherwise("test"))
+    digest = F.md5(F.concat_ws(":", F.lit(seed), parquet_position() if position is None else position))
+    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / 2**32
+    return df.withColumn("side", F.when(draw < train_share, "train").otherwise("test"))

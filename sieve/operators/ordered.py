@@ -21,9 +21,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sieve.session import written
+
 DEFAULT_SLICES = 64
 # Offsets tables have at most this many rows, so broadcasting them is safe.
 MAX_SLICES = 4096
@@ -90,3 +92,20 @@ def prefix_totals(
         *[c for c in df.columns],
         *[(F.col(f"_{v}_local") + F.col(f"_{v}_offset")).alias(f"{v}_before") for v in value_cols],
     )
+
+
+def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position", n_slices: int | None = None) -> DataFrame:
+    """``df`` with its rows numbered from 1 without gaps in ``order``, which no two rows may share.
+
+    Rows are dealt to tasks by ranges of the order and numbered within each range; the few
+    range sizes tell how many rows come before.  No task sees more than its range.
+    """
+    n_slices = n_slices if n_slices is not None else slice_count(df)
+    dealt = df.repartitionByRange(n_slices, *order).withColumn("_slice", F.spark_partition_id())
+    dealt = written(dealt, "numbered-rows")
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = offsets.select("_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    numbered = dealt.withColumn("_within", within).join(F.broadcast(offsets), "_slice")
+    return numbered.select(*df.columns, (F.col("_within") + F.col("_before")).cast("bigint").alias(name))

@@ -104,7 +104,17 @@ def prepare(
     # The cleaned rows feed the dictionary fit, the split and the counts:
     # checkpoint once so the CSV is parsed once and lineage stays short.
     cleaned = clean(source).checkpoint(eager=True)
-    train, test = keyed_split(cleaned, "row_id", CENSUS_SEED)
+    return with_dictionaries(cleaned, *keyed_split(cleaned, "row_id", CENSUS_SEED), train_only_dictionaries, positive_label)
+
+
+def with_dictionaries(
+    cleaned: DataFrame,
+    train: DataFrame,
+    test: DataFrame,
+    train_only_dictionaries: bool = False,
+    positive_label: str | None = None,
+) -> Prepared:
+    """Cleaned rows and their two sides with the nine dictionaries fitted; see prepare()."""
     invalid = "keep" if train_only_dictionaries else "error"
     fitted = StringIndexer(
         inputCols=CENSUS_CATEGORIES + ["income"],
@@ -141,10 +151,10 @@ def classifier_for(model: str, seed: int = CENSUS_SEED):
     raise ValueError(f"unknown census model {model!r}")
 
 
-def scored_test(prepared: Prepared, fitted: PipelineModel) -> DataFrame:
+def scored_test(prepared: Prepared, fitted: PipelineModel, key: str = "row_id") -> DataFrame:
     """Test rows with label, prediction, class-1 raw score and class-1 probability."""
     return fitted.transform(prepared.test).select(
-        "row_id",
+        key,
         "label",
         "prediction",
         models.vector_slot("rawPrediction", 1).alias("raw1"),

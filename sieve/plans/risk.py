@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from sieve.functions.splits import keyed_split
 from sieve.operators import evaluation, models, profile
 from sieve.operators.cleaning import drop_null_rows
+from sieve.operators.significance import logistic_significance
 from sieve.session import scratch_path
-from sieve.sources.heart import heart_rejects, heart_typed
+from sieve.sources.heart import HEART_SCHEMA, heart_rejects, heart_typed
 from sieve.sources.csv_io import read_csv_typed, stage_csv
 from sieve.sources.tables import HEART_FIELDS, read_table
 
@@ -50,11 +51,11 @@ def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_null_rows(risk_frame(parsed_records(spark, tables_dir)))
 
 
-def assembled(clean: DataFrame) -> DataFrame:
-    """record_id, features vector (RISK_FEATURES order) and a double label."""
+def assembled(clean: DataFrame, key: str = "record_id") -> DataFrame:
+    """The key, features vector (RISK_FEATURES order) and a double label."""
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="error")
     return assembler.transform(clean).select(
-        "record_id", "features", F.col(RISK_LABEL).cast("double").alias("label")
+        key, "features", F.col(RISK_LABEL).cast("double").alias("label")
     )
 
 
@@ -127,10 +128,7 @@ def heart_csv_typed_load(spark: SparkSession, tables_dir: str, landing_root: str
     """
     raw = read_table(spark, tables_dir, "heart_records")
     folder = stage_csv(raw, landing_root or scratch_path(spark, "heart-landing"))
-    declared = T.StructType(
-        [T.StructField("record_id", T.LongType())]
-        + [T.StructField(name, T.IntegerType() if t == "int" else T.DoubleType()) for name, t in HEART_FIELDS]
-    )
+    declared = T.StructType([T.StructField("record_id", T.LongType()), *HEART_SCHEMA])
     return read_csv_typed(spark, folder, declared, multi_line=True)
 
 
@@ -257,6 +255,19 @@ def risk_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def risk_factor_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which factors matter for heart disease when all are taken together.
+
+    Coefficient (per raw unit), standard error, z and p-value of every factor that is left
+    after cleaning; null where the records allow no finite estimate.
+    """
+    clean = clean_records(spark, tables_dir).checkpoint(eager=True)
+    factors = [c for c in clean.columns if c not in ("record_id", RISK_LABEL)]
+    found = logistic_significance(clean, factors, RISK_LABEL)
+    rows = [(term, *found.get(term, (None,) * 4)) for term in ("intercept", *factors)]
+    return spark.createDataFrame(rows, "term string, coefficient double, std_error double, z double, p_value double")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the exactly-defined heart queries return, over a
 # view named heart_records.  Tests compare the Spark jobs with them.

@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sieve.session import written
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -76,3 +79,19 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
         .option("multiLine", "true")
         .csv(path)
     )
+
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """``rows`` just read from many-line CSV, stored once, with a column ``position``.
+
+    The position is the file's place in the order of names and the row's number in the file.
+    One task reads a file of many-line records from its first row to its last, so numbers
+    given while reading follow one another and need only be counted from the file's first one.
+    """
+    read = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    kept = written(read, "csv-rows")
+    starts = kept.groupBy("_file").agg(F.min("_row").alias("_start"))
+    # One row a file: ordering them in a single task is cheap.
+    starts = starts.withColumn("_place", F.row_number().over(Window.orderBy("_file")))
+    position = F.concat_ws(":", F.col("_place"), F.col("_row") - F.col("_start"))
+    return kept.join(starts, "_file").withColumn("position", position).drop("_file", "_row", "_start", "_place")

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sieve.functions.parsing import is_missing, parse_as
 from sieve.sources.tables import HEART_FIELDS
 
+# The cells of a study CSV file, bound by position.
+HEART_SCHEMA = T.StructType(
+    [T.StructField(name, T.IntegerType() if t == "int" else T.DoubleType()) for name, t in HEART_FIELDS]
+)
+
 
 def heart_typed(raw: DataFrame, key: str = "record_id") -> DataFrame:
     """Apply the declared heart schema by position to raw text cells.
