@@ -40,15 +40,15 @@ def dedupe_feed(df: DataFrame) -> DataFrame:
 
 
 def feed_events(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Deduplicated feed events; ``columns`` limits what is read and carried.
+    """Deduplicated feed events; without the text unless ``columns`` names it (default: all).
 
-    The dedupe aggregates a struct of every carried column, which the optimizer
-    cannot prune afterwards, so callers name the columns they use and the scan
-    reads only those (redeliveries agree on all of them).
+    The dedupe aggregates a struct of every carried column, which the optimizer cannot
+    prune afterwards.  Only the text is large.  It is compared last, so leaving it out
+    changes no other column, and every caller sees the same delivery of an event.
     """
     rows = feed(spark, tables_dir)
-    if columns is not None:
-        rows = rows.select("event_id", "ingest_time", *[c for c in columns if c not in ("event_id", "ingest_time")])
+    if columns is not None and "comment_text" not in columns:
+        rows = rows.drop("comment_text")
     return dedupe_feed(rows)
 
 

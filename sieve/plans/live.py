@@ -1,9 +1,9 @@
 """Moderation on the live feed: streaming scoring, windowed flag counts, the
-comment-state table, watermark behaviour, score drift, online evaluation
-against human verdicts, and retraining with reviewed feed comments.
+comment-state table, score drift, online evaluation against human verdicts, and
+retraining with reviewed feed comments.
 
 Streaming jobs read the feed as a file stream from the tables folder and keep
-checkpoints, snapshots and models below the session's checkpoint root.
+checkpoints, tables and models below the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -21,25 +21,22 @@ from sieve.plans import text as text_plan
 from sieve.session import scratch_path
 from sieve.sources.tables import COMMENT_LABELS
 from sieve.streaming import feed_jobs
-from sieve.streaming.snapshots import PART, PartedTable
-
-MODEL_FOLDER = "model_folder string"
 
 
 def trained_models(spark: SparkSession, tables_dir: str, root: str) -> PipelineModel:
     """The six text models fitted on all labelled comments, kept below ``root``.
 
     A restarted job finds the models it saved before, so the stream it resumes keeps
-    scoring with the same ones.  A save counts once its commit record is written.
+    scoring with the same ones.  A save counts once its folder is on record.
     """
-    saved = PartedTable(spark, f"{root}/models", MODEL_FOLDER)
-    found = saved.read().first()
+    record = f"{root}/saved-models"
+    found = feed_jobs.stored(spark, record, "folder string").first()
     if found:
-        return PipelineModel.load(found["model_folder"])
+        return PipelineModel.load(found["folder"])
     fitted = text_plan.fit_all_labels(spark, tables_dir)
     folder = f"{root}/models/{uuid.uuid4().hex[:12]}"
     fitted.write().save(folder)
-    saved.commit(0, spark.createDataFrame([(folder, 0)], f"{MODEL_FOLDER}, {PART} int"), [0])
+    spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(record)
     return fitted
 
 
@@ -51,8 +48,8 @@ def stream_score_feed(spark: SparkSession, tables_dir: str, work_root: str | Non
     """Score every feed event once with the six text models, as a restartable stream."""
     root = work_root or scratch_path(spark, "feed-scores")
     model = trained_models(spark, tables_dir, root)
-    log = feed_jobs.scored_event_log(_feed_source(spark, tables_dir), model, COMMENT_LABELS, root)
-    return log.read().select("event_id", "comment_id", "thread_id", "event_time", *COMMENT_LABELS)
+    scored = feed_jobs.scored_events(_feed_source(spark, tables_dir), model, COMMENT_LABELS, root)
+    return scored.select("event_id", "comment_id", "thread_id", "event_time", *COMMENT_LABELS)
 
 
 def stream_thread_flag_windows(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
@@ -65,13 +62,7 @@ def stream_thread_flag_windows(spark: SparkSession, tables_dir: str, work_root:
 def comment_state_upsert(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """The comment-state table after merging the whole feed, batch by batch."""
     root = work_root or scratch_path(spark, "comment-state")
-    return feed_jobs.comment_state(feed_jobs.keep_event_log(_feed_source(spark, tables_dir), root).read())
-
-
-def stream_watermark_drops(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
-    """Per thread and hour: events a one-hour watermark lets a stream count, and those it drops."""
-    root = work_root or scratch_path(spark, "watermark")
-    return feed_jobs.watermark_drops(feed_jobs.keep_event_log(_feed_source(spark, tables_dir), root).read())
+    return feed_jobs.comment_state(feed_jobs.keep_events(_feed_source(spark, tables_dir), root))
 
 
 def _feed_and_test_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, PipelineModel]:

@@ -83,12 +83,16 @@ def run_risk_report(spark: SparkSession, tables_dir: str, max_iter: int = RISK_M
     frame = risk_frame(parsed_records(spark, tables_dir))
     clean = drop_null_rows(frame)
     shape = profile.table_shape(frame, "before").unionByName(profile.table_shape(clean, "after"))
-    nulls = profile.null_counts(frame, [c for c in frame.columns if c != "record_id"])
-    for row in shape.collect():
-        log.info("heart table %s: %d rows, %d columns (%s)", row.stage, row.n_rows, row.n_columns, row.schema)
-    log.info("heart table nulls per column: %s", nulls.first().asDict())
-
+    fields = [c for c in frame.columns if c != "record_id"]
+    # The raw table is read twice: for all counts at once, and for the clean rows.
+    counts = frame.agg(F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in fields)).first().asDict()
+    n_raw = counts.pop("rows")
     data = assembled(clean).checkpoint(eager=True)
+    n_clean = data.count()
+    for stage, n in (("before", n_raw), ("after", n_clean)):
+        log.info("heart table %s: %d rows, %d columns (%s)", stage, n, len(frame.columns), profile.schema_string(frame))
+    log.info("heart table nulls per column: %s", counts)
+
     train, test = keyed_split(data, "record_id", RISK_SEED)
     model = models.logistic(reg_param=0.0, max_iter=max_iter).fit(train)
     scored = model.transform(test).select(
@@ -98,14 +102,14 @@ def run_risk_report(spark: SparkSession, tables_dir: str, max_iter: int = RISK_M
     auc = evaluation.exact_auc(scored, "margin", "label")
     # One-row results are combined with scalar subqueries, never a cross join.
     out = acc.select(
-        frame.select(F.count(F.lit(1))).scalar().alias("n_raw"),
-        data.select(F.count(F.lit(1))).scalar().alias("n_clean"),
+        F.lit(n_raw).cast("bigint").alias("n_raw"),
+        F.lit(n_clean).cast("bigint").alias("n_clean"),
         train.select(F.count(F.lit(1))).scalar().alias("n_train"),
         F.col("n").alias("n_test"),
         F.col("accuracy"),
         auc.select("auc").scalar().alias("auc"),
     )
-    return RiskReport(summary=out, profile=shape, null_counts=nulls, model=model)
+    return RiskReport(summary=out, profile=shape, null_counts=profile.null_counts(frame, fields), model=model)
 
 
 def _train_side(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,35 +1,52 @@
 """Structured Streaming jobs over the comment feed.
 
-Every job merges the arriving rows into an event log: one row per event, that of its
-earliest delivery, whatever the order and size of the micro-batches.  What a job
-reports is computed from its log, so it equals the answer over the whole feed at once.
-Progress is kept in a checkpoint folder and in the log's commit records: a restarted
-job neither loses nor repeats a micro-batch.
-
-The feed is read as a file stream with a declared schema.  Jobs use the
-``availableNow`` trigger: they process everything present, then stop.
+Spark's own keyed state (RocksDB) remembers the earliest delivery of every event.  A
+micro-batch passes on only events that are new or turn out to have arrived earlier, and
+jobs append what they make of them to plain Parquet tables.  The last row written for an
+event is the current one, so a replayed batch changes nothing, and what a job reports
+equals the answer over the whole feed at once, whatever the batches were.  Progress is
+kept in the stream's checkpoint.
+
+Jobs use the ``availableNow`` trigger: they process everything present, then stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions.timeutil import utc_hour_start
 from sieve.operators.text_models import score_text
-from sieve.operators.versions import first_delivery, latest_per_key
+from sieve.operators.versions import latest_per_key
 from sieve.sources.tables import COMMENT_FEED_SCHEMA
-from sieve.streaming.snapshots import PART, PartedTable
 
 FLAG_THRESHOLD = 0.5
 # A window is settled once the feed has been read this far past its end: the
 # feed's stated maximum arrival delay.
 FINAL_AFTER = "3 DAYS"
-PARTS = 64
-FEED_COLUMNS = "event_id bigint, comment_id string, thread_id bigint, author_id bigint, event_time timestamp, ingest_time timestamp, comment_text string"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition's store would otherwise reserve several megabytes of disk at once.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+EVENT_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in COMMENT_FEED_SCHEMA)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB; the session's settings come back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,84 +58,91 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def keep_event_log(
+def first_deliveries(source: DataFrame) -> DataFrame:
+    """The events whose earliest delivery so far came with the current micro-batch.
+
+    All rows of a micro-batch carry its time, which also a replay repeats; as the last field
+    of what is compared, it tells in which batch the earliest delivery was met.
+    """
+    others = [c for c in source.columns if c not in ("event_id", "ingest_time")]
+    timed = source.withColumn("_batch_time", F.current_timestamp())
+    first = timed.groupBy("event_id").agg(F.min(F.struct("ingest_time", *others, "_batch_time")).alias("first"))
+    return first.where(F.col("first._batch_time") == F.current_timestamp()).select("event_id", "first.*").drop("_batch_time")
+
+
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; made empty if it isn't there yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def keep_events(
     source: DataFrame,
     root: str,
-    schema: str = FEED_COLUMNS,
+    schema: str = EVENT_COLUMNS,
     enrich: Callable[[DataFrame], DataFrame] | None = None,
-    after_batch: Callable[[PartedTable, int], None] | None = None,
-) -> PartedTable:
-    """Merge ``source`` into the event log at ``root`` and return the log.
+    after_batch: Callable[[], None] | None = None,
+) -> DataFrame:
+    """Append the events of ``source`` to the table at ``root`` and return all events it holds.
 
-    ``enrich`` computes further columns of ``schema``; it sees only rows that are new or
-    earlier than what the log holds.  Of the log's parts, a batch rewrites those it changes.
+    ``enrich`` computes further columns of ``schema``; it sees every event once, and again
+    only if an earlier delivery of it turns up.
     """
-    log = PartedTable(source.sparkSession, f"{root}/events", schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in log.batches:
-            part = F.pmod(F.xxhash64("event_id"), F.lit(PARTS)).cast("int")
-            arrived = first_delivery(batch, "event_id", "ingest_time").withColumn(PART, part).persist()
-            reached = [r[0] for r in arrived.select(PART).distinct().collect()]
-            known = log.read(reached).select("event_id", F.col("ingest_time").alias("_known"))
-            fresh = arrived.join(known, "event_id", "left").where("_known is null or ingest_time <= _known").drop("_known")
-            rows = (enrich(fresh) if enrich else fresh).select(*_names(schema)).persist()
-            changed = [r[0] for r in rows.select(part.alias(PART)).distinct().collect()]
-            merged = first_delivery(log.read(changed).unionByName(rows), "event_id", "ingest_time")
-            log.commit(batch_id, merged.withColumn(PART, part), changed)
-            arrived.unpersist()
-            rows.unpersist()
+    spark = source.sparkSession
+    events(spark, root, schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = enrich(batch) if enrich else batch
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{root}/events")
         if after_batch:
-            after_batch(log, batch_id)
+            after_batch()
+
+    with state_on_disk(spark):
+        query = (
+            first_deliveries(source)
+            .writeStream.outputMode("update")
+            .foreachBatch(append)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    return events(spark, root, schema)
 
-    query = (
-        source.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return log
 
+def events(spark: SparkSession, root: str, schema: str = EVENT_COLUMNS) -> DataFrame:
+    """The events kept at ``root``, each as the last batch that had news of it left it."""
+    return latest_per_key(stored(spark, f"{root}/events", f"{schema}, batch_id bigint"), "event_id", ["batch_id"]).drop("batch_id")
 
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(", ")]
 
+def score_schema(labels: Sequence[str]) -> str:
+    columns = "event_id bigint, comment_id string, thread_id bigint, event_time timestamp, ingest_time timestamp"
+    return ", ".join([columns, *(f"{label} float" for label in labels)])
 
-def scored_event_log(
-    source: DataFrame,
-    model: PipelineModel,
-    labels: Sequence[str],
-    root: str,
-    after_batch: Callable[[PartedTable, int], None] | None = None,
-) -> PartedTable:
-    """The event log with one 32-bit probability per label instead of the text."""
+
+def scored_events(
+    source: DataFrame, model: PipelineModel, labels: Sequence[str], root: str, after_batch: Callable[[], None] | None = None
+) -> DataFrame:
+    """The events with one 32-bit probability per label instead of the text."""
     keys = ["event_id", "comment_id", "thread_id", "event_time", "ingest_time"]
-    schema = "event_id bigint, comment_id string, thread_id bigint, event_time timestamp, ingest_time timestamp, "
-    return keep_event_log(
-        source,
-        root,
-        schema + ", ".join(f"{label} float" for label in labels),
-        lambda rows: score_text(model, rows, labels, keys),
-        after_batch,
-    )
+    return keep_events(source, root, score_schema(labels), lambda rows: score_text(model, rows, labels, keys), after_batch)
 
 
 # ---------------------------------------------------------------- windows
 
 
-def flag_windows(events: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+def flag_windows(scored: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
     """Events and flagged events per thread and UTC hour of event time."""
     return (
-        events.where("event_time is not null")
+        scored.where("event_time is not null")
         .groupBy("thread_id", utc_hour_start(F.col("event_time")).alias("window_start"))
         .agg(F.count("*").alias("n_events"), F.count_if(F.col("toxic") >= threshold).alias("n_flagged"))
     )
 
 
-def settled_windows(spark: SparkSession, root: str) -> PartedTable:
+def settled_windows(spark: SparkSession, root: str) -> DataFrame:
     """The windows that ``thread_flag_stream`` has emitted, each once."""
-    return PartedTable(spark, f"{root}/settled", "thread_id bigint, window_start timestamp, n_events bigint, n_flagged bigint")
+    return stored(spark, f"{root}/settled", "thread_id bigint, window_start timestamp, n_events bigint, n_flagged bigint")
 
 
 def thread_flag_stream(
@@ -134,33 +158,34 @@ def thread_flag_stream(
     Besides, each window is emitted once to ``settled_windows``, when the greatest
     ingest time read is more than ``final_after`` past its end.
     """
-    settled = settled_windows(source.sparkSession, root)
-
-    def emit(log: PartedTable, batch_id: int) -> None:
-        if batch_id in settled.batches:
+    spark = source.sparkSession
+
+    def emit() -> None:
+        scored = events(spark, root, score_schema(labels))
+        until = stored(spark, f"{root}/events", "ingest_time timestamp").agg(
+            F.max("ingest_time") - F.expr(f"INTERVAL {final_after} 1 HOUR")
+        ).first()[0]
+        since = settled_windows(spark, root).agg(F.max("window_start")).first()[0]
+        if until is None:
             return
-        horizon = log.read().agg((F.max("ingest_time") - F.expr(f"INTERVAL {final_after} 1 HOUR")).alias("h"))
-        due = (
-            flag_windows(log.read(), threshold)
-            .where(F.col("window_start") <= horizon.scalar())
-            .join(settled.read().select("thread_id", "window_start"), ["thread_id", "window_start"], "left_anti")
-            .persist()
-        )
-        settled.commit(batch_id, due.withColumn(PART, F.lit(batch_id)), [] if due.isEmpty() else [batch_id])
-        due.unpersist()
+        # Hours up to the last one emitted are settled; only those that have come due since are counted.
+        due = flag_windows(scored.where(F.col("event_time").isNotNull()), threshold).where(F.col("window_start") <= F.lit(until))
+        if since is not None:
+            due = due.where(F.col("window_start") > F.lit(since))
+        due.write.mode("append").parquet(f"{root}/settled")
 
-    return flag_windows(scored_event_log(source, model, labels, root, emit).read(), threshold)
+    return flag_windows(scored_events(source, model, labels, root, emit), threshold)
 
 
 # ---------------------------------------------------------------- comment state
 
 
-def comment_state(events: DataFrame) -> DataFrame:
+def comment_state(kept: DataFrame) -> DataFrame:
     """The current version of each comment, its number of versions and its first arrival."""
     current = latest_per_key(
-        events.select("comment_id", "event_time", "event_id", "comment_text"), "comment_id", ["event_time", "event_id"], "n_versions"
+        kept.select("comment_id", "event_time", "event_id", "comment_text"), "comment_id", ["event_time", "event_id"], "n_versions"
     )
-    first = events.groupBy("comment_id").agg(F.min("ingest_time").alias("first_ingest"))
+    first = kept.groupBy("comment_id").agg(F.min("ingest_time").alias("first_ingest"))
     return current.join(first, "comment_id").select(
         "comment_id", "event_id", "event_time", "comment_text", "n_versions", "first_ingest"
     )
@@ -169,22 +194,34 @@ def comment_state(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- watermark
 
 
-def watermark_drops(events: DataFrame, delay: str = "1 HOUR") -> DataFrame:
+def watermark_drops(source: DataFrame, arrived: DataFrame, root: str, delay: str = "1 hour") -> DataFrame:
     """Per thread and event-time hour: events a stream with this watermark counts, and those it drops.
 
-    The watermark is the greatest event time that arrived in earlier minutes, less
-    ``delay``; an event is dropped when its hour ended before that.  The running
-    maximum sees one row per minute of arrivals, whatever their number.
+    ``source`` is the stream and ``arrived`` the same events as a table.  Spark drops an event
+    whose hour had ended before the watermark in force when it came, so what is missing from
+    the streamed counts is what the watermark cost.
     """
-    timed = events.where("event_time is not null").withColumn("minute", F.date_trunc("minute", "ingest_time"))
-    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    marks = timed.groupBy("minute").agg(F.max("event_time").alias("latest")).select(
-        "minute", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark")
-    )
-    window = utc_hour_start(F.col("event_time"))
-    late = F.coalesce(window + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"), F.lit(False))
-    return (
-        timed.join(marks, "minute")
-        .groupBy("thread_id", window.alias("window_start"))
-        .agg(F.count_if(~late).alias("n_counted"), F.count_if(late).alias("n_dropped"))
+    spark = source.sparkSession
+    schema = "thread_id bigint, window_start timestamp, n_counted bigint, batch_id bigint"
+    stored(spark, f"{root}/counts", schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("thread_id", "window.start", "n_counted", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        rows.withColumnRenamed("start", "window_start").write.mode("append").parquet(f"{root}/counts")
+
+    counts = source.withWatermark("event_time", delay).groupBy("thread_id", F.window("event_time", "1 hour")).agg(F.count("*").alias("n_counted"))
+    with state_on_disk(spark):
+        query = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(append)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    counted = stored(spark, f"{root}/counts", schema).groupBy("thread_id", "window_start").agg(F.max("n_counted").alias("n_counted"))
+    total = arrived.where("event_time is not null").groupBy("thread_id", utc_hour_start(F.col("event_time")).alias("window_start"))
+    found = F.coalesce("n_counted", F.lit(0))
+    return total.agg(F.count("*").alias("n")).join(counted, ["thread_id", "window_start"], "left").select(
+        "thread_id", "window_start", found.alias("n_counted"), (F.col("n") - found).alias("n_dropped")
     )

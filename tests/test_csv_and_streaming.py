@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import datetime
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from sieve.plans import feed, live
 from sieve.sources.csv_io import read_csv_inferred, read_csv_typed, stage_csv
 from sieve.sources.tables import COMMENTS_TRAIN_SCHEMA
 from sieve.streaming import feed_jobs
-from sieve.streaming.snapshots import PART, PartedTable
 from tests.compare import spark_rows
 
 
@@ -50,38 +48,32 @@ def test_comment_state_is_the_batch_answer_for_any_batches(spark, data_root, scr
     tables = f"{data_root}/odd"
     raw = feed.feed(spark, tables)
     raw.repartition(files).write.parquet(f"{scratch}/comment_feed.parquet")
-    events = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/comment_feed.parquet", 1), f"{scratch}/log")
-    state = feed_jobs.comment_state(events.read())
+    stream = lambda: feed_jobs.feed_stream(spark, f"{scratch}/comment_feed.parquet", 1)
+    events = feed_jobs.keep_events(stream(), f"{scratch}/log")
+    state = feed_jobs.comment_state(events)
+    assert events.select(*raw.columns).exceptAll(feed.feed_dedupe_redeliveries(spark, tables).select(*raw.columns)).isEmpty()
     expected = feed.latest_comment_version(spark, tables).join(
         raw.groupBy("comment_id").agg(F.min("ingest_time").alias("first_ingest")), "comment_id"
     )
     assert sorted(spark_rows(state)) == sorted(spark_rows(expected.select(*state.columns)))
     # A restart finds nothing new and changes nothing.
-    again = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/comment_feed.parquet", 1), f"{scratch}/log")
-    assert again.places == events.places
+    rows = spark.read.parquet(f"{scratch}/log/events").count()
+    again = feed_jobs.keep_events(stream(), f"{scratch}/log")
+    assert spark.read.parquet(f"{scratch}/log/events").count() == rows
+    assert again.count() == feed.feed_events(spark, tables).count()
 
 
-def test_a_batch_rewrites_only_the_parts_it_touches(spark, sf0001, scratch):
-    rows = feed.feed(spark, sf0001)
-    rows.write.parquet(f"{scratch}/feed")
-    before = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/feed"), f"{scratch}/log").places.copy()
-    rows.limit(1).withColumn("event_id", F.lit(-1).cast("bigint")).write.mode("append").parquet(f"{scratch}/feed")
-    log = feed_jobs.keep_event_log(feed_jobs.feed_stream(spark, f"{scratch}/feed"), f"{scratch}/log")
-    assert sum(place != before.get(part) for part, place in log.places.items()) == 1
-    assert log.read().count() == feed.feed_events(spark, sf0001).count() + 1
-
-
-def test_half_written_commits_do_not_stop_a_restart(spark, scratch):
-    table = PartedTable(spark, f"{scratch}/t", "id bigint")
-    rows = spark.range(3).withColumn(PART, F.lit(0))
-    table.commit(0, rows, [0])
-    # What a crash leaves behind: data without a record, and a record that was never finished.
-    rows.write.partitionBy(PART).parquet(f"{scratch}/t/batch-000000000001-dead")
-    os.makedirs(f"{scratch}/t/_commits/000000000001-dead/_temporary/0")
-    reopened = PartedTable(spark, f"{scratch}/t", "id bigint")
-    assert reopened.batches == {0} and reopened.read().count() == 3
-    reopened.commit(1, rows.where("id = 0"), [0])
-    assert PartedTable(spark, f"{scratch}/t", "id bigint").read().count() == 1
+def test_only_news_of_an_event_passes(spark, scratch):
+    # Made-up deliveries: a later copy, then an earlier one, then a new event.
+    at = lambda minute: datetime.datetime(2026, 3, 1, 12, minute)
+    event = lambda i, minute, text: (i, "c", 1, None, at(0), at(minute), text)
+    passed = []
+    for deliveries in ([event(1, 5, "first")], [event(1, 9, "late"), event(1, 5, "first")], [event(1, 3, "early")], [event(2, 9, "new")]):
+        spark.createDataFrame(deliveries, feed_jobs.COMMENT_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        seen = lambda rows: (passed.append([r.comment_text for r in rows.collect()]), rows)[1]
+        kept = feed_jobs.keep_events(feed_jobs.feed_stream(spark, f"{scratch}/feed"), f"{scratch}/log", enrich=seen)
+    assert [texts for texts in passed if texts] == [["first"], ["early"], ["new"]]
+    assert sorted(r.comment_text for r in kept.collect()) == ["early", "new"]
 
 
 def test_scoring_stream_scores_each_event_once(spark, sf0001, scratch):
@@ -96,7 +88,7 @@ def test_flag_windows_count_every_event_and_settle_once(spark, sf0001, scratch):
     windows = live.stream_thread_flag_windows(spark, sf0001, f"{scratch}/flags")
     volume = feed.thread_hourly_volume(spark, sf0001).select("thread_id", "window_start", "n_events")
     assert sorted(spark_rows(windows.select("thread_id", "window_start", "n_events"))) == sorted(spark_rows(volume))
-    settled = feed_jobs.settled_windows(spark, f"{scratch}/flags").read()
+    settled = feed_jobs.settled_windows(spark, f"{scratch}/flags")
     assert 0 < settled.count() == settled.select("thread_id", "window_start").distinct().count() <= windows.count()
     assert settled.exceptAll(windows).count() == 0
 
@@ -112,16 +104,19 @@ def test_typed_csv_scan_agrees_with_strict_cell_parser(spark, data_root):
         assert via_parser.exceptAll(via_csv).count() == 0
 
 
-def test_watermark_drops_events_an_hour_behind(spark):
+def test_watermark_drops_events_an_hour_behind(spark, scratch):
     start = datetime.datetime(2026, 3, 1, 12)
     at = lambda minutes: start + datetime.timedelta(minutes=minutes)
-    # Minutes after noon of posting and arrival: the third event's hour had been over for
-    # more than an hour when it came, the fourth's had not.
-    times = [(0, 0), (185, 185), (30, 190), (90, 190), (None, 191)]
-    rows = [(i, 1, None if posted is None else at(posted), at(arrived)) for i, (posted, arrived) in enumerate(times)]
-    events = spark.createDataFrame(rows, "event_id bigint, thread_id bigint, event_time timestamp, ingest_time timestamp")
-    found = {r.window_start: (r.n_counted, r.n_dropped) for r in feed_jobs.watermark_drops(events).collect()}
-    assert found == {at(0): (1, 1), at(60): (0, 1), at(180): (1, 0)}
+    # Made-up arrivals, minutes after noon: in the last batch, the hour of the first event had
+    # been over for more than an hour, that of the second had not.  A watermark moved by one
+    # batch drops events from the next but one on.
+    batches = [[0], [185], [186], [30, 130, None]]
+    for i, posted in enumerate(batches):
+        rows = [(10 * i + k, "c", 1, None, None if m is None else at(m), at(200 + i), "x") for k, m in enumerate(posted)]
+        spark.createDataFrame(rows, feed_jobs.COMMENT_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    source = feed_jobs.feed_stream(spark, f"{scratch}/feed", 1)
+    drops = feed_jobs.watermark_drops(source, spark.read.parquet(f"{scratch}/feed"), f"{scratch}/work")
+    assert {r.window_start: (r.n_counted, r.n_dropped) for r in drops.collect()} == {at(0): (1, 1), at(120): (1, 0), at(180): (2, 0)}
 
 
 def test_line_breaks_survive_staging_and_do_not_parse_as_numbers(spark, scratch):
