@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,12 @@ from pyspark.sql import functions as F
 from sieve.llm.words import slices, split_words
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 8
-# A longer run of letters is cut into stretches of this length, each segmented by itself.
-LONGEST_STRETCH = 64
+# Sentencepiece makes no longer pieces unless it is told to.
+LONGEST_PIECE = 16
+# Words up to this length are scored side by side; longer runs of letters one by one.
+SHORT_WORD = 64
+# Letters of a long run that are looked up in the vocabulary at once.
+RUN_PART = 1 << 16
 UNKNOWN = 1e-7
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,14 +44,16 @@ class LanguageModel:
 
 
 def vocabulary(model_file: str) -> np.ndarray:
-    """Sorted hashes of the lower-case pieces of a sentencepiece model, up to LONGEST_PIECE characters."""
+    """Sorted hashes of all lower-case pieces of a sentencepiece model."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = [
         model.id_to_piece(i)
         for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
     ]
-    pieces = sorted({p for p in pieces if p == p.lower() and len(p) <= LONGEST_PIECE})
+    pieces = sorted({p for p in pieces if p == p.lower()})
+    if max(map(len, pieces)) > LONGEST_PIECE:
+        raise ValueError(f"the vocabulary has pieces of more than {LONGEST_PIECE} characters")
     return np.unique([piece_hashes(_letters(p), len(p))[0] for p in pieces])
 
 
@@ -55,38 +61,47 @@ def _letters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
 
 
+def _hashes_by_length(letters: np.ndarray) -> Iterator[np.ndarray]:
+    """For lengths 1, 2, 3 and so on: the hash of the letters that start at each position."""
+    out = np.zeros(len(letters), np.uint64)
+    for k in range(LONGEST_PIECE):
+        out = (out[: max(len(letters) - k, 0)] ^ letters[k:]) * FACTOR
+        out ^= out >> np.uint64(29)
+        yield out
+
+
 def piece_hashes(letters: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` letters that start at each position."""
-    out = np.zeros(max(len(letters) - length + 1, 0), np.uint64)
-    for k in range(length):
-        out = (out ^ letters[k : k + len(out)]) * FACTOR
-        out ^= out >> np.uint64(29)
-    return out
+    return next(islice(_hashes_by_length(letters), length - 1, None))
+
+
+def pieces_found(letters: np.ndarray, pieces: np.ndarray) -> list[np.ndarray]:
+    """Per length and position the piece that starts there, else -1."""
+    # Few letters start a piece of a given length; the first 20 bits of the hash rule out most others.
+    begins, shift = np.zeros(1 << 20, bool), np.uint64(44)
+    begins[pieces >> shift] = True
+    found = []
+    for hashes in _hashes_by_length(letters):
+        likely = np.flatnonzero(begins[hashes >> shift])
+        at = np.minimum(np.searchsorted(pieces, hashes[likely]), len(pieces) - 1)
+        found.append(np.full(len(hashes), -1, np.int32))
+        found[-1][likely] = np.where(pieces[at] == hashes[likely], at, -1)
+    return found
 
 
 class Lattice:
     """All pieces found in a list of words, ready for forward and backward passes."""
 
     def __init__(self, words: list[str], pieces: np.ndarray):
-        letters = _letters("".join("▁" + w for w in words))
         lengths = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
-        starts = np.concatenate(([0], np.cumsum(lengths)))[:-1]
-        cuts = -(-lengths // LONGEST_STRETCH)
-        self.word = np.repeat(np.arange(len(words)), cuts)
-        turn = np.arange(len(self.word)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-        start = starts[self.word] + turn * LONGEST_STRETCH
-        length = np.minimum(lengths[self.word] - turn * LONGEST_STRETCH, LONGEST_STRETCH)
-        order = np.argsort(-length, kind="stable")  # the stretches that reach a position come first
-        self.word, self.start, self.length = self.word[order], start[order], length[order]
-        self.active = np.searchsorted(-self.length, -np.arange(self.length[0] + 1), side="right") if len(order) else []
-        self.found = []
-        for n in range(1, LONGEST_PIECE + 1):
-            hashes = piece_hashes(letters, n)
-            at = np.minimum(np.searchsorted(pieces, hashes), len(pieces) - 1)
-            self.found.append(np.where(pieces[at] == hashes, at, -1).astype(np.int32))
+        starts = np.cumsum(lengths) - lengths
+        self.word = np.argsort(-lengths, kind="stable")  # the words that reach a position come first
+        self.start, self.length = starts[self.word], lengths[self.word]
+        self.active = np.searchsorted(-self.length, -np.arange(self.length[0] + 1), side="right") if len(words) else []
+        self.found = pieces_found(_letters("".join("▁" + w for w in words)), pieces)
 
     def spans(self, end: int) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(length, stretches, piece of each) of the pieces that end at ``end``."""
+        """(length, words, piece of each) of the pieces that end at ``end``."""
         n = self.active[end]
         for size in range(1, min(LONGEST_PIECE, end) + 1):
             yield size, n, self.found[size - 1][self.start[:n] + end - size]
@@ -98,33 +113,79 @@ def _chance(chances: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
 
 def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     """log P(word | language), one row per word."""
+    short = np.fromiter((len(w) < SHORT_WORD for w in words), bool, len(words))
+    out = np.zeros((len(words), len(model.languages)))
+    out[short] = short_word_scores([w for w in words if len(w) < SHORT_WORD], model)
+    for i in np.flatnonzero(~short):
+        out[i] = run_score(words[i], model)
+    return out
+
+
+def short_word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
+    """log P(word | language) by one forward pass over all words together."""
     out = np.zeros((len(words), len(model.languages)))
     if not words:
         return out
     lattice = Lattice(words, model.pieces)
-    stretches = len(lattice.start)
-    recent = np.zeros((LONGEST_PIECE + 1, stretches, len(model.languages)))
+    recent = np.zeros((LONGEST_PIECE + 1, len(words), len(model.languages)))
     recent[0] = 1.0
-    scale = np.zeros(stretches)
-    logs = np.zeros((stretches, len(model.languages)))
+    scale = np.zeros(len(words))
     for end in range(1, lattice.length[0] + 1):
         n = lattice.active[end]
         total = np.zeros((n, len(model.languages)))
         for size, _, piece in lattice.spans(end):
-            total += recent[(end - size) % (LONGEST_PIECE + 1), :n] * _chance(model.chances, piece, size)
+            before = recent[(end - size) % (LONGEST_PIECE + 1), :n]
+            if size == 1:
+                total += before * _chance(model.chances, piece, size)
+            elif len(hit := np.flatnonzero(piece >= 0)):
+                total[hit] += before[hit] * model.chances[piece[hit]]
         recent[end % (LONGEST_PIECE + 1), :n] = total
         done = slice(lattice.active[end + 1] if end < lattice.length[0] else 0, n)
-        logs[done] = np.log(np.maximum(total[done], 1e-300)) + scale[done, None]
-        if end % LONGEST_PIECE == 0:
+        out[lattice.word[done]] = np.log(np.maximum(total[done], 1e-300)) + scale[done, None]
+        if end % 8 == 0:
             top = total.max(axis=1)
             recent[:, :n] /= top[:, None]
             scale[:n] += np.log(top)
-    np.add.at(out, lattice.word, logs)
     return out
 
 
+def run_score(word: str, model: LanguageModel) -> np.ndarray:
+    """log P(word | language) of one long run of letters, in flat memory.
+
+    The chance of everything up to a position is passed on along each piece that starts
+    there, over the whole run, so no segmentation is left out.
+    """
+    ring = np.zeros((LONGEST_PIECE + 1, len(model.languages)))
+    ring[0], logs = 1.0, np.zeros(len(model.languages))
+    text = "▁" + word
+    for start in range(0, len(text), RUN_PART):
+        found = pieces_found(_letters(text[start : start + RUN_PART + LONGEST_PIECE]), model.pieces)
+        count = min(RUN_PART, len(text) - start)
+        table = np.full((count, LONGEST_PIECE), -1, np.int32)
+        for size, pieces in enumerate(found):
+            table[: len(pieces), size] = pieces[:count]
+        at, size = np.nonzero(table >= 0)
+        bounds = np.searchsorted(at, np.arange(count + 1)).tolist()
+        pieces, known = table[at, size], (table[:, 0] >= 0).tolist()
+        for i in range(count):
+            here = (start + i) % (LONGEST_PIECE + 1)
+            now = ring[here].copy()
+            ring[here] = 0.0
+            if i % 8 == 0:
+                logs += np.log(now)
+                ring /= now
+                now = np.ones_like(now)
+            hit = slice(bounds[i], bounds[i + 1])
+            ring[(here + 1 + size[hit]) % (LONGEST_PIECE + 1)] += now * model.chances[pieces[hit]]
+            if not known[i]:
+                ring[(here + 1) % (LONGEST_PIECE + 1)] += now * UNKNOWN
+    return logs + np.log(ring[len(text) % (LONGEST_PIECE + 1)])
+
+
 def fit_language(words: list[str], counts: np.ndarray, pieces: np.ndarray, passes: int = 3) -> np.ndarray:
-    """Piece probabilities of one language by expectation maximisation over word counts."""
+    """Piece probabilities of one language by expectation maximisation over the counts of short words."""
+    short = np.fromiter((len(w) < SHORT_WORD for w in words), bool, len(words))
+    words, counts = [w for w in words if len(w) < SHORT_WORD], counts[short]
     chances = np.full((len(pieces), 1), 1.0 / len(pieces))
     part = 20_000
     lattices = [(Lattice(words[i : i + part], pieces), counts[i : i + part]) for i in range(0, len(words), part)]

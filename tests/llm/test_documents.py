@@ -213,7 +213,7 @@ def test_model_scores_equal_the_formula(documents, nothing):
     assert empty.tokens == 0 and language_model.scored_texts(documents, empty).where("score = 0").count() == len(texts)
 
 
-def test_word_chance_is_the_sum_over_all_segmentations():
+def test_word_chance_is_the_sum_over_all_segmentations(monkeypatch):
     import numpy as np
 
     pieces = language_id.vocabulary(language_id.vocabulary_path())
@@ -231,6 +231,19 @@ def test_word_chance_is_the_sum_over_all_segmentations():
     words = ["the", "a", "station", "évident", "中abc"]
     assert language_id.word_scores(words, model)[:, 0].tolist() == pytest.approx([math.log(whole("▁" + w)) for w in words])
 
+    def whole_run(text):
+        logs = [0.0]
+        for end in range(1, len(text) + 1):
+            ways = [(logs[end - n], piece(text[end - n : end])) for n in range(1, min(end, language_id.LONGEST_PIECE) + 1)]
+            top = max(log for log, _ in ways)
+            logs.append(top + math.log(sum(math.exp(log - top) * chance for log, chance in ways)))
+        return logs[-1]
+
+    # Letters without spaces, with the vocabulary's longest pieces in them, read in parts.
+    monkeypatch.setattr(language_id, "RUN_PART", 50)
+    runs = ["administration" * 20, "中文字符" * 40 + "straightforwardinterpretation", "a" * 63, "b" * 64]
+    assert language_id.word_scores(runs, model)[:, 0].tolist() == pytest.approx([whole_run("▁" + w) for w in runs])
+
 
 def test_language_of_held_out_texts(spark, nothing):
     common = {"en": "the of and to in is that it was for with as his on be at by", "de": "der die und in den von zu das mit sich des auf ist im dem nicht"}
