@@ -3,8 +3,8 @@
 A rule such as ``example.net/en/`` covers its host, all subdomains and every path that
 starts with its own; of several, the longest wins.  URLs without a rule are judged by
 gradient-boosted trees trained on the URLs that have one.  The features look at the
-address only: length, depth, digits, entropy, parameters, and how labelled URLs with
-the same host ending were judged.  Everything runs as DataFrame expressions and MLlib.
+address only: length, depth, digits, entropy, parameters, and how labelled URLs of other
+hosts with the same ending were judged.  Everything runs as DataFrame expressions and MLlib.
 
 Defined results: a null URL or one without ``://`` has an empty host and path.  Where
 the rules label only one class, that class is the verdict; where they label nothing,
@@ -92,14 +92,23 @@ def lexical_features(urls: DataFrame) -> DataFrame:
 
 
 def with_ending_statistics(urls: DataFrame) -> DataFrame:
-    """Add the smoothed share of blocked URLs among the labelled ones with the same host ending."""
+    """Add the smoothed share of blocked URLs among other hosts' labelled ones with the same ending.
+
+    An ending whose labelled URLs all share one verdict tells nothing about URLs that no rule
+    covers, so it counts as unknown (0.5), as does one that only the URL's own host has.
+    """
     for ending in ("last_label", "last_two"):
-        judged = (
-            urls.where("label is not null")
-            .groupBy(ending)
-            .agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias(f"{ending}_blocked"))
+        by_host = urls.where("label is not null").groupBy(ending, "host").agg(F.sum("label").alias("own_blocked"), F.count("*").alias("own"))
+        both = by_host.groupBy(ending).agg(F.sum("own_blocked").alias("all_blocked"), F.sum("own").alias("all"))
+        both = both.where("all_blocked > 0 and all_blocked < all")
+        others = lambda every, own: F.col(every) - F.coalesce(own, F.lit(0))
+        share = (others("all_blocked", "own_blocked") + 1) / (others("all", "own") + 2)
+        urls = (
+            urls.join(both, ending, "left")
+            .join(by_host, [ending, "host"], "left")
+            .withColumn(f"{ending}_blocked", F.coalesce(share, F.lit(0.5)))
+            .drop("own_blocked", "own", "all_blocked", "all")
         )
-        urls = urls.join(judged, ending, "left").fillna(0.5, [f"{ending}_blocked"])
     return urls
 
 

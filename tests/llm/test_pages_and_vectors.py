@@ -93,6 +93,17 @@ def test_trees_learn_from_the_address(spark):
     assert right >= 0.9 * len(found)
 
 
+def test_one_sided_endings_do_not_decide(spark):
+    # Made-up hosts: rules block all labelled .com addresses and allow all .org ones.
+    rng = random.Random(7)
+    spam = lambda: f"/{rng.randrange(10**15)}?a={rng.randrange(10**9)}"
+    rows = [(i, f"http://bad.com{spam()}" if i % 2 else "http://good.org/about") for i in range(200)]
+    rows += [(1000 + i, f"http://new.{('com', 'org')[i % 4 // 2]}{spam() if i % 2 else '/home'}") for i in range(40)]
+    frame = spark.createDataFrame(rows, "page_id bigint, url string")
+    found = url_filter.judged_urls(frame, {"bad.com/": "block", "good.org/": "allow"}).where("page_id >= 1000").collect()
+    assert all((r.verdict == "block") == bool(r.page_id % 2) for r in found)
+
+
 def test_warc_derivatives(spark):
     page = "<html><head><title>T &amp; U</title><style>p{}</style></head><body><!-- no --><p>One<br>two&nbsp;three</p><script>x()</body>"
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Made-Up: yes\r\n"
