@@ -5,9 +5,9 @@ document's sketch is its smallest hash values.
 
 1. Documents with equal shingle sets collapse to the one with the smallest id.
 2. Inverted lists say which documents retain the same value among their smallest
-   ``INDEXED`` ones.  Near copies share most of those values, so each document need
-   only be listed under its rarest ones (prefix filtering): passages that many
-   documents quote do not bring them together.
+   ``INDEXED`` ones.  Near copies share most of those values, so documents that share
+   fewer with any others are left out, and each need only be listed under its rarest
+   ones (prefix filtering): passages that many documents quote do not bring them together.
 3. Every list is cut into parts of bounded size, and the members of each part are
    compared: the overlap of two sketches inside the sketch of their union estimates
    the Jaccard similarity (it is exact for sets that fit into a sketch).
@@ -16,13 +16,14 @@ document's sketch is its smallest hash values.
 5. Members of long lists that are still outside the list's main group are compared
    with all the others.  A group of n near copies thus costs work in proportion to n.
 
-Two documents miss each other only if 13 of the 16 values one of them retains aren't
-the other's.  At a similarity of 0.8 the chance of that is below one in a million, also
-where one text extends the other.  Texts without words link with nothing.
+So many values are listed that two documents at the threshold miss each other with a
+chance below one in a million, also where one text extends the other (see values_listed).
+Texts without words link with nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,8 @@ from sieve.llm.components import connected_components
 from sieve.llm.words import mix, slices, split_words
 from sieve.session import written
 
-INDEXED = 16
-LISTED = 13
+INDEXED = 32
+MISSED = 1e-6
 SKETCH = 1024
 # Ids are first told apart by this many hash buckets, of which all can be broadcast.
 ID_BUCKETS = 1 << 20
@@ -102,16 +103,30 @@ def full_sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(build, "id bigint, n_shingles bigint, sketch binary, shingles binary")
 
 
-def inverted_lists(representatives: DataFrame) -> DataFrame:
+def values_listed(threshold: float) -> int:
+    """Under how many of its ``INDEXED`` values a document is listed.
+
+    Of a text's values, those that a longer text at the threshold doesn't share are at worst
+    its rarest.  As many are listed as are all unshared with a chance below ``MISSED``.
+    """
+    apart = [math.comb(INDEXED, k) * (1 - threshold) ** k * threshold ** (INDEXED - k) for k in range(INDEXED + 1)]
+    return next(n for n in range(1, INDEXED + 1) if sum(apart[n:]) < MISSED)
+
+
+def inverted_lists(representatives: DataFrame, threshold: float) -> DataFrame:
     """(group_key, id, members): which documents retain the same rare value, and how many do."""
+    rarest = values_listed(threshold)
+    # Near copies share all values but those; of small sets, which are retained whole, the threshold's share.
+    needed = F.least(F.floor(F.size("values") * threshold), F.lit(INDEXED - rarest + 1))
     listed = representatives.select("id", F.explode("retained").alias("group_key"))
     sizes = listed.groupBy("group_key").agg(F.count("*").alias("members"))
     # Rarest first: values of one document only come before all others, and lead nowhere.
     ranked = (
         listed.join(sizes, "group_key")
         .groupBy("id")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("members", "group_key"))), 1, LISTED).alias("rare"))
-        .select("id", F.explode("rare").alias("entry"))
+        .agg(F.sort_array(F.collect_list(F.struct("members", "group_key"))).alias("values"))
+        .where(F.size(F.filter("values", lambda v: v["members"] > 1)) >= needed)
+        .select("id", F.explode(F.slice("values", 1, rarest)).alias("entry"))
         .where("entry.members > 1")
         .select("id", F.col("entry.group_key").alias("group_key"))
     )
@@ -321,7 +336,7 @@ def near_duplicate_groups(
     classes = written(
         worded.groupBy("set_key").agg(F.min(F.struct("id", "retained")).alias("first")), "classes"
     )
-    lists = written(inverted_lists(classes.select("first.*")), "inverted-lists")
+    lists = written(inverted_lists(classes.select("first.*"), threshold_percent / 100), "inverted-lists")
     sets = written(full_sets(rows_with_ids(rows, lists), width), "shingle-sets")
 
     def links_in(blocks: DataFrame) -> DataFrame:

@@ -80,11 +80,19 @@ def test_distinct_documents_may_hold_maps(spark):
     assert sorted((r.doc_id, r.tags) for r in exact_dedup.distinct_documents(rows).collect()) == [(1, {"k": 2}), (3, None)]
 
 
-def test_extended_texts_share_listed_values():
-    # Of two texts at the threshold, one may extend the other; at worst only its own values are rare.
-    retained, listed, apart = near_dedup.INDEXED, near_dedup.LISTED, 0.2
-    missed = sum(math.comb(retained, k) * apart**k * (1 - apart) ** (retained - k) for k in range(listed, retained + 1))
-    assert missed < 1e-6
+def test_texts_that_extend_others_are_found(spark):
+    # Made-up texts at the threshold: each is the start of another one a quarter longer.
+    rng = random.Random(12)
+    rows = []
+    for i in range(300):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(129)]
+        if i % 3 == 0:  # or short, and different in the last word
+            rows += [(2 * i, " ".join(words[:17])), (2 * i + 1, " ".join([*words[:16], "other"]))]
+            continue
+        rows += [(2 * i, " ".join(words[:104])), (2 * i + 1, " ".join(words))]
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+    assert near_dedup.values_listed(1.0) == 1 < near_dedup.values_listed(0.85) < near_dedup.values_listed(0.8)
 
 
 @pytest.mark.parametrize("width, percent, part", [(3, 85, 512), (5, 80, 512), (1, 100, 512), (3, 85, 2), (5, 80, 3)])
