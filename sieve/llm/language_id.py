@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 LONGEST_PIECE = 16
 # Words up to this length are scored side by side; longer runs of letters one by one.
 SHORT_WORD = 64
+# Short words scored at once, which bounds a worker's memory.
+WORDS_AT_ONCE = 20_000
 # Letters of a long run that are looked up in the vocabulary at once.
 RUN_PART = 1 << 16
 UNKNOWN = 1e-7
@@ -115,7 +117,10 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     """log P(word | language), one row per word."""
     short = np.fromiter((len(w) < SHORT_WORD for w in words), bool, len(words))
     out = np.zeros((len(words), len(model.languages)))
-    out[short] = short_word_scores([w for w in words if len(w) < SHORT_WORD], model)
+    places = np.flatnonzero(short)
+    for start in range(0, len(places), WORDS_AT_ONCE):
+        part = places[start : start + WORDS_AT_ONCE]
+        out[part] = short_word_scores([words[i] for i in part], model)
     for i in np.flatnonzero(~short):
         out[i] = run_score(words[i], model)
     return out
