@@ -40,6 +40,8 @@ from sieve.session import written
 INDEXED = 32
 MISSED = 1e-6
 SKETCH = 1024
+# Text bytes whose shingles a worker holds at once.
+SLICE = 2 << 20
 # Ids are first told apart by this many hash buckets, of which all can be broadcast.
 ID_BUCKETS = 1 << 20
 # Members of an inverted list that are compared with each other in one block.
@@ -69,7 +71,7 @@ def fingerprints(documents: DataFrame, width: int) -> DataFrame:
     """(id, n_shingles, set_key, retained) of ``documents(id, text)``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             sets = list(shingle_sets(batch.column("text"), width))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -88,7 +90,7 @@ def full_sets(documents: DataFrame, width: int) -> DataFrame:
     """(id, n_shingles, sketch, shingles) of ``documents(id, text)``; shingles is the whole set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             sets = list(shingle_sets(batch.column("text"), width))
             yield pa.RecordBatch.from_arrays(
                 [
