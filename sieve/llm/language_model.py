@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm.arrays import map_array, store_array
+from sieve.llm.hash_tables import HashTables, store_table
 from sieve.llm.words import mix, slices, split_words
 from sieve.session import scratch_path
 
@@ -71,16 +71,14 @@ def store_level(folder: str, level: str, shard: int, before: np.ndarray, word: n
     """Write a shard's combined pairs and the totals by first part; returns how many pairs count 1 to 4."""
     keys = pair_keys(before, word)
     once = counts == 1
-    store_array(folder, f"{level}-once-{shard}", keys[once])
-    store_array(folder, f"{level}-{shard}", keys[~once])
-    store_array(folder, f"{level}-counts-{shard}", counts[~once].astype(np.uint32))
+    store_table(folder, f"{level}-once-{shard}", keys[once])
+    store_table(folder, f"{level}-{shard}", keys[~once], counts[~once])
     order = np.argsort(before, kind="stable")
     firsts, at = np.unique(before[order], return_index=True)
     stats = np.stack([np.add.reduceat(x[order].astype(np.int64), at) for x in (counts, once, counts == 2, counts > 2)], axis=1)
     single = stats[:, 0] == 1
-    store_array(folder, f"{level}-firsts-once-{shard}", firsts[single])
-    store_array(folder, f"{level}-firsts-{shard}", firsts[~single])
-    store_array(folder, f"{level}-stats-{shard}", stats[~single].astype(np.uint32))
+    store_table(folder, f"{level}-firsts-once-{shard}", firsts[single])
+    store_table(folder, f"{level}-firsts-{shard}", firsts[~single], stats[~single])
     return [int((counts == k).sum()) for k in range(1, 5)]
 
 
@@ -98,13 +96,33 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 RUNS_SCHEMA = "shard int, parts array<binary>, of_counts array<bigint>"
 
 
+def named(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct hashes, code of each): frequent ones come first, equally frequent ones ascend.
+
+    So most codes are small and most steps from one distinct hash to the next are, too.
+    """
+    names, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.argsort(-np.frexp(counts)[1], kind="stable")
+    code = np.empty(len(names), np.int64)
+    code[order] = np.arange(len(names))
+    return names[order], code[codes]
+
+
+def steps(values: np.ndarray) -> np.ndarray:
+    """Differences from one value to the next, starting at 0; a cumulative sum restores the values."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
 def runs_batch(shard: int, heads: list[np.ndarray], word: np.ndarray, counts: list[np.ndarray], of_counts: list[int]) -> pa.RecordBatch:
-    """Word tuples for a shard.  Those with the same ``heads`` follow each other: these are named once, with their number."""
-    new = np.any([h[1:] != h[:-1] for h in heads], axis=0)
-    first = np.flatnonzero(np.concatenate(([True], new)))
-    runs = np.diff(np.append(first, len(word))).astype(np.uint32)
-    names, codes = np.unique(np.concatenate([*(h[first] for h in heads), word]), return_inverse=True)
-    parts = [packed(names), *(packed(c.astype(np.uint32)) for c in (codes, runs, *counts))]
+    """Word tuples for a shard, in the order of their codes.  Equal ``heads`` are named once, with their number."""
+    names, codes = named(np.concatenate([*heads, word]))
+    *head_codes, word_codes = np.split(codes, len(heads) + 1)
+    order = np.lexsort((word_codes, *reversed(head_codes)))
+    head_codes = [c[order] for c in head_codes]
+    first = np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in head_codes], axis=0))))
+    leading, *others = (c[first] for c in head_codes)
+    numbers = [steps(leading), *others, np.diff(np.append(first, len(word))), word_codes[order]]
+    parts = [packed(steps(names)), *(packed(n.astype(np.uint32)) for n in numbers), *(packed(c[order].astype(np.uint64)) for c in counts)]
     columns = [pa.array([shard], pa.int32()), pa.array([parts], pa.list_(pa.binary())), pa.array([of_counts], pa.list_(pa.int64()))]
     return pa.RecordBatch.from_arrays(columns, ["shard", "parts", "of_counts"])
 
@@ -113,9 +131,11 @@ def from_runs(rows: list[dict], heads: int) -> list[np.ndarray]:
     """The heads, words and counts of all ``rows`` made by runs_batch."""
     found = []
     for row in rows:
-        codes, runs, *counts = (unpacked(part, np.uint32) for part in row["parts"][1:])
-        *firsts, word = np.split(unpacked(row["parts"][0], np.uint64)[codes], [len(runs) * (k + 1) for k in range(heads)])
-        found.append([*(np.repeat(f, runs) for f in firsts), word, *(c.astype(np.int64) for c in counts)])
+        names = np.cumsum(unpacked(row["parts"][0], np.uint64), dtype=np.uint64)
+        leading, *others, runs, word = (unpacked(part, np.uint32) for part in row["parts"][1 : heads + 3])
+        firsts = [np.cumsum(leading, dtype=np.int64), *others]
+        counts = [unpacked(part, np.int64) for part in row["parts"][heads + 3 :]]
+        found.append([*(np.repeat(names[f], runs) for f in firsts), names[word], *counts])
     return [np.concatenate(x) for x in zip(*found)]
 
 
@@ -206,13 +226,13 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
 
     def settle_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in by_shard(batches):
-            word, seen, follows = (np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in WORD_PARTS)
+            word = np.concatenate([np.cumsum(unpacked(r["word"], np.uint64), dtype=np.uint64) for r in rows])
+            seen, follows = (np.concatenate([unpacked(r[c], np.int64) for r in rows]) for c in ("seen", "follows"))
             of_higher = np.sum([r["of_counts"] for r in rows], axis=0)
             order = np.argsort(word, kind="stable")
             words, at = np.unique(word[order], return_index=True)
             seen, follows = (np.add.reduceat(x[order].astype(np.int64), at) if len(at) else x for x in (seen, follows))
-            store_array(folder, f"words-{shard}", words)
-            store_array(folder, f"word-counts-{shard}", np.stack((seen, follows), axis=1).astype(np.int64))
+            store_table(folder, f"words-{shard}", words, np.stack((seen, follows), axis=1))
             of_words = [int((follows == k).sum()) for k in range(1, 5)]
             totals = [int(seen.sum()), len(words), int(follows.sum()), *of_words, *map(int, of_higher)]
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([totals], pa.list_(pa.int64()))], ["shard", "totals"])
@@ -231,11 +251,9 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
     )
 
 
-WORD_PARTS = (("word", np.uint64), ("seen", np.int64), ("follows", np.int64))
-
-
 def word_batch(shard: int, words: np.ndarray, seen: np.ndarray, follows: np.ndarray, of_counts: list[int]) -> pa.RecordBatch:
-    columns = [pa.array([x.tobytes()], pa.binary()) for x in (words, seen.astype(np.int64), follows.astype(np.int64))]
+    """Ascending ``words`` for a shard with their counts."""
+    columns = [pa.array([packed(x)], pa.binary()) for x in (steps(words), seen.astype(np.int64), follows.astype(np.int64))]
     return pa.RecordBatch.from_arrays(
         [pa.array([shard], pa.int32()), *columns, pa.array([of_counts], pa.list_(pa.int64()))], ["shard", "word", "seen", "follows", "of_counts"]
     )
@@ -256,54 +274,44 @@ def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict
 
 
 class Scorer:
-    """Looks up sorted queries in the mapped arrays of a model."""
+    """Looks words and word pairs up in the mapped tables of a model."""
 
     def __init__(self, model: KneserNeyModel):
         self.model = model
         self.shift = np.uint64(64 - (model.shards - 1).bit_length())
-        self.mapped: dict[str, np.ndarray | None] = {}
-
-    def array(self, name: str) -> np.ndarray | None:
-        if name not in self.mapped:
-            try:
-                self.mapped[name] = map_array(self.model.folder, name)
-            except FileNotFoundError:  # no training text fell into this shard
-                self.mapped[name] = None
-        return self.mapped[name]
+        self.tables = HashTables(model.folder)
 
-    def find(self, queries: np.ndarray, shard_of: np.ndarray, keys: str, values: str | None, width: int) -> np.ndarray:
+    def find(self, queries: np.ndarray, shard_of: np.ndarray, table: str, width: int) -> np.ndarray:
         """Stored values of each query, zeros where it is missing; queries are grouped by ascending shard."""
         out = np.zeros((len(queries), width), np.int64)
         cuts = np.searchsorted(shard_of, np.arange(self.model.shards + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
-            stored = self.array(f"{keys}-{shard}")
-            if stored is None or not len(stored):
-                continue
             part = slice(cuts[shard], cuts[shard + 1])
-            at = np.minimum(np.searchsorted(stored, queries[part]), len(stored) - 1)
-            hit = stored[at] == queries[part]
-            found = self.array(f"{values}-{shard}")[at[hit]].reshape(-1, width) if values else 1
-            out[np.flatnonzero(hit) + part.start] = found
+            out[part] = self.tables.look_up(f"{table}-{shard}", queries[part], width)
         return out
 
     def words(self, words: np.ndarray) -> np.ndarray:
         """(count, number of different words before it) of each word."""
         order = np.argsort(mix(words))
         out = np.empty((len(words), 2), np.int64)
-        out[order] = self.find(words[order], mix(words[order]) >> self.shift, "words", "word-counts", 2)
+        out[order] = self.find(words[order], mix(words[order]) >> self.shift, "words", 2)
         return out
 
     def interpolated(self, level: str, before: np.ndarray, word: np.ndarray, discount: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """P(word | before) by the counts of a level, with ``lower`` as the probability by shorter contexts."""
         keys, pair = np.unique(pair_keys(before, word), return_inverse=True)
         shard = keys >> self.shift
-        seen = self.find(keys, shard, f"{level}-once", None, 1)[:, 0] + self.find(keys, shard, level, f"{level}-counts", 1)[:, 0]
+        seen = self.find(keys, shard, level, 1)[:, 0]
+        rare = seen == 0
+        seen[rare] = self.find(keys[rare], shard[rare], f"{level}-once", 1)[:, 0]
         firsts, first = np.unique(before, return_inverse=True)
         order = np.argsort(mix(firsts))
         shard = mix(firsts[order]) >> self.shift
-        stats = np.empty((len(firsts), 4), np.int64)
-        once = self.find(firsts[order], shard, f"{level}-firsts-once", None, 1) * np.array([1, 1, 0, 0])
-        stats[order] = once + self.find(firsts[order], shard, f"{level}-firsts", f"{level}-stats", 4)
+        found = self.find(firsts[order], shard, f"{level}-firsts", 4)
+        rare = found[:, 0] == 0
+        found[rare] = self.find(firsts[order][rare], shard[rare], f"{level}-firsts-once", 1) * np.array([1, 1, 0, 0])
+        stats = np.empty_like(found)
+        stats[order] = found
         total = np.maximum(stats[:, 0], 1)
         back_off = np.where(stats[:, 0] > 0, stats[:, 1:] @ discount[1:] / total, 1.0)
         direct = np.maximum(seen - discount[np.minimum(seen, 3)], 0)[pair] / total[first]
@@ -321,6 +329,16 @@ class Scorer:
         return np.log10(self.interpolated("triples", context(earlier, before), word, m.triple_discounts, pair)), counts[code, 0]
 
 
+# The scorer that a worker process used last: its next task needs no new copy of the model.
+_last_scorer: list[Scorer] = []
+
+
+def scorer_of(model: KneserNeyModel) -> Scorer:
+    if not _last_scorer or _last_scorer[0].model.folder != model.folder:
+        _last_scorer[:] = [Scorer(model)]
+    return _last_scorer[0]
+
+
 def scored_texts(documents: DataFrame, model: KneserNeyModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, base_score, score, perplexity) of every whole text; null counts as empty.
 
@@ -329,7 +347,7 @@ def scored_texts(documents: DataFrame, model: KneserNeyModel, id_column: str = "
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model)
+        scorer = scorer_of(model)
         for batch in slices(batches, "text"):
             earlier, before, word, text = token_stream(batch.column("text"))
             n = batch.num_rows
