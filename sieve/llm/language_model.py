@@ -84,7 +84,7 @@ def store_level(folder: str, level: str, shard: int, before: np.ndarray, word: n
 
 def packed(values: np.ndarray) -> bytes:
     """Unsigned integers compressed byte plane by byte plane, as most are small."""
-    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
