@@ -6,7 +6,8 @@ triples that begin with certain word pairs, so it can settle their counts by its
 It passes on how many different words precede each pair, from which shards by first
 word settle the pairs, and those in turn the words.  The model is a folder of sorted
 hash arrays.  Workers map them into memory: its size is bounded by disk, not by
-memory, and nothing of it passes through the driver but a few totals.
+memory, and nothing of it passes through the driver but a few totals and a bounded list
+of the most frequent words, which have short codes while counts are shuffled.
 
 A text is a sequence of words, A-Z in lower case, closed by an end token.
 """
@@ -22,19 +23,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.llm.hash_tables import HashTables, store_table
-from sieve.llm.words import mix, slices, split_words
+from sieve.llm.words import Words, mix, slices, split_words
 from sieve.session import scratch_path
 
 END = np.uint64(0x51ED270B7F3A1C95)
 START = np.uint64(0xA24BAED4963EE407)
 # Word triples held before they are combined and sent on.
 HELD_TRIPLES = 4_000_000
+# The most frequent words have fixed short codes while counts are shuffled: 1 MB for every worker.
+CODED_WORDS = 1 << 17
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """48 bits for every distinct word: among a billion words, one in 280,000 shares its hash."""
+    return words.hashes() >> np.uint64(16)
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(word before the previous one, previous word, word, text index) for every token, end tokens included, as hashes."""
     words = split_words(texts)
-    hashes = words.hashes()[words.codes] if len(words.codes) else np.empty(0, np.uint64)
+    hashes = word_hashes(words)[words.codes] if len(words.codes) else np.empty(0, np.uint64)
     ends = words.offsets[1:] + np.arange(len(texts))
     tokens = np.full(len(hashes) + len(texts), END, np.uint64)
     inner = np.ones(len(tokens), bool)
@@ -96,16 +104,51 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 RUNS_SCHEMA = "shard int, parts array<binary>, of_counts array<bigint>"
 
 
-def named(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct hashes, code of each): frequent ones come first, equally frequent ones ascend.
+def frequent_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of up to CODED_WORDS words of the column ``text``, frequent ones first, and the marks for starts and ends.
 
-    So most codes are small and most steps from one distinct hash to the next are, too.
+    Every task reports only words that make up a CODED_WORDS-th of its own words, so both
+    what it sends and what reaches the driver are bounded.
     """
-    names, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    order = np.argsort(-np.frexp(counts)[1], kind="stable")
-    code = np.empty(len(names), np.int64)
-    code[order] = np.arange(len(names))
-    return names[order], code[codes]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"))
+            found = np.bincount(words.codes, minlength=len(words.vocabulary)).astype(np.int64)
+            order = np.argsort(both := np.concatenate((hashes, word_hashes(words))), kind="stable")
+            hashes, at = np.unique(both[order], return_index=True)
+            counts = np.add.reduceat(np.concatenate((counts, found))[order], at) if len(at) else counts
+        often = counts * CODED_WORDS >= max(counts.sum(), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(counts[often])], ["word", "n"])
+
+    totals = texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    top = totals.orderBy(F.desc("n"), "word").limit(CODED_WORDS).collect()
+    return np.concatenate(([START, END], np.array([r["word"] for r in top], np.uint64)))
+
+
+class WordCodes:
+    """Short codes for word hashes: fixed ones for ``frequent`` words, others for each batch."""
+
+    def __init__(self, frequent: np.ndarray):
+        self.frequent = frequent
+        self.order = np.argsort(frequent)
+        self.ascending = frequent[self.order]
+
+    def coded(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(distinct hashes without a fixed code, code of each hash).
+
+        The more frequent of them come first and equally frequent ones ascend, so most codes
+        are small and most steps from one distinct hash to the next are, too.
+        """
+        names, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        at = np.minimum(np.searchsorted(self.ascending, names), len(self.ascending) - 1)
+        fixed = self.ascending[at] == names
+        code = self.order[at]
+        others = np.flatnonzero(~fixed)
+        others = others[np.argsort(-np.frexp(counts[others])[1], kind="stable")]
+        code[others] = len(self.frequent) + np.arange(len(others))
+        return names[others], code[codes]
 
 
 def steps(values: np.ndarray) -> np.ndarray:
@@ -113,9 +156,9 @@ def steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values.dtype.type(0))
 
 
-def runs_batch(shard: int, heads: list[np.ndarray], word: np.ndarray, counts: list[np.ndarray], of_counts: list[int]) -> pa.RecordBatch:
+def runs_batch(words: WordCodes, shard: int, heads: list[np.ndarray], word: np.ndarray, counts: list[np.ndarray], of_counts: list[int]) -> pa.RecordBatch:
     """Word tuples for a shard, in the order of their codes.  Equal ``heads`` are named once, with their number."""
-    names, codes = named(np.concatenate([*heads, word]))
+    names, codes = words.coded(np.concatenate([*heads, word]))
     *head_codes, word_codes = np.split(codes, len(heads) + 1)
     order = np.lexsort((word_codes, *reversed(head_codes)))
     head_codes = [c[order] for c in head_codes]
@@ -127,11 +170,11 @@ def runs_batch(shard: int, heads: list[np.ndarray], word: np.ndarray, counts: li
     return pa.RecordBatch.from_arrays(columns, ["shard", "parts", "of_counts"])
 
 
-def from_runs(rows: list[dict], heads: int) -> list[np.ndarray]:
+def from_runs(words: WordCodes, rows: list[dict], heads: int) -> list[np.ndarray]:
     """The heads, words and counts of all ``rows`` made by runs_batch."""
     found = []
     for row in rows:
-        names = np.cumsum(unpacked(row["parts"][0], np.uint64), dtype=np.uint64)
+        names = np.concatenate((words.frequent, np.cumsum(unpacked(row["parts"][0], np.uint64), dtype=np.uint64)))
         leading, *others, runs, word = (unpacked(part, np.uint32) for part in row["parts"][1 : heads + 3])
         firsts = [np.cumsum(leading, dtype=np.int64), *others]
         counts = [unpacked(part, np.int64) for part in row["parts"][heads + 3 :]]
@@ -170,7 +213,11 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
     shards = 1 << min(16, max(3, (partitions - 1).bit_length()))
     shift = np.uint64(64 - (shards - 1).bit_length())
 
+    texts = documents.select(F.col(text_column).alias("text"))
+    frequent = spark.sparkContext.broadcast(frequent_words(texts))
+
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordCodes(frequent.value)
         held: list[tuple] = []
         size = 0
 
@@ -181,7 +228,7 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
             cuts = np.searchsorted(pair_keys(both, word) >> shift, np.arange(shards + 1))
             for shard in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[shard], cuts[shard + 1])
-                yield runs_batch(int(shard), [earlier[part], before[part]], word[part], [counts[part]], [])
+                yield runs_batch(words, int(shard), [earlier[part], before[part]], word[part], [counts[part]], [])
 
         for batch in slices(batches, "text"):
             earlier, before, word, _ = token_stream(batch.column("text"))
@@ -195,8 +242,9 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
             yield from sent()
 
     def settle_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordCodes(frequent.value)
         for shard, rows in by_shard(batches):
-            earlier, before, word, counts = from_runs(rows, 2)
+            earlier, before, word, counts = from_runs(words, rows, 2)
             _, word, counts, at = combined(context(earlier, before), word, counts)
             earlier, before = earlier[at], before[at]
             of_counts = store_level(folder, "triples", shard, context(earlier, before), word, counts)
@@ -205,13 +253,14 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
             cuts = np.searchsorted(pair_keys(before, word) >> shift, np.arange(shards + 1))
             for other in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[other], cuts[other + 1])
-                yield runs_batch(int(other), [before[part]], word[part], [counts[part], seen[part]], of_counts)
+                yield runs_batch(words, int(other), [before[part]], word[part], [counts[part], seen[part]], of_counts)
                 of_counts = [0] * 4
 
     def settle_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes(frequent.value)
         for shard, rows in by_shard(batches):
             of_triples = np.sum([r["of_counts"] for r in rows], axis=0).tolist()
-            before, word, counts, tokens, _ = combined(*from_runs(rows, 1))
+            before, word, counts, tokens, _ = combined(*from_runs(codes, rows, 1))
             of_counts = store_level(folder, "pairs", shard, before, word, counts) + of_triples
             order = np.argsort(word, kind="stable")
             words, at = np.unique(word[order], return_index=True)
@@ -237,7 +286,7 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
             totals = [int(seen.sum()), len(words), int(follows.sum()), *of_words, *map(int, of_higher)]
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([totals], pa.list_(pa.int64()))], ["shard", "totals"])
 
-    counted = documents.select(F.col(text_column).alias("text")).mapInArrow(triples, RUNS_SCHEMA)
+    counted = texts.mapInArrow(triples, RUNS_SCHEMA)
     followed = counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(settle_triples, RUNS_SCHEMA)
     settled = followed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(
         settle_pairs, "shard int, word binary, seen binary, follows binary, of_counts array<bigint>"
