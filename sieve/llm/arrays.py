@@ -16,6 +16,11 @@ def _local(uri: str) -> str | None:
     return None if "://" in path else path
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether arrays in the folder can be mapped in place, without a copy."""
+    return _local(uri) is not None
+
+
 def store_array(folder: str, name: str, values: np.ndarray) -> None:
     """Write ``values`` whole or not at all, so that repeated or lost tasks leave no half file."""
     path = _local(folder)

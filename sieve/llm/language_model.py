@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sieve.llm.arrays import is_mounted
 from sieve.llm.hash_tables import HashTables, store_table
 from sieve.llm.words import Words, mix, slices, split_words
 from sieve.session import scratch_path
@@ -378,14 +379,17 @@ class Scorer:
         return np.log10(self.interpolated("triples", context(earlier, before), word, m.triple_discounts, pair)), counts[code, 0]
 
 
-# The scorer that a worker process used last: its next task needs no new copy of the model.
-_last_scorer: list[Scorer] = []
+# The scorer with the copy of a model that a worker process made last, for its next tasks.
+_copied: list[Scorer] = []
 
 
 def scorer_of(model: KneserNeyModel) -> Scorer:
-    if not _last_scorer or _last_scorer[0].model.folder != model.folder:
-        _last_scorer[:] = [Scorer(model)]
-    return _last_scorer[0]
+    """A scorer for a task.  Where the model can be mapped in place, nothing outlives the task."""
+    if is_mounted(model.folder):
+        return Scorer(model)
+    if not _copied or _copied[0].model.folder != model.folder:
+        _copied[:] = [Scorer(model)]
+    return _copied[0]
 
 
 def scored_texts(documents: DataFrame, model: KneserNeyModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
