@@ -38,7 +38,7 @@ def store_table(folder: str, name: str, keys: np.ndarray, counts: np.ndarray | N
     starts = np.searchsorted(place, np.arange((1 << bits) + 1))
     store_array(folder, f"{name}-starts", starts.astype(np.uint32 if len(keys) < 1 << 32 else np.int64))
     if counts is not None:
-        counts = counts.reshape(len(keys), -1)[order]
+        counts = (counts if counts.ndim == 2 else counts[:, None])[order]
         store_array(folder, f"{name}-counts", np.minimum(counts, WIDE).astype(np.uint8))
         wide = np.flatnonzero((counts >= WIDE).any(axis=1))
         store_array(folder, f"{name}-wide", np.column_stack((wide, counts[wide])).astype(np.int64))
