@@ -4,7 +4,7 @@ Alternating star contraction (Kiveris et al., "Connected Components in MapReduce
 and Beyond", 2014): every node's larger neighbours are attached to the smallest
 node it knows, then every node's smaller neighbours are.  Each step keeps the
 components and shrinks the links towards one star around each component's smallest
-id; no component, however large, is gathered in one task.
+id; no component, however large, is gathered in one task, and no table of links is broadcast.
 """
 
 from __future__ import annotations
@@ -45,10 +45,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("small").alias("node"), F.col("big").alias("other"))
     )
     least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-    return both.where("other > node").join(least, "node").select(F.col("other").alias("big"), F.col("root").alias("small"))
+    return both.where("other > node").join(least.hint("merge"), "node").select(F.col("other").alias("big"), F.col("root").alias("small"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("big").agg(F.min("small").alias("root"))
-    moved = edges.join(least, "big").select(F.col("small").alias("big"), F.col("root").alias("small"))
+    moved = edges.join(least.hint("merge"), "big").select(F.col("small").alias("big"), F.col("root").alias("small"))
     return moved.unionByName(least.select("big", F.col("root").alias("small")))

@@ -19,6 +19,9 @@ document's sketch is its smallest hash values.
 So many values are listed that two documents at the threshold miss each other with a
 chance below one in a million, also where one text extends the other (see values_listed).
 Texts without words link with nothing.
+
+Tables with a row per document or link are joined by shuffles (the merge hint): as Parquet
+they can look small enough to broadcast, and take many times that in the driver's memory.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from pyspark.sql import functions as F
 
 from sieve.llm.blocks import block_tables
 from sieve.llm.components import connected_components
+from sieve.llm.lookups import split_by_key
 from sieve.llm.words import mix, slices, split_words
 from sieve.session import written
 
@@ -42,8 +46,6 @@ MISSED = 1e-6
 SKETCH = 1024
 # Text bytes whose shingles a worker holds at once.
 SLICE = 2 << 20
-# Ids are first told apart by this many hash buckets, of which all can be broadcast.
-ID_BUCKETS = 1 << 20
 # Members of an inverted list that are compared with each other in one block.
 LIST_PART = 512
 
@@ -124,7 +126,7 @@ def inverted_lists(representatives: DataFrame, threshold: float) -> DataFrame:
     sizes = listed.groupBy("group_key").agg(F.count("*").alias("members"))
     # Rarest first: values of one document only come before all others, and lead nowhere.
     ranked = (
-        listed.join(sizes, "group_key")
+        listed.join(sizes.hint("merge"), "group_key")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("members", "group_key"))).alias("values"))
         .where(F.size(F.filter("values", lambda v: v["members"] > 1)) >= needed)
@@ -145,7 +147,7 @@ def inverted_lists(representatives: DataFrame, threshold: float) -> DataFrame:
         .groupBy("members", "x", "s")
         .agg(F.min("group_key").alias("group_key"))
     )
-    return ranked.join(kept.select("group_key", "members"), "group_key")
+    return ranked.join(kept.select("group_key", "members").hint("merge"), "group_key")
 
 
 def _parts(members: str) -> F.Column:
@@ -170,7 +172,7 @@ def blocks_of_strangers(lists: DataFrame, merged: DataFrame) -> DataFrame:
 
     Two members of different groups can't both be in the main one, so none are missed.
     """
-    long = lists.where(F.col("members") > LIST_PART).join(merged.withColumnRenamed("node", "id"), "id", "left")
+    long = lists.where(F.col("members") > LIST_PART).join(merged.withColumnRenamed("node", "id").hint("merge"), "id", "left")
     long = written(long.withColumn("component", F.coalesce("component", "id")), "long-lists")
     shares = long.groupBy("group_key", "component").agg(F.count("*").alias("n"))
     main = (
@@ -203,7 +205,7 @@ def candidate_links(blocks: DataFrame, sets: DataFrame, threshold: float) -> Dat
     keys = ["group_key", "left_part", "right_part"]
     # Comparing costs far more than its few bytes suggest: keep all partitions.
     n = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = blocks.join(sets.select("id", "n_shingles", "sketch"), "id").repartition(n, *keys)
+    dealt = blocks.join(sets.select("id", "n_shingles", "sketch").hint("merge"), "id").repartition(n, *keys)
     return dealt.sortWithinPartitions(*keys).mapInArrow(link, "a bigint, b bigint").distinct()
 
 
@@ -303,20 +305,18 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -
                 keep.append(100 * shared >= threshold_percent * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
+    # Sets are large, so those without a pair are left out before the shuffles.
+    left, right = (split_by_key(sets, F.col("id"), pairs.select(end))[0] for end in ("a", "b"))
+    joined = pairs.join(left.select(F.col("id").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a").join(
+        right.select(F.col("id").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b"
     )
     return joined.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
 def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose id is among the ``wanted`` ones.
-
-    Most others are dropped by a hash of their id before any text is shuffled.
-    """
-    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
-    near = rows.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
-    return near.drop("bucket").join(wanted.select("id").distinct(), "id", "left_semi")
+    """The rows whose id is among the ``wanted`` ones; most others are dropped before any text is shuffled."""
+    near, _ = split_by_key(rows, F.col("id"), wanted.select("id"))
+    return near.join(wanted.select("id").distinct().hint("merge"), "id", "left_semi")
 
 
 def near_duplicate_groups(
@@ -349,10 +349,10 @@ def near_duplicate_groups(
     merged = connected_components(links)
     if not lists.where(F.col("members") > LIST_PART).isEmpty():
         merged = connected_components(links.unionByName(links_in(blocks_of_strangers(lists, merged))))
-    of_class = classes.select("set_key", F.col("first.id").alias("node")).join(merged, "node", "left").select(
+    of_class = classes.select("set_key", F.col("first.id").alias("node")).join(merged.hint("merge"), "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component")
     )
-    return signed.join(of_class, "set_key", "left").select(
+    return signed.join(of_class.hint("merge"), "set_key", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
@@ -361,8 +361,10 @@ def near_duplicate_groups(
 
 def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, all columns unchanged, with one of each group of near duplicates."""
-    dropped = near_duplicate_groups(documents, id_column, text_column).where(~F.col("kept")).select(id_column)
-    return documents.join(dropped, id_column, "left_anti").select(documents.columns)
+    groups = near_duplicate_groups(documents, id_column, text_column)
+    dropped = written(groups.where(~F.col("kept")).select(id_column), "near-copies")
+    doubtful, others = split_by_key(documents, F.col(id_column).cast("bigint"), dropped)
+    return others.unionByName(doubtful.join(dropped.hint("merge"), id_column, "left_anti").select(documents.columns))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

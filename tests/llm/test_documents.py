@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sieve.llm import exact_dedup, language_id, language_model, license_scan, mixing, near_dedup, packing
+from sieve.llm import exact_dedup, language_id, language_model, license_scan, lookups, mixing, near_dedup, packing
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, digest string, copies int"
 SPACE = "[\x20\x09-\x0d]+"
@@ -331,3 +331,17 @@ def test_whole_licence_texts(spark):
 def test_tokenizer_folder_comes_from_the_environment():
     assert packing.tokenizer_path("/x") == "/x/word_bpe_49k.json"
     assert packing.tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_rows_split_by_key_lose_none_and_leave_few_to_join(spark):
+    rows = spark.range(2000).selectExpr("if(id = 7, null, id) as id", "'x' as _text")
+    wanted = spark.createDataFrame([(3,), (None,), (1999,), (5000,)], "key bigint")
+    maybe, others = (sorted(str(r.id) for r in part.collect()) for part in lookups.split_by_key(rows, F.col("id"), wanted))
+    assert {"3", "None", "1999"} <= set(maybe) and len(maybe) < 20
+    assert sorted(maybe + others) == sorted(str(r.id) for r in rows.collect())
+    assert lookups.split_by_key(rows, F.col("id"), wanted.limit(0))[1].count() == 2000
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(documents):
+    plan = near_dedup.near_duplicate_groups(documents)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
