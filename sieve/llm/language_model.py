@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sieve.llm.arrays import is_mounted
 from sieve.llm.hash_tables import HashTables, store_table
 from sieve.llm.words import Words, mix, slices, split_words
+from sieve.llm.workers import tidy
 from sieve.session import scratch_path
 
 END = np.uint64(0x51ED270B7F3A1C95)
@@ -123,7 +124,7 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
         often = counts * CODED_WORDS >= max(counts.sum(), 1)
         yield pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(counts[often])], ["word", "n"])
 
-    totals = texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    totals = texts.mapInArrow(tidy(count), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     top = totals.orderBy(F.desc("n"), "word").limit(CODED_WORDS).collect()
     return np.concatenate(([START, END], np.array([r["word"] for r in top], np.uint64)))
 
@@ -223,18 +224,19 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
         size = 0
 
         def sent() -> Iterator[pa.RecordBatch]:
-            earlier, before, word, counts = (np.concatenate(x) for x in zip(*held))
-            both, word, counts, at = combined(context(earlier, before), word, counts)
-            earlier, before = earlier[at], before[at]
-            cuts = np.searchsorted(pair_keys(both, word) >> shift, np.arange(shards + 1))
-            for shard in np.flatnonzero(np.diff(cuts)):
-                part = slice(cuts[shard], cuts[shard + 1])
-                yield runs_batch(words, int(shard), [earlier[part], before[part]], word[part], [counts[part]], [])
+            # Shard by shard, so that little is held besides the triples themselves.
+            for shard in range(shards):
+                parts = [[x[cuts[shard] : cuts[shard + 1]] for x in found] for *found, cuts in held]
+                earlier, before, word, counts = (np.concatenate(x) for x in zip(*parts))
+                if len(word):
+                    _, word, counts, at = combined(context(earlier, before), word, counts)
+                    yield runs_batch(words, shard, [earlier[at], before[at]], word, [counts], [])
 
         for batch in slices(batches, "text"):
             earlier, before, word, _ = token_stream(batch.column("text"))
-            _, word, counts, at = combined(context(earlier, before), word, np.ones(len(word), np.int64))
-            held.append((earlier[at], before[at], word, counts))
+            both, word, counts, at = combined(context(earlier, before), word, np.ones(len(word), np.int64))
+            cuts = np.searchsorted(pair_keys(both, word) >> shift, np.arange(shards + 1))
+            held.append((earlier[at], before[at], word, counts, cuts))
             size += len(word)
             if size > HELD_TRIPLES:
                 yield from sent()
@@ -287,12 +289,12 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
             totals = [int(seen.sum()), len(words), int(follows.sum()), *of_words, *map(int, of_higher)]
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([totals], pa.list_(pa.int64()))], ["shard", "totals"])
 
-    counted = texts.mapInArrow(triples, RUNS_SCHEMA)
-    followed = counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(settle_triples, RUNS_SCHEMA)
+    counted = texts.mapInArrow(tidy(triples), RUNS_SCHEMA)
+    followed = counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(tidy(settle_triples), RUNS_SCHEMA)
     settled = followed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(
-        settle_pairs, "shard int, word binary, seen binary, follows binary, of_counts array<bigint>"
+        tidy(settle_pairs), "shard int, word binary, seen binary, follows binary, of_counts array<bigint>"
     )
-    totals = settled.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(settle_words, "shard int, totals array<bigint>")
+    totals = settled.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(tidy(settle_words), "shard int, totals array<bigint>")
     # One row per shard comes back, each with fifteen numbers.
     sums = np.sum([np.zeros(15, np.int64), *(r["totals"] for r in totals.collect())], axis=0)
     return KneserNeyModel(
@@ -415,7 +417,7 @@ def scored_texts(documents: DataFrame, model: KneserNeyModel, id_column: str = "
 
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     schema = "id bigint, n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
-    return rows.mapInArrow(apply, schema).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(tidy(apply), schema).withColumnRenamed("id", id_column)
 
 
 def fold(id_column: str, folds: int) -> Column:
