@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.llm.words import slices, split_words
+from sieve.llm.workers import tidy
 
 UNDETERMINED = "und"
 # Sentencepiece makes no longer pieces unless it is told to.
@@ -282,7 +283,7 @@ def languages_of(documents: DataFrame, model: LanguageModel, id_column: str = "d
             yield pa.RecordBatch.from_arrays([batch.column("id"), names, pa.array(score)], ["id", "lang_pred", "score"])
 
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(apply, "id bigint, lang_pred string, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(tidy(apply), "id bigint, lang_pred string, score double").withColumnRenamed("id", id_column)
 
 
 def with_known_language(
@@ -303,7 +304,7 @@ def with_known_language(
                 batch = batch.set_column(at, batch.schema.field(at), pc.coalesce(labels, names.cast(labels.type)))
             yield batch
 
-    return documents.mapInArrow(apply, documents.schema)
+    return documents.mapInArrow(tidy(apply), documents.schema)
 
 
 def vocabulary_path(folder: str | None = None) -> str:

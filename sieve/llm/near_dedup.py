@@ -39,6 +39,7 @@ from sieve.llm.blocks import block_tables
 from sieve.llm.components import connected_components
 from sieve.llm.lookups import split_by_key
 from sieve.llm.words import mix, slices, split_words
+from sieve.llm.workers import tidy
 from sieve.session import written
 
 INDEXED = 32
@@ -85,7 +86,7 @@ def fingerprints(documents: DataFrame, width: int) -> DataFrame:
                 ["id", "n_shingles", "set_key", "retained"],
             )
 
-    return documents.mapInArrow(build, "id bigint, n_shingles bigint, set_key binary, retained array<bigint>")
+    return documents.mapInArrow(tidy(build), "id bigint, n_shingles bigint, set_key binary, retained array<bigint>")
 
 
 def full_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -104,7 +105,7 @@ def full_sets(documents: DataFrame, width: int) -> DataFrame:
                 ["id", "n_shingles", "sketch", "shingles"],
             )
 
-    return documents.mapInArrow(build, "id bigint, n_shingles bigint, sketch binary, shingles binary")
+    return documents.mapInArrow(tidy(build), "id bigint, n_shingles bigint, sketch binary, shingles binary")
 
 
 def values_listed(threshold: float) -> int:
@@ -206,7 +207,7 @@ def candidate_links(blocks: DataFrame, sets: DataFrame, threshold: float) -> Dat
     # Comparing costs far more than its few bytes suggest: keep all partitions.
     n = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = blocks.join(sets.select("id", "n_shingles", "sketch").hint("merge"), "id").repartition(n, *keys)
-    return dealt.sortWithinPartitions(*keys).mapInArrow(link, "a bigint, b bigint").distinct()
+    return dealt.sortWithinPartitions(*keys).mapInArrow(tidy(link), "a bigint, b bigint").distinct()
 
 
 def block_links(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -310,7 +311,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -
     joined = pairs.join(left.select(F.col("id").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a").join(
         right.select(F.col("id").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b"
     )
-    return joined.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
+    return joined.select("a", "b", "x", "y").mapInArrow(tidy(compare), "a bigint, b bigint")
 
 
 def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from sieve.llm.chunks import ChunkLists, flattened, ranges
 from sieve.llm.words import Words, slices, split_words
+from sieve.llm.workers import tidy
 
 SEQUENCE = 4096
 END_ID = 1
@@ -114,7 +115,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, id_column: str = "do
             )
 
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    cut_rows = rows.mapInArrow(cut, "id bigint, piece int, start bigint, length bigint, tokens binary")
+    cut_rows = rows.mapInArrow(tidy(cut), "id bigint, piece int, start bigint, length bigint, tokens binary")
     return cut_rows.withColumnRenamed("id", id_column)
 
 
