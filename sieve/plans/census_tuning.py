@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sieve.functions.splits import split_bucket
 from sieve.operators import evaluation, models
 from sieve.plans import census
+from sieve.session import written
 
 CANDIDATES = ((10, 5), (10, 10), (30, 5), (30, 10))
 FOLDS = 5
@@ -21,9 +22,11 @@ PARALLEL_FITS = 4
 
 
 def _scored(features: DataFrame, train: DataFrame, size: tuple[int, int]) -> DataFrame:
-    """label and score of ``features`` by a forest of (trees, depth) grown on ``train``."""
-    forest = models.random_forest(num_trees=size[0], max_depth=size[1], seed=census.CENSUS_SEED).fit(train)
-    return forest.transform(features).select("label", models.vector_slot("rawPrediction", 1).alias("score"))
+    """label and score of ``features`` by a forest of (trees, depth) grown on ``train``, scored once however often they are read."""
+    forest = models.random_forest(num_trees=size[0], max_depth=size[1], seed=census.CENSUS_SEED)
+    # Rows remember their node in each tree instead of going down from the root for every level; the trees are the same.
+    grown = forest.setCacheNodeIds(True).fit(train)
+    return written(grown.transform(features).select("label", models.vector_slot("rawPrediction", 1).alias("score")), "forest-scores")
 
 
 def forest_tuning(

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from sieve.operators import models
 from sieve.operators.ordered import with_positions
 from sieve.plans import census, census_tuning, feed, moderation
 from sieve.sources.tables import COMMENT_FEED_SCHEMA, COMMENT_LABELS, REVIEW_LABELS_SCHEMA
@@ -74,3 +76,14 @@ def test_one_forest_is_chosen_by_cross_validation(spark, sf001, monkeypatch):
     # Each fold is left out once per candidate, and the last fit has the whole training side.
     n_train = census.prepare(spark, sf001, from_csv=False).train.count()
     assert trained[-1] == n_train and sum(trained[:-1]) == 2 * 2 * n_train
+
+
+def test_a_forest_scores_rows_once_however_often_they_are_read(spark):
+    rows = [(Vectors.dense(float(i % 10), float(i % 7)), float(i % 10 > 5)) for i in range(200)]
+    features = spark.createDataFrame(rows, ["features", "label"])
+    scored = census_tuning._scored(features, features, (3, 4))
+    # What is read again comes from a table, without the forest.
+    assert "UDF" not in scored._jdf.queryExecution().toString()
+    forest = models.random_forest(num_trees=3, max_depth=4, seed=census.CENSUS_SEED).fit(features)
+    plain = forest.transform(features).select("label", models.vector_slot("rawPrediction", 1))
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, plain.collect()))
