@@ -8,6 +8,8 @@ document's sketch is its smallest hash values.
    ``INDEXED`` ones.  Near copies share most of those values, so documents that share
    fewer with any others are left out, and each need only be listed under its rarest
    ones (prefix filtering): passages that many documents quote do not bring them together.
+   Documents stay in a long list only if enough of a larger sample of their values occurs
+   in other documents of such lists: a long passage in common is not yet a near copy.
 3. Every list is cut into parts of bounded size, and the members of each part are
    compared: the overlap of two sketches inside the sketch of their union estimates
    the Jaccard similarity (it is exact for sets that fit into a sketch).
@@ -45,6 +47,8 @@ from sieve.session import written
 INDEXED = 32
 MISSED = 1e-6
 SKETCH = 1024
+# Values of each document that are looked at before it is compared with a long list's other members.
+SAMPLE = 256
 # Text bytes whose shingles a worker holds at once.
 SLICE = 2 << 20
 # Members of an inverted list that are compared with each other in one block.
@@ -108,14 +112,14 @@ def full_sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(tidy(build), "id bigint, n_shingles bigint, sketch binary, shingles binary")
 
 
-def values_listed(threshold: float) -> int:
-    """Under how many of its ``INDEXED`` values a document is listed.
+def values_listed(threshold: float, retained: int = INDEXED) -> int:
+    """Under how many of its ``retained`` values a document is listed.
 
     Of a text's values, those that a longer text at the threshold doesn't share are at worst
     its rarest.  As many are listed as are all unshared with a chance below ``MISSED``.
     """
-    apart = [math.comb(INDEXED, k) * (1 - threshold) ** k * threshold ** (INDEXED - k) for k in range(INDEXED + 1)]
-    return next(n for n in range(1, INDEXED + 1) if sum(apart[n:]) < MISSED)
+    apart = [math.comb(retained, k) * (1 - threshold) ** k * threshold ** (retained - k) for k in range(retained + 1)]
+    return next(n for n in range(1, retained + 1) if sum(apart[n:]) < MISSED)
 
 
 def inverted_lists(representatives: DataFrame, threshold: float) -> DataFrame:
@@ -151,6 +155,32 @@ def inverted_lists(representatives: DataFrame, threshold: float) -> DataFrame:
     return ranked.join(kept.select("group_key", "members").hint("merge"), "group_key")
 
 
+def without_lone_members(lists: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The lists; long ones only with members that share enough values with any others to have a near copy there.
+
+    Sets of up to ``SAMPLE`` values are looked at whole.  Near copies that meet in a long list are
+    both in one, so values are only counted among the documents in long lists.
+    """
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [np.frombuffer(v.as_buffer(), np.int32)[:SAMPLE] for v in batch.column("sketch")]
+            ids = np.repeat(batch.column("id").to_numpy(), [len(v) for v in values])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([ids[:0].astype(np.int32), *values]))], ["id", "value"])
+
+    long = lists.where(F.col("members") > LIST_PART)
+    listed = sets.join(long.select("id").distinct().hint("merge"), "id", "left_semi").select("id", "sketch")
+    values = written(listed.mapInArrow(tidy(sample), "id bigint, value int"), "sampled-values")
+    repeated = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = values.join(repeated.hint("merge"), "value", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
+    sizes = values.groupBy("id").agg(F.count("*").alias("n"))
+    needed = F.when(F.col("n") < SAMPLE, F.floor(F.col("n") * threshold)).otherwise(SAMPLE - values_listed(threshold, SAMPLE) + 1)
+    likely = shared.join(sizes.hint("merge"), "id").where(F.col("shared") >= needed).select("id")
+    kept = written(long.drop("members").join(likely.hint("merge"), "id", "left_semi"), "likely-members")
+    members = kept.groupBy("group_key").agg(F.count("*").alias("members")).where("members > 1")
+    return lists.where(F.col("members") <= LIST_PART).unionByName(kept.join(members.hint("merge"), "group_key"))
+
+
 def _parts(members: str) -> F.Column:
     return F.ceil(F.col(members) / LIST_PART).cast("int")
 
@@ -168,6 +198,21 @@ def blocks_within_parts(lists: DataFrame) -> DataFrame:
     )
 
 
+def _united(rows: DataFrame) -> DataFrame:
+    """``rows(group_key, id, members, component, main, strangers)`` with lists of one main group made one where that saves comparisons.
+
+    A large group has a long list for each of its common values, most with the same strangers.
+    """
+    rows = written(rows.select("group_key", "id", "members", "component", "main", "strangers"), "strangers")
+    cost = F.col("strangers").cast("double") * F.col("members")
+    apart = rows.groupBy("main", "group_key").agg(F.first(cost).alias("cost")).groupBy("main").agg(F.sum("cost").alias("apart"))
+    together = rows.select("main", "id", "component").distinct()
+    sizes = together.groupBy("main").agg(F.count("*").alias("members"), F.count_if(F.col("component") != F.col("main")).alias("strangers"))
+    cheaper = written(sizes.join(apart.hint("merge"), "main").where(cost < F.col("apart")).drop("apart"), "united-lists")
+    united = together.join(cheaper.hint("merge"), "main").withColumn("group_key", F.xxhash64("main"))
+    return rows.join(cheaper.select("main").hint("merge"), "main", "left_anti").unionByName(united)
+
+
 def blocks_of_strangers(lists: DataFrame, merged: DataFrame) -> DataFrame:
     """Blocks that compare members outside a long list's main group with all its members.
 
@@ -182,7 +227,7 @@ def blocks_of_strangers(lists: DataFrame, merged: DataFrame) -> DataFrame:
         .select("group_key", F.col("main.component").alias("main"), (F.col("total") - F.col("main.n")).alias("strangers"))
         .where("strangers > 0")
     )
-    rows = long.join(main, "group_key")
+    rows = _united(long.join(main.hint("merge"), "group_key"))
     left, right = _parts("strangers"), _parts("members")
     every = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
     asking = rows.where("component <> main").select(
@@ -342,13 +387,19 @@ def near_duplicate_groups(
     lists = written(inverted_lists(classes.select("first.*"), threshold_percent / 100), "inverted-lists")
     sets = written(full_sets(rows_with_ids(rows, lists), width), "shingle-sets")
 
+    def any_long() -> bool:
+        return not lists.where(F.col("members") > LIST_PART).isEmpty()
+
+    if any_long():
+        lists = written(without_lone_members(lists, sets, threshold_percent / 100), "likely-lists")
+
     def links_in(blocks: DataFrame) -> DataFrame:
         pairs = written(candidate_links(blocks, sets, threshold_percent / 100), "candidates")
         return written(confirmed_links(pairs, sets, threshold_percent), "links")
 
     links = links_in(blocks_within_parts(lists))
     merged = connected_components(links)
-    if not lists.where(F.col("members") > LIST_PART).isEmpty():
+    if any_long():
         merged = connected_components(links.unionByName(links_in(blocks_of_strangers(lists, merged))))
     of_class = classes.select("set_key", F.col("first.id").alias("node")).join(merged.hint("merge"), "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component")

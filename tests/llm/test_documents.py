@@ -113,6 +113,27 @@ def test_near_duplicate_groups(documents, nothing, monkeypatch, width, percent,
     assert near_dedup.near_duplicate_groups(nothing).count() == 0
 
 
+def test_comparisons_grow_with_a_shared_passage_in_proportion(spark, monkeypatch):
+    # Made-up texts: near copies of one, and others that share two thirds of it but are no near copies.
+    monkeypatch.setattr(near_dedup, "LIST_PART", 8)
+    compared = []
+    candidates = near_dedup.candidate_links
+    monkeypatch.setattr(near_dedup, "candidate_links", lambda blocks, *rest: compared.append(blocks.count()) or candidates(blocks, *rest))
+    rng = random.Random(3)
+    passage = [f"p{i}" for i in range(120)]
+    counts = []
+    for n in (60, 240):
+        rows = []
+        for i in range(n):
+            own = [f"w{rng.randrange(10**9)}" for _ in range(4 if i % 2 else 40)]
+            rows.append((i, " ".join((passage if i % 2 else passage[:80]) + own)))
+        compared.clear()
+        found = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: 1 if i % 2 else i for i in range(n)}
+        counts.append(sum(compared))
+    assert counts[1] < 6 * counts[0]
+
+
 def test_long_lists_meet_in_blocks(spark):
     from sieve.llm.blocks import dealt_into_blocks
 
