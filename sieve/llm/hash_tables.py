@@ -54,7 +54,8 @@ class HashTables:
     def _array(self, name: str) -> np.ndarray | None:
         if name not in self.mapped:
             try:
-                self.mapped[name] = map_array(self.folder, name)
+                # A plain view of the mapping: indexing a memmap costs more.
+                self.mapped[name] = map_array(self.folder, name).view(np.ndarray)
             except FileNotFoundError:
                 self.mapped[name] = None
         return self.mapped[name]
@@ -66,15 +67,14 @@ class HashTables:
         if rest is None or not len(rest):
             return out
         place, wanted = _places(mix(keys + OFFSET), (len(starts) - 1).bit_length() - 1)
-        low, end = starts[place].astype(np.int64), starts[place + 1].astype(np.int64)
+        low, end = starts.take(place).astype(np.int64), starts.take(place + 1).astype(np.int64)
         # Binary search for all keys at once: the first stored rest that isn't below the wanted one.
-        size = end - low
-        for _ in range(int(size.max()).bit_length()):
-            half = size >> 1
-            below = (size > 0) & (rest[np.minimum(low + half, len(rest) - 1)] < wanted)
-            low = np.where(below, low + half + 1, low)
-            size = np.where(below, size - half - 1, half)
-        hit = np.flatnonzero((low < end) & (rest[np.minimum(low, len(rest) - 1)] == wanted))
+        for bit in reversed(range(int((end - low).max(initial=0)).bit_length())):
+            probe = low + ((1 << bit) - 1)
+            below = rest.take(probe, mode="clip") < wanted
+            below &= probe < end
+            low += below.astype(np.int64) << bit
+        hit = np.flatnonzero((low < end) & (rest.take(low, mode="clip") == wanted))
         at = low[hit]
         stored = self._array(f"{name}-counts")
         if stored is None:

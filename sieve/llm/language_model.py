@@ -67,12 +67,17 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (first & np.uint64(0xFFFF << 48)) | (mix(first + mix(word ^ END)) >> np.uint64(16))
 
 
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order that sorts the values, distinct values, where each begins in that order)."""
+    order = np.argsort(values)
+    ascending = values[order]
+    first = np.flatnonzero(np.concatenate(([True], ascending[1:] != ascending[:-1]))) if len(values) else np.empty(0, np.int64)
+    return order, ascending[first], first
+
+
 def combined(before: np.ndarray, word: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Equal pairs with their counts added up, in the order of their keys, and where each was found first."""
-    keys = pair_keys(before, word)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
+    """Equal pairs with their counts added up, in the order of their keys, and where each was found."""
+    order, _, first = grouped(pair_keys(before, word))
     totals = [np.add.reduceat(c[order], first) if len(first) else c for c in counts]
     return before[order[first]], word[order[first]], *totals, order[first]
 
@@ -83,8 +88,7 @@ def store_level(folder: str, level: str, shard: int, before: np.ndarray, word: n
     once = counts == 1
     store_table(folder, f"{level}-once-{shard}", keys[once])
     store_table(folder, f"{level}-{shard}", keys[~once], counts[~once])
-    order = np.argsort(before, kind="stable")
-    firsts, at = np.unique(before[order], return_index=True)
+    order, firsts, at = grouped(before)
     stats = np.stack([np.add.reduceat(x[order].astype(np.int64), at) for x in (counts, once, counts == 2, counts > 2)], axis=1)
     single = stats[:, 0] == 1
     store_table(folder, f"{level}-firsts-once-{shard}", firsts[single])
@@ -118,8 +122,7 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             found = np.bincount(words.codes, minlength=len(words.vocabulary)).astype(np.int64)
-            order = np.argsort(both := np.concatenate((hashes, word_hashes(words))), kind="stable")
-            hashes, at = np.unique(both[order], return_index=True)
+            order, hashes, at = grouped(np.concatenate((hashes, word_hashes(words))))
             counts = np.add.reduceat(np.concatenate((counts, found))[order], at) if len(at) else counts
         often = counts * CODED_WORDS >= max(counts.sum(), 1)
         yield pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(counts[often])], ["word", "n"])
@@ -158,11 +161,23 @@ def steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values.dtype.type(0))
 
 
+def ascending_order(columns: list[np.ndarray]) -> np.ndarray:
+    """The order of rows by several columns of small numbers, the first one foremost."""
+    bits = [int(c.max(initial=0)).bit_length() for c in columns]
+    if sum(bits) > 63:
+        return np.lexsort(columns[::-1])
+    # One number for each row sorts many times faster than several.
+    key = np.zeros(len(columns[0]), np.int64)
+    for column, width in zip(columns, bits):
+        key = key << width | column
+    return np.argsort(key)
+
+
 def runs_batch(words: WordCodes, shard: int, heads: list[np.ndarray], word: np.ndarray, counts: list[np.ndarray], of_counts: list[int]) -> pa.RecordBatch:
     """Word tuples for a shard, in the order of their codes.  Equal ``heads`` are named once, with their number."""
     names, codes = words.coded(np.concatenate([*heads, word]))
     *head_codes, word_codes = np.split(codes, len(heads) + 1)
-    order = np.lexsort((word_codes, *reversed(head_codes)))
+    order = ascending_order([*head_codes, word_codes])
     head_codes = [c[order] for c in head_codes]
     first = np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in head_codes], axis=0))))
     leading, *others = (c[first] for c in head_codes)
@@ -265,8 +280,7 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
             of_triples = np.sum([r["of_counts"] for r in rows], axis=0).tolist()
             before, word, counts, tokens, _ = combined(*from_runs(codes, rows, 1))
             of_counts = store_level(folder, "pairs", shard, before, word, counts) + of_triples
-            order = np.argsort(word, kind="stable")
-            words, at = np.unique(word[order], return_index=True)
+            order, words, at = grouped(word)
             seen, follows = np.add.reduceat(tokens[order], at), np.diff(np.append(at, len(word)))
             target = (mix(words) >> shift).astype(np.int32)
             order = np.argsort(target, kind="stable")
@@ -281,8 +295,7 @@ def train(documents: DataFrame, text_column: str = "text") -> KneserNeyModel:
             word = np.concatenate([np.cumsum(unpacked(r["word"], np.uint64), dtype=np.uint64) for r in rows])
             seen, follows = (np.concatenate([unpacked(r[c], np.int64) for r in rows]) for c in ("seen", "follows"))
             of_higher = np.sum([r["of_counts"] for r in rows], axis=0)
-            order = np.argsort(word, kind="stable")
-            words, at = np.unique(word[order], return_index=True)
+            order, words, at = grouped(word)
             seen, follows = (np.add.reduceat(x[order].astype(np.int64), at) if len(at) else x for x in (seen, follows))
             store_table(folder, f"words-{shard}", words, np.stack((seen, follows), axis=1))
             of_words = [int((follows == k).sum()) for k in range(1, 5)]
@@ -333,40 +346,42 @@ class Scorer:
         self.shift = np.uint64(64 - (model.shards - 1).bit_length())
         self.tables = HashTables(model.folder)
 
-    def find(self, queries: np.ndarray, shard_of: np.ndarray, table: str, width: int) -> np.ndarray:
-        """Stored values of each query, zeros where it is missing; queries are grouped by ascending shard."""
-        out = np.zeros((len(queries), width), np.int64)
-        cuts = np.searchsorted(shard_of, np.arange(self.model.shards + 1))
+    def find(self, queries: np.ndarray, hashes: np.ndarray, tables: dict[str, int]) -> np.ndarray:
+        """Stored values of each query in the first of ``tables`` (name: number of values) that has it, else zeros.
+
+        The leading bits of ``hashes`` say in which shard a query is found.
+        """
+        shard_of = (hashes >> self.shift).astype(np.uint16)
+        order = np.argsort(shard_of, kind="stable")
+        sorted_queries = queries[order]
+        found = np.zeros((len(queries), max(tables.values())), np.int64)
+        cuts = np.concatenate(([0], np.cumsum(np.bincount(shard_of, minlength=self.model.shards))))
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            out[part] = self.tables.look_up(f"{table}-{shard}", queries[part], width)
+            wanted, values = sorted_queries[part], found[part]
+            missing = slice(None)
+            for table, width in tables.items():
+                values[missing, :width] = self.tables.look_up(f"{table}-{shard}", wanted[missing], width)
+                missing = np.flatnonzero(values[:, 0] == 0)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def words(self, words: np.ndarray) -> np.ndarray:
         """(count, number of different words before it) of each word."""
-        order = np.argsort(mix(words))
-        out = np.empty((len(words), 2), np.int64)
-        out[order] = self.find(words[order], mix(words[order]) >> self.shift, "words", 2)
-        return out
+        return self.find(words, mix(words), {"words": 2})
 
     def interpolated(self, level: str, before: np.ndarray, word: np.ndarray, discount: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """P(word | before) by the counts of a level, with ``lower`` as the probability by shorter contexts."""
-        keys, pair = np.unique(pair_keys(before, word), return_inverse=True)
-        shard = keys >> self.shift
-        seen = self.find(keys, shard, level, 1)[:, 0]
-        rare = seen == 0
-        seen[rare] = self.find(keys[rare], shard[rare], f"{level}-once", 1)[:, 0]
+        keys = pair_keys(before, word)
+        seen = self.find(keys, keys, {level: 1, f"{level}-once": 1})[:, 0]
         firsts, first = np.unique(before, return_inverse=True)
-        order = np.argsort(mix(firsts))
-        shard = mix(firsts[order]) >> self.shift
-        found = self.find(firsts[order], shard, f"{level}-firsts", 4)
-        rare = found[:, 0] == 0
-        found[rare] = self.find(firsts[order][rare], shard[rare], f"{level}-firsts-once", 1) * np.array([1, 1, 0, 0])
-        stats = np.empty_like(found)
-        stats[order] = found
-        total = np.maximum(stats[:, 0], 1)
-        back_off = np.where(stats[:, 0] > 0, stats[:, 1:] @ discount[1:] / total, 1.0)
-        direct = np.maximum(seen - discount[np.minimum(seen, 3)], 0)[pair] / total[first]
+        total, once, twice, more = self.find(firsts, mix(firsts), {f"{level}-firsts": 4, f"{level}-firsts-once": 1}).T
+        # What occurs once in all is stored without its counts.
+        once = np.where(total == 1, 1, once)
+        spared = once * discount[1] + twice * discount[2] + more * discount[3]
+        back_off = np.where(total > 0, spared / np.maximum(total, 1), 1.0)
+        direct = np.maximum(seen - discount[np.minimum(seen, 3)], 0) / np.maximum(total, 1)[first]
         return direct + back_off[first] * lower
 
     def log10_probability(self, earlier: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
