@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,22 @@ def test_watermark_drops_events_an_hour_behind(spark, scratch):
     assert {r.window_start: (r.n_counted, r.n_dropped) for r in drops.collect()} == {at(0): (1, 1), at(120): (1, 0), at(180): (2, 0)}
 
 
+def test_a_watermark_stream_saves_no_more_state_stores_than_run_at_once(spark, scratch):
+    # One made-up event.
+    at = datetime.datetime(2026, 3, 1, 12)
+    spark.createDataFrame([(1, "c", 1, None, at, at, "x")], feed_jobs.COMMENT_FEED_SCHEMA).write.parquet(f"{scratch}/feed")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        source = feed_jobs.feed_stream(spark, f"{scratch}/feed")
+        drops = feed_jobs.watermark_drops(source, spark.read.parquet(f"{scratch}/feed"), f"{scratch}/work")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.n_counted, r.n_dropped) for r in drops.collect()] == [(1, 0)]
+    assert len(list(pathlib.Path(f"{scratch}/work/checkpoint/state/0").glob("[0-9]*"))) == cores
+
+
 def test_line_breaks_survive_staging_and_do_not_parse_as_numbers(spark, scratch):
     rows = spark.createDataFrame([(1, "a\nb"), (2, "c")], "id int, note string")
     back = read_csv_inferred(spark, stage_csv(rows, f"{scratch}/landing"))
