@@ -31,6 +31,10 @@ from sieve.llm.workers import tidy
 SEQUENCE = 4096
 END_ID = 1
 BLOCK = 8_192
+# Words whose ids are laid out at once, which bounds a worker's memory.
+WORDS_AT_ONCE = 1 << 17
+# Text bytes a worker tokenizes at once, for the same reason.
+TEXT_AT_ONCE = 2 << 20
 
 
 class WordTokenizer:
@@ -43,7 +47,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
+        split = json.loads(self.tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]
         # Only used on words of ASCII characters, where these classes say the same and match faster.
         self.parts = f"({split['pattern']['Regex']})".replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
         self.lists = ChunkLists(lambda parts: flattened(map(self.part_ids, parts)))
@@ -77,12 +81,18 @@ class WordTokenizer:
         store = np.append(store.astype(np.uint32), np.uint32(END_ID))
         closed = np.append(ends[parts.offsets], len(store))
         stops = words.offsets[1:] + np.arange(len(texts))
-        entries = np.full(len(words.codes) + len(texts), len(words.vocabulary))
+        entries = np.full(len(words.codes) + len(texts), len(words.vocabulary), np.int32)
         inner = np.ones(len(entries), bool)
         inner[stops] = False
         entries[inner] = words.codes
-        count = closed[entries + 1] - closed[entries]
-        return store[ranges(closed[entries], count)], np.cumsum(count)[stops]
+        first, count = closed[:-1], np.diff(closed)
+        after = np.cumsum(count[entries])
+        ids = np.empty(after[-1] if len(after) else 0, np.uint32)
+        for start in range(0, len(entries), WORDS_AT_ONCE):
+            part = entries[start : start + WORDS_AT_ONCE]
+            end = after[start + len(part) - 1]
+            ids[after[start] - count[part[0]] : end] = store[ranges(first[part], count[part])]
+        return ids, after[stops]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -97,7 +107,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, id_column: str = "do
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Python workers serve many tasks; what one has learnt about words helps the next.
         tokenizer = _tokenizers.get(tokenizer_file) or _tokenizers.setdefault(tokenizer_file, WordTokenizer(tokenizer_file))
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             ids, ends = tokenizer.encode(batch.column("text"))
             lengths = np.diff(ends, prepend=0)
             pieces = -(-lengths // SEQUENCE)
@@ -163,8 +173,10 @@ def packed(pieces: DataFrame, blocks: int, id_column: str = "doc_id") -> DataFra
     schema = dealt.withColumn("offset", F.lit(0).cast("bigint")).schema
 
     def pack(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(id_column, "ascending"), ("piece", "ascending")])
-        bins, offsets = place(block.column("length").to_numpy())
+        # Only the lengths are put in order: the tokens are nearly all of a block, and would be copied.
+        order = pc.sort_indices(block, [(id_column, "ascending"), ("piece", "ascending")]).to_numpy()
+        bins, offsets = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        bins[order], offsets[order] = place(block.column("length").to_numpy()[order])
         at = block.schema.get_field_index("sequence_id")
         first = block.column(at)[0].as_py() << 32
         return block.set_column(at, "sequence_id", pa.array(first + bins)).append_column("offset", pa.array(offsets))

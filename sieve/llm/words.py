@@ -53,10 +53,9 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     # White space at either end of a text leaves an empty string there.
     empty = pc.index(encoded.dictionary, "").as_py() if len(encoded.dictionary) else -1
     if empty >= 0:
-        full = codes != empty
-        rows = np.repeat(np.arange(len(counts)), counts)[full]
-        counts = np.bincount(rows, minlength=len(counts))
-        codes = codes[full]
+        at = np.flatnonzero(codes == empty)
+        counts -= np.bincount(np.searchsorted(np.cumsum(counts), at, side="right"), minlength=len(counts))
+        codes = np.delete(codes, at)
     return Words(codes, np.concatenate(([0], np.cumsum(counts))).astype(np.int64), encoded.dictionary)
 
 

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
+from sieve.llm import packing
 from sieve.llm.workers import tidy
 
 
@@ -27,3 +29,16 @@ def test_a_finished_task_leaves_no_freed_memory_with_its_worker():
     before = resident()
     assert [b.to_pydict() for b in tidy(task)(iter([batch]))] == [{"id": [1, 2]}]
     assert resident() - before < 40_000_000
+
+
+def test_laying_out_token_ids_takes_little_more_than_the_ids():
+    tokenizer = packing.WordTokenizer(packing.tokenizer_path())
+    texts = pa.array(["a b c d " * 250] * 1_000)
+    tracemalloc.start()
+    try:
+        ids, ends = tokenizer.encode(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == ends[-1] == 1_001_000
+    assert most < 40 * len(ids)
