Near duplicates: count common values by matrix products

Symptom: op6_near_dedup compared the documents of large groups in a few tasks that took far longer than the rest.
Evidence: on 0.51 GB the stage that compares large groups with outsiders had a median task of 0.07 s and a longest of 2.6 s, the main comparison 2.7 and 4.7 s; each document's values were looked up in all other sketches, and samples of long texts were merged for pairs that share too little.
Fix: values that many members of a block hold are counted by matrix products, values of a single member are left out, and samples are compared only where enough values are shared; the links found stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 624 -> 616 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.05 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6499 -> 2747 s, shuffle 14.70 -> 14.70 GB, spill 0.00 -> 0.00 GB, read 25.91 -> 25.91 GB, longest task 195 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 932 -> 625 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -53,6 +53,8 @@ SAMPLE = 256
 SLICE = 2 << 20
 # Members of an inverted list that are compared with each other in one block.
 LIST_PART = 512
+# Values whose holders are counted in one matrix product.
+COLUMNS = 1024
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -255,6 +257,31 @@ def candidate_links(blocks: DataFrame, sets: DataFrame, threshold: float) -> Dat
     return dealt.sortWithinPartitions(*keys).mapInArrow(tidy(link), "a bigint, b bigint").distinct()
 
 
+def shared_common_values(owner: np.ndarray, codes: np.ndarray, common: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """How many of the ``common`` values each asking member (row) shares with every member (column).
+
+    Member ``owner[j]`` holds value ``codes[j]``.
+    """
+    shared = np.zeros((asks.sum(), len(asks)), np.float32)
+    column = np.cumsum(common, dtype=np.int32) - 1
+    held = common[codes]
+    owner, column = owner[held], column[codes[held]]
+    for first in range(0, common.sum(), COLUMNS):
+        here = (column >= first) & (column < first + COLUMNS)
+        cells = np.bincount(owner[here] * COLUMNS + column[here] - first, minlength=len(asks) * COLUMNS)
+        holds = cells.reshape(-1, COLUMNS).astype(np.float32)
+        shared += np.minimum(holds[asks], 1) @ holds.T
+    return shared
+
+
+def sampled_similarity(a: np.ndarray, b: np.ndarray) -> tuple[float, int]:
+    """The share of common values among the smallest ``SKETCH`` of the union, a random sample of it, and the sample's size."""
+    merged = np.sort(np.concatenate((a, b)))
+    twice = np.append(merged[1:] == merged[:-1], False)
+    sample = np.flatnonzero(np.append(True, ~twice[:-1]))[:SKETCH]
+    return np.count_nonzero(twice[sample]) / len(sample), len(sample)
+
+
 def block_links(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of one block: sure ones that span its groups, and every doubtful one between groups.
 
@@ -270,14 +297,22 @@ def block_links(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
     raw = table.column("sketch").to_pylist()
     values = [np.frombuffer(raw[i], np.uint32) for i in order]
     counts = np.array([len(v) for v in values])
-    owner = np.repeat(np.arange(len(ids)), counts)
-    flat = np.concatenate(values)
-    _, codes = np.unique(flat, return_inverse=True)
-    starts = np.concatenate(([0], np.cumsum(counts)))
-    mine = np.zeros(codes.max() + 1, bool)
+    owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
+    _, codes = np.unique(np.concatenate(values), return_inverse=True)
+    holders = np.bincount(codes)
+    # Matrix products count what many members share; values of one member count for nothing.
+    common = holders >= max(8, len(ids) / 16)
+    shared_common = shared_common_values(owner, codes, common, asks)
+    rare = (~common & (holders > 1))[codes]
+    owner, codes = owner[rare], codes[rare]
+    starts = np.searchsorted(owner, np.arange(len(ids) + 1))
+    mine = np.zeros(len(holders), bool)
+    # No estimate from a sample reaches the threshold, less its margin, with fewer shared values.
+    least = SKETCH * max(threshold / 3, threshold - 6 * np.sqrt(threshold * (1 - threshold) / SKETCH))
+    distinct = [np.unique(v) for v in values] if sizes[-1] > SKETCH else values
     sure: list[tuple[np.ndarray, np.ndarray]] = []
     doubtful: list[tuple[np.ndarray, np.ndarray]] = []
-    for i in np.flatnonzero(asks):
+    for row, i in enumerate(np.flatnonzero(asks)):
         # Sizes ascend: only a range of them can be similar enough.
         first = i + 1 if asks.all() else int(np.searchsorted(sizes, sizes[i] * threshold - 1e-9))
         last = int(np.searchsorted(sizes, sizes[i] / threshold + 1e-9, side="right"))
@@ -287,18 +322,15 @@ def block_links(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
         own = codes[starts[i] : starts[i + 1]]
         mine[own] = True
         span = slice(starts[first], starts[last])
-        shared = np.bincount(owner[span][mine[codes[span]]] - first, minlength=last - first)
+        shared = shared_common[row, first:last] + np.bincount(owner[span][mine[codes[span]]] - first, minlength=last - first)
         mine[own] = False
         apart = group[others] != group[i]
         similar = shared / np.maximum(sizes[i] + sizes[others] - shared, 1)
         margin = np.zeros(len(others))
         partial = np.maximum(sizes[others], sizes[i]) > SKETCH
-        for k in np.flatnonzero(apart & partial & (shared >= SKETCH * threshold / 3)):
-            # The smallest SKETCH values of the union are a random sample of it.
-            union = np.union1d(values[i], values[others[k]])[:SKETCH]
-            both = np.intersect1d(values[i], values[others[k]])
-            similar[k] = np.searchsorted(both, union[-1], side="right") / len(union)
-            margin[k] = 5 * np.sqrt(threshold * (1 - threshold) / len(union))
+        for k in np.flatnonzero(apart & partial & (shared >= least)):
+            similar[k], n = sampled_similarity(distinct[i], distinct[others[k]])
+            margin[k] = 5 * np.sqrt(threshold * (1 - threshold) / n)
         certain = apart & (similar >= threshold + margin - 1e-9)
         maybe = apart & ~certain & (similar >= threshold - margin - 1e-9)
         if certain.any():

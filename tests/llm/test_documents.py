@@ -10,6 +10,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -147,6 +149,49 @@ def test_long_lists_meet_in_blocks(spark):
     assert all(met[a, b] == 1 for a in range(50) for b in range(a + 1, 50))
 
 
+def block_of(sketches: list[np.ndarray], sizes: list[int]) -> pa.Table:
+    """A block whose members all ask and are in no group yet."""
+    ids = list(range(len(sketches)))
+    return pa.table({
+        "id": ids, "n_shingles": sizes, "sketch": [np.sort(s).astype(np.uint32).tobytes() for s in sketches],
+        "asks": [True] * len(ids), "component": ids,
+    })
+
+
+def test_long_texts_are_sampled_only_if_they_share_enough(monkeypatch):
+    """Half a sketch in common rules a near copy out, so only the near copies' samples are compared."""
+    draw = np.random.default_rng(5)
+    values = draw.choice(1 << 32, 40 * near_dedup.SKETCH, replace=False).reshape(40, -1)
+    values[:, :512] = values[0, :512]
+    values[:6, :1000] = values[0, :1000]
+    compared, sampled = [], near_dedup.sampled_similarity
+    monkeypatch.setattr(near_dedup, "sampled_similarity", lambda a, b: compared.append(1) or sampled(a, b))
+    a, b = near_dedup.block_links(block_of(list(values), [3000] * 40), 0.8)
+    assert len(compared) == 6 * 5 // 2
+    assert len(a) == 5 and {*a, *b} == set(range(6))
+
+
+def test_block_links_connect_what_single_comparisons_connect():
+    """Values that most, few or no other members hold all count, and so does one that a sketch holds twice."""
+    draw = np.random.default_rng(7)
+    passage, sketches = draw.integers(0, 1 << 32, 60), []
+    for group in range(30):
+        text = np.concatenate((passage, draw.integers(0, 1 << 32, 60 + group)))
+        sketches += [np.concatenate((text[k:], draw.integers(0, 1 << 32, k))) for k in (0, 4, 9, 14)]
+    sketches[5][1] = sketches[5][0]
+    a, b = near_dedup.block_links(block_of(sketches, [len(s) for s in sketches]), 0.8)
+    root = {i: i for i in range(len(sketches))}
+    linked = {i: i for i in root}
+    for i in root:
+        for k in range(i):
+            if len({*sketches[i]} & {*sketches[k]}) >= 0.8 * len({*sketches[i]} | {*sketches[k]}):
+                root = {n: root[k] if r == root[i] else r for n, r in root.items()}
+    for i, k in zip(a.tolist(), b.tolist()):
+        linked = {n: linked[k] if r == linked[i] else r for n, r in linked.items()}
+    groups = lambda of: {frozenset(n for n in of if of[n] == r) for r in of.values()}
+    assert groups(linked) == groups(root) and len(groups(root)) < len(sketches)
+
+
 def test_mix_meets_targets(documents, nothing):
     rows = mixing.mixed_sources(documents).collect()
     sizes = {doc: len(words_of(text)) for doc, text in texts_of(documents).items()}
