Exact copies: shuffle only texts that may have a copy

Symptom: op1_exact_dedup wrote 140 MB and read 263 MB of shuffles for 102 MB of documents.
Evidence: one stage shuffled every text (116 MB) to find the few whose digest occurs more than once.
Fix: documents whose id doesn't come with a repeated digest are left out before the shuffle, by a bitmap of fixed size; what remains is matched exactly as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 616 -> 394 s, shuffle 0.22 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.92 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1868 -> 1234 s, shuffle 8.78 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 13.12 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 204 -> 238 MB; with hot keys, at 0.6 GB of input CPU 394 -> 385 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.62 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -98,9 +98,13 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
     single = prints.join(digests, "digest", "left_anti").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "digest"
     )
-    hits = documents.select(
-        F.col(id_column).cast("bigint").alias("id"), normalised(F.col(text_column)).alias("body")
-    ).withColumn("digest", F.sha2("body", 256)).join(digests, "digest", "left_semi")
+    # Texts are large, so those without a copy are left out, by their ids, before the shuffle.
+    suspects = prints.join(digests, "digest", "left_semi").select("id")
+    rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
+    doubtful, _ = split_by_key(rows, F.col("id"), suspects)
+    hits = doubtful.select("id", normalised(F.col("text")).alias("body")).withColumn("digest", F.sha2("body", 256)).join(
+        digests, "digest", "left_semi"
+    )
     # Grouping by the text itself is the byte check; copies collapse before the shuffle.
     groups = hits.groupBy("digest", "body").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     copies = hits.join(groups, ["digest", "body"]).select("id", "keep_id", "group_size", "digest")

@@ -77,6 +77,18 @@ def test_exact_copies(documents, nothing):
     assert exact_dedup.exact_copies(nothing).count() == 0 == exact_dedup.distinct_documents(nothing).count()
 
 
+def test_exact_copies_shuffle_few_texts_without_a_copy(spark, monkeypatch):
+    """Also rows without id or text and ids that occur twice keep their copies."""
+    rows = [(i, f"text {i}") for i in range(300)] + [(300, "text  7"), (None, "text 8"), (None, "alone"), (301, None), (302, ""), (9, "other")]
+    kept, split = [], exact_dedup.split_by_key
+    monkeypatch.setattr(exact_dedup, "split_by_key", lambda *a: kept.append(split(*a)) or kept[-1])
+    found = exact_dedup.exact_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert kept[0][0].count() < 12
+    groups = {7: (7, 2), 300: (7, 2), 8: (8, 2), 301: (301, 2), 302: (301, 2)}
+    expected = [(i, *((8, 2) if text == "text 8" else groups.get(i, (i, 1)))) for i, text in rows]
+    assert collections.Counter(tuple(r)[:3] for r in found) == collections.Counter(expected)
+
+
 def test_distinct_documents_may_hold_maps(spark):
     rows = spark.createDataFrame([(2, "a", {"k": 1}), (1, "a", {"k": 2}), (3, "b", None)], "doc_id int, text string, tags map<string, int>")
     assert sorted((r.doc_id, r.tags) for r in exact_dedup.distinct_documents(rows).collect()) == [(1, {"k": 2}), (3, None)]
