As-of lookup: shuffle only versions that are looked up

Symptom: review_version_asof wrote 5 MB and read 7 MB of shuffles for 0.01 GB of reviews and feed events.
Evidence: versions of all comments were dealt out by comment and day, though only 14 percent of the feed's rows belong to a reviewed comment.
Fix: versions whose key no lookup has are left out before those shuffles, by a bitmap of fixed size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 214 -> 237 s, shuffle 0.55 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 430 -> 416 s, shuffle 3.29 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.65 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 210 -> 228 s, shuffle 0.55 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sieve.llm.lookups import split_by_key
+
 
 def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:
     """One row per ``key``: the delivery with the earliest ``arrival``.
@@ -68,6 +70,9 @@ def as_of(
     earlier days.  No pair of rows is ever formed, and the largest unit of work
     is one key's single day, not the key's whole history.
     """
+    # Most keys may have no lookup; their versions are left out before the shuffles.
+    versions, _ = split_by_key(versions, F.col(key), lookups.select(key))
+
     def day(c: str):
         return F.date_trunc("day", F.col(c))
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from sieve.operators import versions as versions_module
 from sieve.operators.versions import as_of, first_delivery, latest_per_key
 
 
@@ -35,6 +36,19 @@ def test_as_of_equals_brute_force(spark):
         assert got[rid] == ((want[1], want[0]) if want else (None, None)), rid
 
 
+def test_as_of_leaves_out_versions_without_a_lookup(spark, monkeypatch):
+    """A null key meets the versions of the same day that have none either."""
+    kept, split = [], versions_module.split_by_key
+    monkeypatch.setattr(versions_module, "split_by_key", lambda *a: kept.append(split(*a)) or kept[-1])
+    rows = [(f"k{i}", i, _ts(1, 1)) for i in range(400)] + [(None, 400, _ts(2, 1))]
+    vs = spark.createDataFrame(rows, "key string, event_id int, event_time timestamp")
+    asked = [(1, "k7", _ts(3, 1)), (1, "k7", _ts(3, 1)), (2, None, _ts(2, 2)), (3, None, _ts(3, 1)), (4, "new", _ts(1, 2))]
+    lk = spark.createDataFrame(asked, "review_id int, key string, at timestamp")
+    found = as_of(lk, vs, "key", "at", "event_time", "event_id").collect()
+    assert sorted((r.review_id, r.event_id or 0) for r in found) == [(1, 7), (1, 7), (2, 400), (3, 0), (4, 0)]
+    assert kept[0][0].count() < 10
+
+
 def test_first_delivery_and_latest_version(spark):
     rows = [
         (1, "c", _ts(1, 1), _ts(1, 2)),
