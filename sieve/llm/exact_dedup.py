Exact copies: compute digests only of texts that may have a copy

Symptom: op1_exact_dedup still hashed every text a second time before leaving most of them out, and shuffled the stream's results several times.
Evidence: the stage that reads the texts again took 8 of 26 CPU seconds on 0.1 GB, as Spark checked the digest of every row for null before the filter by id.
Fix: the digest is stated to be never null, so it is computed after the filter, and the repeated digests are written once instead of being worked out for each join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 616 -> 394 s, shuffle 0.22 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.92 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1868 -> 1234 s, shuffle 8.78 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 13.12 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 204 -> 238 MB; with hot keys, at 0.6 GB of input CPU 394 -> 385 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.62 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -94,7 +94,7 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """One row per document: (id, keep_id, group_size, kept, text_sha256)."""
     spark = documents.sparkSession
     prints, repeated = fingerprinted(documents, id_column, text_column, scratch_path(spark, "exact-dedup"))
-    digests = repeated.select("digest")
+    digests = written(repeated.select("digest"), "repeated-digests")
     single = prints.join(digests, "digest", "left_anti").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "digest"
     )
@@ -102,9 +102,9 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
     suspects = prints.join(digests, "digest", "left_semi").select("id")
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     doubtful, _ = split_by_key(rows, F.col("id"), suspects)
-    hits = doubtful.select("id", normalised(F.col("text")).alias("body")).withColumn("digest", F.sha2("body", 256)).join(
-        digests, "digest", "left_semi"
-    )
+    hits = doubtful.select("id", normalised(F.col("text")).alias("body"))
+    # As a digest that can't be null, it isn't computed for all documents only to check that.
+    hits = hits.withColumn("digest", F.coalesce(F.sha2("body", 256), F.lit(""))).join(digests, "digest", "left_semi")
     # Grouping by the text itself is the byte check; copies collapse before the shuffle.
     groups = hits.groupBy("digest", "body").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     copies = hits.join(groups, ["digest", "body"]).select("id", "keep_id", "group_size", "digest")
